@@ -15,8 +15,8 @@ clock, the whole table - into one task.  Here every scan runs in two levels:
    first level already partitioned by, so the big side is not shuffled
    again.
 
-The bucket must be non-decreasing in the order: ``bucket_of`` maps the
-leading order column to it.
+The bucket must be non-decreasing in the order; :func:`time_bucket` and
+:func:`number_bucket` derive it from the leading order column.
 """
 
 from __future__ import annotations
@@ -29,6 +29,18 @@ from pyspark.sql import functions as F
 _BUCKET = "_scan_bucket"
 
 
+def _join_back(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join carried values back on the keys, treating null keys as equal."""
+    renamed = carry
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, "_scan_k_" + k)
+    cond = None
+    for k in keys:
+        c = local[k].eqNullSafe(renamed["_scan_k_" + k])
+        cond = c if cond is None else cond & c
+    return local.join(renamed, cond, "inner").drop(*["_scan_k_" + k for k in keys])
+
+
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket of a timestamp column: whole ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000))
@@ -66,7 +78,7 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
         carry_cols.append(agg("_scan_total").over(Window.partitionBy(*partition_by))
                           .alias(total_out))
     carry = totals.select(*carry_cols)
-    joined = local.join(carry, keys, "inner")
+    joined = _join_back(local, carry, keys)
     if how == "sum":
         result = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(
             F.col("_scan_local"), F.lit(0))
@@ -95,7 +107,7 @@ def next_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], buck
     firsts = local.groupBy(*keys).agg(F.min_by(payload, order_struct).alias("_scan_first"))
     w_b = Window.partitionBy(*partition_by).orderBy(_BUCKET)
     carry = firsts.select(*keys, F.lead("_scan_first").over(w_b).alias("_scan_carry"))
-    joined = local.join(carry, keys, "inner")
+    joined = _join_back(local, carry, keys)
     nxt = F.coalesce(F.col("_scan_next"), F.col("_scan_carry"))
     for c in fields:
         joined = joined.withColumn(prefix + c, nxt[c])

@@ -24,7 +24,7 @@ from vigil.functions.keys import windowed_key
 from vigil.functions.time import ms_to_timestamp, utc_day
 from vigil.operators.joins import lookup_join
 from vigil.operators.windows import close_rules, window_lists
-from vigil.plans import inputs
+from vigil.plans import inputs, sql_base
 from vigil.session import new_work_dir
 from vigil.sources.topics import RECORD_ID, VISIT_TOPIC, read_topic
 from vigil.sources.decode import valid_visits
@@ -252,3 +252,133 @@ def alert_threshold_sweep(spark: SparkSession, base: str,
         F.sum(F.when(hit, 1).otherwise(0)).cast("long").alias("alerts"),
         F.countDistinct(F.when(hit, F.col("person_id"))).alias("persons"),
         F.sum(F.when(hit, F.col("visit_count")).otherwise(0)).cast("long").alias("alert_visits"))
+
+
+def alert_evidence(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
+                   threshold: int = THRESHOLD) -> DataFrame:
+    """Alerts flattened to one row per visit, with its 1-based list position."""
+    alerts = location_alerts(spark, base, window_seconds, threshold)
+    return alerts.select("person_id", "window_start",
+                         F.posexplode("visits").alias("pos", "v")).select(
+        "person_id", "window_start", (F.col("pos") + 1).cast("int").alias("position"),
+        F.col("v.ts_ms").alias("ts_ms"),
+        F.col("v.location.location_id").alias("location_id"),
+        F.col("v.location.name").alias("name"),
+        F.col("v.location.longitude").alias("longitude"),
+        F.col("v.location.latitude").alias("latitude"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+def _alerts_sql(group: str, group_out: str, source: str = "matched", having: str = "> 2",
+                window_ms: int = 60_000, first_person: bool = False) -> str:
+    first = (", arg_min(person_id, struct_pack(a := log_time, b := kafka_partition, "
+             "c := kafka_offset)) AS person_id" if first_person else "")
+    return f"""
+SELECT {group} AS {group_out}, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + {window_ms}) * 1000) AS window_end{first},
+       count(*) AS visit_count,
+       list({sql_base.VISIT_ELEMENT} ORDER BY {sql_base.ARRIVAL_ORDER}) AS visits
+FROM (SELECT *, ts_ms - ts_ms % {window_ms} AS ws FROM {source})
+GROUP BY {group}, ws HAVING count(*) {having}"""
+
+
+LOCATION_ALERTS_SQL = "WITH " + sql_base.MATCHED_CTES + _alerts_sql("person_id", "person_id")
+
+WINDOW_VISIT_LISTS_SQL = "WITH " + sql_base.MATCHED_CTES + _alerts_sql(
+    "person_id", "person_id", having=">= 1")
+
+LOCATION_ALERTS_BY_LOCATION_SQL = "WITH " + sql_base.MATCHED_CTES + _alerts_sql(
+    "location_key", "location_key", first_person=True)
+
+LOCATION_ALERTS_BY_RECORD_KEY_SQL = "WITH " + sql_base.VISITS_CTES + "," + \
+    sql_base.WATCHLIST_CTES + """,
+matched AS (
+  SELECT v.*, w.location_key, w.location_id AS entry_id, w.name, w.longitude, w.latitude
+  FROM visits v JOIN watchlist w ON v.record_key = w.location_key)""" + _alerts_sql(
+    "record_key", "group_key", first_person=True)
+
+ASOF_MATCHED_CTES = sql_base.VISITS_CTES + "," + sql_base.WATCHLIST_CTES + """,
+asof_matched AS (
+  SELECT v.*, c.location_key, c.location_id AS entry_id, c.name, c.longitude, c.latitude,
+         c.deleted
+  FROM visits v ASOF JOIN (SELECT * FROM changes) c
+    ON v.location_id = c.location_key AND v.log_time >= c.log_time),
+matched AS (SELECT * FROM asof_matched WHERE NOT deleted)"""
+
+LOCATION_ALERTS_ASOF_SQL = "WITH " + ASOF_MATCHED_CTES + _alerts_sql("person_id", "person_id")
+
+CLOSED_CTES = sql_base.MATCHED_CTES + """,
+clocked AS (
+  SELECT *, ts_ms - ts_ms % 60000 AS ws,
+         max(ts_ms) OVER (ORDER BY log_time, kafka_partition, kafka_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms,
+         max(ts_ms) OVER () AS final_ms
+  FROM matched),
+kept AS (
+  SELECT * FROM clocked
+  WHERE (clock_ms IS NULL OR ws + 60000 > clock_ms) AND ws + 60000 <= final_ms)"""
+
+LOCATION_ALERTS_CLOSED_SQL = "WITH " + CLOSED_CTES + _alerts_sql("person_id", "person_id",
+                                                                 source="kept")
+
+LATE_VISITS_SQL = "WITH " + CLOSED_CTES + """
+SELECT kafka_partition, kafka_offset, person_id, location_id, ts_ms,
+       make_timestamp(ws * 1000) AS window_start, clock_ms
+FROM clocked WHERE ws + 60000 <= clock_ms"""
+
+ALERT_EVIDENCE_SQL = "WITH " + sql_base.MATCHED_CTES + """,
+grouped AS (
+  SELECT *, ts_ms - ts_ms % 60000 AS ws,
+         count(*) OVER (PARTITION BY person_id, ts_ms - ts_ms % 60000) AS n,
+         row_number() OVER (PARTITION BY person_id, ts_ms - ts_ms % 60000
+                            ORDER BY log_time, kafka_partition, kafka_offset) AS position
+  FROM matched)
+SELECT person_id, make_timestamp(ws * 1000) AS window_start, CAST(position AS INTEGER) AS position,
+       ts_ms, entry_id AS location_id, name, longitude, latitude
+FROM grouped WHERE n > 2"""
+
+_ALERT_GROUPS = """,
+alert_groups AS (
+  SELECT person_id, ts_ms - ts_ms % 60000 AS ws, count(*) AS visit_count,
+         list(DISTINCT location_key) AS keys
+  FROM matched GROUP BY person_id, ts_ms - ts_ms % 60000 HAVING count(*) > 2)"""
+
+REPEAT_ALERT_PERSONS_SQL = "WITH " + sql_base.MATCHED_CTES + _ALERT_GROUPS + """
+SELECT person_id, count(*) AS alert_windows, make_timestamp(min(ws) * 1000) AS first_window_start,
+       make_timestamp(max(ws) * 1000) AS last_window_start,
+       CAST(sum(visit_count) AS BIGINT) AS alert_visits,
+       CAST(length(list_distinct(flatten(list(keys)))) AS BIGINT) AS places
+FROM alert_groups GROUP BY person_id HAVING count(*) >= 3"""
+
+DAILY_ALERT_SUMMARY_SQL = "WITH " + sql_base.MATCHED_CTES + _ALERT_GROUPS + """
+SELECT CAST(make_timestamp(ws * 1000) AS DATE) AS day, count(*) AS alerts,
+       count(DISTINCT person_id) AS persons, CAST(sum(visit_count) AS BIGINT) AS visits
+FROM alert_groups GROUP BY 1"""
+
+ALERT_THRESHOLD_SWEEP_SQL = "WITH " + sql_base.MATCHED_CTES + """,
+sizes AS (SELECT unnest([60, 300, 3600, 86400]) AS window_seconds),
+thresholds AS (SELECT unnest([1, 2, 3, 5]) AS threshold),
+groups AS (
+  SELECT window_seconds, person_id, ts_ms - ts_ms % (window_seconds * 1000) AS ws,
+         count(*) AS visit_count
+  FROM matched, sizes GROUP BY ALL)
+SELECT CAST(s.window_seconds AS INTEGER) AS window_seconds, CAST(t.threshold AS INTEGER) AS threshold,
+       count(g.person_id) AS alerts, count(DISTINCT g.person_id) AS persons,
+       CAST(coalesce(sum(g.visit_count), 0) AS BIGINT) AS alert_visits
+FROM sizes s CROSS JOIN thresholds t
+LEFT JOIN groups g ON g.window_seconds = s.window_seconds AND g.visit_count > t.threshold
+GROUP BY 1, 2"""
+
+ALERT_STAGE_COUNTS_SQL = "WITH " + CLOSED_CTES + """,
+groups AS (SELECT person_id, ws, max(CAST(ws + 60000 <= final_ms AS INTEGER)) AS emitted,
+                  count(*) AS n
+           FROM clocked WHERE clock_ms IS NULL OR ws + 60000 > clock_ms GROUP BY ALL)
+SELECT 'records' AS stage, (SELECT count(*) FROM visit_rec) AS row_count
+UNION ALL SELECT 'valid_visits', (SELECT count(*) FROM visits)
+UNION ALL SELECT 'matched', (SELECT count(*) FROM matched)
+UNION ALL SELECT 'kept', (SELECT count(*) FROM clocked
+                          WHERE clock_ms IS NULL OR ws + 60000 > clock_ms)
+UNION ALL SELECT 'groups', (SELECT count(*) FROM groups)
+UNION ALL SELECT 'emitted', (SELECT count(*) FROM groups WHERE emitted = 1)
+UNION ALL SELECT 'alerts', (SELECT count(*) FROM groups WHERE emitted = 1 AND n > 2)"""

@@ -2,9 +2,8 @@
 
 Jobs that write intermediate tables, streaming checkpoints or sinks put
 them under the folder named by ``spark.checkpoint.dir``, which on a cluster
-is a shared, fault-tolerant file system.  The library never picks a local
-folder by itself: callers set ``spark.checkpoint.dir`` (tests and the
-command line do so when it is unset).
+is a shared, fault-tolerant file system (falling back to the SQL warehouse
+folder).  The library never picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -41,15 +40,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; raises when the session names none.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder already set
+    on the SparkContext).  When the session names none, the SQL warehouse
+    folder (``spark.sql.warehouse.dir``), which a cluster shares as well, is
+    used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for "
-            "checkpoints and written tables")
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_vigil"
     return root.rstrip("/")
 
 
@@ -63,4 +66,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
+    ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -91,16 +91,17 @@ def _parsed(records: DataFrame) -> DataFrame:
     return records.withColumn("_v", F.expr("try_parse_json(record_value)"))
 
 
-def parse_visits(records: DataFrame) -> DataFrame:
+def parse_visits(records: DataFrame, require_key: bool = True) -> DataFrame:
     """Visit records with typed fields and a ``reason`` (null when valid).
 
     Valid: non-null key; the value a JSON object with string ``personId``
-    and ``locationId`` and an integer ``timestamp >= 0`` (epoch ms).
+    and ``locationId`` and an integer ``timestamp >= 0`` (epoch ms).  With
+    ``require_key`` off, a null key is not a reason.
     """
     v = _parsed(records)
     ts = _get("timestamp", "bigint")
     reason = _first_reason([
-        ("null_key", F.col("record_key").isNull()),
+        ("null_key", F.col("record_key").isNull() & F.lit(require_key)),
         ("null_value", F.col("record_value").isNull()),
         ("not_object", ~_is_object()),
         ("bad_person", ~_is_string("personId")),
@@ -162,19 +163,20 @@ def valid_orders(records: DataFrame) -> DataFrame:
     return parse_orders(records).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
 
 
-def parse_watchlist(records: DataFrame) -> DataFrame:
+def parse_watchlist(records: DataFrame, require_key: bool = True) -> DataFrame:
     """Watchlist changes with typed fields and a ``reason`` (null when valid).
 
     Valid: non-null key, and either a null value (a delete) or a JSON object
     with number ``longitude`` and ``latitude``.  ``name`` is kept when it is
     a string.  ``locationId`` in the value is ignored; the id is derived
-    from the coordinates.
+    from the coordinates.  With ``require_key`` off, a null key is not a
+    reason.
     """
     v = _parsed(records).withColumn("_c", F.from_json("record_value", _COORDINATES))
     deleted = F.col("record_value").isNull()
     coords_ok = _is_number("longitude") & _is_number("latitude")
     reason = _first_reason([
-        ("null_key", F.col("record_key").isNull()),
+        ("null_key", F.col("record_key").isNull() & F.lit(require_key)),
         ("not_object", ~deleted & ~_is_object()),
         ("bad_coordinates", ~deleted & ~coords_ok),
     ])
