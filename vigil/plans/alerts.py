@@ -322,6 +322,23 @@ kept AS (
 LOCATION_ALERTS_CLOSED_SQL = "WITH " + CLOSED_CTES + _alerts_sql("person_id", "person_id",
                                                                  source="kept")
 
+LOCATION_ALERTS_BY_LOCATION_CLOSED_SQL = "WITH " + CLOSED_CTES + _alerts_sql(
+    "location_key", "location_key", source="kept", first_person=True)
+
+ASOF_CLOSED_CTES = ASOF_MATCHED_CTES + """,
+clocked AS (
+  SELECT *, ts_ms - ts_ms % 60000 AS ws,
+         max(ts_ms) OVER (ORDER BY log_time, kafka_partition, kafka_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms,
+         max(ts_ms) OVER () AS final_ms
+  FROM matched),
+kept AS (
+  SELECT * FROM clocked
+  WHERE (clock_ms IS NULL OR ws + 60000 > clock_ms) AND ws + 60000 <= final_ms)"""
+
+LOCATION_ALERTS_LIVE_SQL = "WITH " + ASOF_CLOSED_CTES + _alerts_sql("person_id", "person_id",
+                                                                    source="kept")
+
 LATE_VISITS_SQL = "WITH " + CLOSED_CTES + """
 SELECT kafka_partition, kafka_offset, person_id, location_id, ts_ms,
        make_timestamp(ws * 1000) AS window_start, clock_ms
