@@ -7,6 +7,8 @@ window end is not stored; it follows from the window size.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,5 +25,6 @@ def windowed_key_parts(record_key: Column) -> tuple[Column, Column]:
     key = F.decode(F.substring(record_key, 1, n - 8), "UTF-8")
     start = F.conv(F.hex(F.substring(record_key, n - 7, 8)), 16, 10).cast("decimal(20,0)")
     # conv is unsigned; fold values above 2^63 back to negative starts.
-    start = F.when(start >= F.lit(2 ** 63), start - F.lit(2 ** 64)).otherwise(start).cast("long")
+    start = F.when(start >= F.lit(Decimal(2 ** 63)), start - F.lit(Decimal(2 ** 64))).otherwise(
+        start).cast("long")
     return key, start

@@ -58,19 +58,30 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
 
     The aggregate covers earlier rows of the same ``partition_by`` key, plus
     the row itself when ``inclusive``.  ``order_by`` must be unique within a
-    key.  An exclusive ``max`` is null for a key's first row.  With
+    key.  An exclusive aggregate is null for a key's first row.  With
     ``total_out``, also add the aggregate over all rows of the key, taken
     from the same bucket summaries.
+
+    A bucket's summary is read off its last row in the window output, so
+    both uses of the window share one shuffle of the input.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     keys = [*partition_by, _BUCKET]
+    w_order = Window.partitionBy(*keys).orderBy(*order_by)
     end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*keys).orderBy(*order_by)
-               .rowsBetween(Window.unboundedPreceding, end))
-    local = df.withColumn(_BUCKET, bucket).withColumn("_scan_local", agg(value).over(w_local))
-    totals = local.groupBy(*keys).agg(agg(value).alias("_scan_total"))
+    w_local = w_order.rowsBetween(Window.unboundedPreceding, end)
+    local = (df.withColumn(_BUCKET, bucket)
+             .withColumn("_scan_local", agg(value).over(w_local))
+             .withColumn("_scan_last", F.lead(F.lit(1)).over(w_order).isNull()))
+    if inclusive:
+        through_last = F.col("_scan_local")
+    elif how == "sum":
+        through_last = F.coalesce(F.col("_scan_local"), F.lit(0)) + F.col(value)
+    else:
+        through_last = F.greatest(F.col("_scan_local"), F.col(value))
+    totals = local.where(F.col("_scan_last")).select(*keys, through_last.alias("_scan_total"))
     w_carry = (Window.partitionBy(*partition_by).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_cols = [*keys, agg("_scan_total").over(w_carry).alias("_scan_carry")]
@@ -78,7 +89,7 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
         carry_cols.append(agg("_scan_total").over(Window.partitionBy(*partition_by))
                           .alias(total_out))
     carry = totals.select(*carry_cols)
-    joined = _join_back(local, carry, keys)
+    joined = _join_back(local.drop("_scan_last"), carry, keys)
     if how == "sum":
         result = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(
             F.col("_scan_local"), F.lit(0))
@@ -96,18 +107,20 @@ def next_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], buck
     """Add ``prefix + field`` columns holding the next row's fields in order.
 
     The next row of a key's last row in a bucket is the first row of the
-    key's next non-empty bucket; the key's very last row gets nulls.
+    key's next non-empty bucket; the key's very last row gets nulls.  A
+    bucket's first row is read off the window output, so both uses of the
+    window share one shuffle of the input.
     """
     keys = [*partition_by, _BUCKET]
-    order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)])
     payload = F.struct(*[F.col(c).alias(c) for c in fields])
     w_local = Window.partitionBy(*keys).orderBy(*order_by)
-    local = df.withColumn(_BUCKET, bucket).withColumn(
-        "_scan_next", F.lead(payload).over(w_local))
-    firsts = local.groupBy(*keys).agg(F.min_by(payload, order_struct).alias("_scan_first"))
+    local = (df.withColumn(_BUCKET, bucket)
+             .withColumn("_scan_next", F.lead(payload).over(w_local))
+             .withColumn("_scan_first", F.lag(F.lit(1)).over(w_local).isNull()))
+    firsts = local.where(F.col("_scan_first")).select(*keys, payload.alias("_scan_head"))
     w_b = Window.partitionBy(*partition_by).orderBy(_BUCKET)
-    carry = firsts.select(*keys, F.lead("_scan_first").over(w_b).alias("_scan_carry"))
-    joined = _join_back(local, carry, keys)
+    carry = firsts.select(*keys, F.lead("_scan_head").over(w_b).alias("_scan_carry"))
+    joined = _join_back(local.drop("_scan_first"), carry, keys)
     nxt = F.coalesce(F.col("_scan_next"), F.col("_scan_carry"))
     for c in fields:
         joined = joined.withColumn(prefix + c, nxt[c])

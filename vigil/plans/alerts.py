@@ -25,8 +25,8 @@ from vigil.functions.time import ms_to_timestamp, utc_day
 from vigil.operators.joins import lookup_join
 from vigil.operators.windows import close_rules, window_lists
 from vigil.plans import inputs, sql_base
-from vigil.session import new_work_dir
-from vigil.sources.topics import RECORD_ID, VISIT_TOPIC, read_topic
+from vigil.session import materialize, new_work_dir
+from vigil.sources.topics import VISIT_TOPIC, drop_copies, read_topic
 from vigil.sources.decode import valid_visits
 
 #: Window size (seconds) and threshold of the alert job.
@@ -100,8 +100,12 @@ def location_alerts_asof(spark: SparkSession, base: str, window_seconds: int = W
 
 def closed_rules_applied(spark: SparkSession, base: str,
                          window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Matched visits (one per record) with ``clock_ms``, ``late`` and ``emitted``."""
-    matched = inputs.matched_visits(spark, base, dedupe=True)
+    """Matched visits (one per record) with ``clock_ms``, ``late`` and ``emitted``.
+
+    The matched visits feed both levels of the clock scan, so they are
+    written once and read back rather than decoded twice.
+    """
+    matched = materialize(spark, inputs.matched_visits(spark, base, dedupe=True), "matched")
     return close_rules(matched, window_seconds)
 
 
@@ -182,7 +186,7 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
         return df.observe(obs[name], F.count(F.lit(1)).alias("n"))
 
     raw = read_topic(spark, base, VISIT_TOPIC)
-    valid = tap(valid_visits(tap(raw.dropDuplicates(RECORD_ID), "records")), "valid_visits")
+    valid = tap(valid_visits(tap(drop_copies(raw), "records")), "valid_visits")
     matched = tap(lookup_join(valid, inputs.current_watchlist(spark, base)), "matched")
     kept = tap(close_rules(matched, window_seconds).where(~F.col("late")), "kept")
     groups = tap(window_lists(kept, "person_id", window_seconds,

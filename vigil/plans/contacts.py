@@ -10,9 +10,9 @@ from vigil.operators.graph import connected_components
 from vigil.operators.scan import number_bucket
 from vigil.operators.windows import close_rules
 from vigil.plans import inputs, sql_base
-from vigil.session import ensure_checkpoint_dir
+from vigil.session import ensure_checkpoint_dir, materialize
 from vigil.sources.decode import valid_visits
-from vigil.sources.topics import RECORD_ID, VISIT_TOPIC, read_topic
+from vigil.sources.topics import VISIT_TOPIC, drop_copies, read_topic
 
 #: Window size (seconds) of a co-visit.
 CO_VISIT_WINDOW_SECONDS = 60
@@ -58,9 +58,9 @@ def partition_stream_time(spark: SparkSession, base: str, window_seconds: int =
     when its window ended by the largest event time seen before it in that
     partition.  The walk is the two-level scan, bucketed by offset.
     """
-    records = read_topic(spark, base, VISIT_TOPIC).dropDuplicates(RECORD_ID)
+    records = drop_copies(read_topic(spark, base, VISIT_TOPIC))
     volume = records.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("records"))
-    visits = valid_visits(records)
+    visits = materialize(spark, valid_visits(records), "visits")
     clocked = close_rules(visits, window_seconds, partition_by=("kafka_partition",),
                           order_by=("kafka_offset",),
                           bucket=number_bucket(F.col("kafka_offset"), offset_bucket))
@@ -88,7 +88,7 @@ def location_alerts_partition_clock(spark: SparkSession, base: str,
     ``clock_partition``.
     """
     from vigil.plans.alerts import ALERT_COLUMNS, alerts_from_closed
-    matched = inputs.matched_visits(spark, base, dedupe=True)
+    matched = materialize(spark, inputs.matched_visits(spark, base, dedupe=True), "matched")
     if partitions is None:
         partitions = (read_topic(spark, base, VISIT_TOPIC)
                       .agg(F.countDistinct("kafka_partition")).first()[0]) or 1

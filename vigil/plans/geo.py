@@ -19,6 +19,7 @@ from vigil.functions.geo import MILES_PER_NAUTICAL_MILE, distance_miles, unit_ve
 from vigil.operators import joins
 from vigil.operators.scan import next_row, number_bucket
 from vigil.plans import inputs, sql_base
+from vigil.session import materialize
 
 #: Default radius (miles) for watchlist neighbours.
 NEIGHBOR_MILES = 1.0
@@ -138,9 +139,10 @@ def impossible_travel(spark: SparkSession, base: str, max_mph: float = MAX_MPH,
     person and event-time bucket with a carry across buckets, so a very
     active person does not end up in one task.
     """
-    matched = inputs.matched_visits(spark, base).select(
+    matched = materialize(spark, inputs.matched_visits(spark, base).select(
         "person_id", "ts_ms", "log_time", "kafka_partition", "kafka_offset", "location_key",
-        F.col("location.latitude").alias("lat"), F.col("location.longitude").alias("lon"))
+        F.col("location.latitude").alias("lat"), F.col("location.longitude").alias("lon")),
+        "matched")
     paired = next_row(matched, ["kafka_partition", "kafka_offset", "location_key", "ts_ms",
                                 "lat", "lon"],
                       ["ts_ms", "log_time", "kafka_partition", "kafka_offset"],

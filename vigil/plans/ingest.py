@@ -22,6 +22,7 @@ from vigil.sources.topics import (
     TOPICS,
     VISIT_TOPIC,
     WATCHLIST_TOPIC,
+    drop_copies,
     read_topic,
 )
 
@@ -42,8 +43,8 @@ def split_topic(records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     """
     parse, columns = _PARSERS[topic]
     parsed = parse(records)
-    typed = parsed.where(F.col("reason").isNull()).select(*columns).dropDuplicates(RECORD_ID)
-    rejected = decode.rejects(parsed, topic).dropDuplicates(RECORD_ID)
+    typed = drop_copies(parsed.where(F.col("reason").isNull()).select(*columns))
+    rejected = drop_copies(decode.rejects(parsed, topic))
     return typed, rejected
 
 
@@ -76,7 +77,7 @@ def decode_watchlist_changes(spark: SparkSession, base: str,
 def all_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Invalid records of all three topics with the first reason each fails."""
     parts = [decode.rejects(_PARSERS[t][0](read_topic(spark, base, t)), t) for t in TOPICS]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["topic", *RECORD_ID])
+    return drop_copies(reduce(DataFrame.unionByName, parts))
 
 
 def record_rejects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def landed_record_dedup(spark: SparkSession, base: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_work_dir(spark, "landed_record_dedup")
     for topic in TOPICS:
-        (read_topic(spark, base, topic).dropDuplicates(RECORD_ID)
+        (drop_copies(read_topic(spark, base, topic))
          .write.mode("overwrite").parquet(f"{out_dir}/topic={topic}"))
     return spark.read.parquet(out_dir).select(
         "topic", "kafka_partition", "kafka_offset", "log_time", "record_key", "record_value")
@@ -155,8 +156,7 @@ def retry_duplicates(spark: SparkSession, base: str,
     """
     parts = []
     for topic in TOPICS:
-        recs = (read_topic(spark, base, topic).where(F.col("record_value").isNotNull())
-                .dropDuplicates(RECORD_ID))
+        recs = drop_copies(read_topic(spark, base, topic).where(F.col("record_value").isNotNull()))
         paired = next_row(recs, ["kafka_partition", "kafka_offset", "log_time"],
                           ["log_time", "kafka_partition", "kafka_offset"],
                           time_bucket(F.col("log_time"), 3600),
@@ -195,7 +195,7 @@ def record_key_mismatches(spark: SparkSession, base: str) -> DataFrame:
         F.col("location_id").alias("expected_key"))
     rows = vis.unionByName(ords).unionByName(wl)
     mismatch = F.col("record_key").isNull() | (F.col("record_key") != F.col("expected_key"))
-    return rows.where(mismatch).dropDuplicates(["topic", *RECORD_ID])
+    return drop_copies(rows.where(mismatch))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

@@ -14,9 +14,9 @@ from vigil.operators import joins, watchlist
 from vigil.sources.decode import valid_orders, valid_visits, valid_watchlist_changes
 from vigil.sources.topics import (
     ORDER_TOPIC,
-    RECORD_ID,
     VISIT_TOPIC,
     WATCHLIST_TOPIC,
+    drop_copies,
     read_topic,
 )
 
@@ -24,19 +24,18 @@ from vigil.sources.topics import (
 def visits(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     """Valid typed visits; one row per record unless ``dedupe`` is off."""
     out = valid_visits(read_topic(spark, base, VISIT_TOPIC))
-    return out.dropDuplicates(RECORD_ID) if dedupe else out
+    return drop_copies(out) if dedupe else out
 
 
 def orders(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     """Valid typed orders; one row per record unless ``dedupe`` is off."""
     out = valid_orders(read_topic(spark, base, ORDER_TOPIC))
-    return out.dropDuplicates(RECORD_ID) if dedupe else out
+    return drop_copies(out) if dedupe else out
 
 
 def watchlist_changes(spark: SparkSession, base: str) -> DataFrame:
     """Valid watchlist changes, one row per record."""
-    return valid_watchlist_changes(read_topic(spark, base, WATCHLIST_TOPIC)).dropDuplicates(
-        RECORD_ID)
+    return drop_copies(valid_watchlist_changes(read_topic(spark, base, WATCHLIST_TOPIC)))
 
 
 def current_watchlist(spark: SparkSession, base: str, as_of=None) -> DataFrame:

@@ -20,7 +20,7 @@ from vigil.functions.money import TOTAL_TYPE, order_reward
 from vigil.functions.time import utc_day
 from vigil.operators.scan import number_bucket, running_aggregate, time_bucket
 from vigil.plans import inputs, sql_base
-from vigil.session import new_work_dir
+from vigil.session import materialize, new_work_dir
 
 #: Width of the log-time buckets running totals are scanned in.
 TOTAL_BUCKET_SECONDS = 3600
@@ -68,8 +68,12 @@ def running_rewards(orders: DataFrame, prior: DataFrame | None = None,
 
 
 def order_rewards(spark: SparkSession, base: str) -> DataFrame:
-    """One row per valid order: reward and the customer's running total."""
-    return running_rewards(inputs.orders(spark, base))
+    """One row per valid order: reward and the customer's running total.
+
+    The decoded orders feed both levels of the running-total scan, so they
+    are written once and read back rather than decoded twice.
+    """
+    return running_rewards(materialize(spark, inputs.orders(spark, base), "orders"))
 
 
 def order_rewards_partitioned(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +82,7 @@ def order_rewards_partitioned(spark: SparkSession, base: str) -> DataFrame:
     This is how a per-partition state store computes them: a customer whose
     orders arrive on several partitions gets one total per partition.
     """
-    rewarded = with_rewards(inputs.orders(spark, base))
+    rewarded = with_rewards(materialize(spark, inputs.orders(spark, base), "orders"))
     totals = running_aggregate(
         rewarded, "rewards", "total_rewards", ["kafka_offset"],
         number_bucket(F.col("kafka_offset"), OFFSET_BUCKET),
@@ -159,7 +163,8 @@ def order_rewards_incremental(spark: SparkSession, base: str, store_dir: str,
     cut = _cut(cut)
     table = VersionedTable(spark, store_dir)
     prior = table.read()
-    new_orders = inputs.orders(spark, base).where(F.col("log_time") > F.lit(cut))
+    new_orders = materialize(spark, inputs.orders(spark, base).where(
+        F.col("log_time") > F.lit(cut)), "orders_after_cut")
     out_dir = new_work_dir(spark, "order_rewards_incremental")
     running_rewards(new_orders, prior=prior).write.mode("overwrite").parquet(out_dir)
     batch_id = f"order_log after {cut.isoformat()}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Timestamps are handled as UTC instants.
 DEFAULT_CONF = {
@@ -19,13 +19,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "vigil") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "vigil",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -68,3 +71,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in a fresh work folder and read it back.
+
+    Plans that consume an expensive input (decoded JSON) in several
+    branches read the written table instead of decoding it again, and a
+    lost executor only costs a re-read of that table, not the lineage.
+    """
+    path = new_work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -87,8 +87,21 @@ def _first_reason(rules: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    return records.withColumn("_v", F.expr("try_parse_json(record_value)"))
+def _parsed(records: DataFrame, coordinates: bool = False) -> DataFrame:
+    """Add ``_v``, the value parsed once (and ``_c``, typed coordinates).
+
+    The parse is produced by a one-element generator.  A filter on decoded
+    fields cannot be pushed below a generator, so every value is parsed once
+    instead of once per validation rule.
+    """
+    parsed = [F.expr("try_parse_json(record_value)").alias("v")]
+    if coordinates:
+        parsed.append(F.from_json("record_value", _COORDINATES).alias("c"))
+    out = records.select("*", F.explode(F.array(F.struct(*parsed))).alias("_p"))
+    out = out.withColumn("_v", F.col("_p.v"))
+    if coordinates:
+        out = out.withColumn("_c", F.col("_p.c"))
+    return out.drop("_p")
 
 
 def parse_visits(records: DataFrame, require_key: bool = True) -> DataFrame:
@@ -172,7 +185,7 @@ def parse_watchlist(records: DataFrame, require_key: bool = True) -> DataFrame:
     from the coordinates.  With ``require_key`` off, a null key is not a
     reason.
     """
-    v = _parsed(records).withColumn("_c", F.from_json("record_value", _COORDINATES))
+    v = _parsed(records, coordinates=True)
     deleted = F.col("record_value").isNull()
     coords_ok = _is_number("longitude") & _is_number("latitude")
     reason = _first_reason([

@@ -36,18 +36,39 @@ def topic_path(base: str, topic: str) -> str:
     return f"{base.rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    """Read one landed topic with its fixed record layout."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(topic_path(base, topic))
+def read_topic(spark: SparkSession, base: str, topic: str, spread: bool = True) -> DataFrame:
+    """Read one landed topic with its fixed record layout.
+
+    Decoding JSON values is the costly part of every job.  When the files
+    give fewer scan partitions than the cluster has cores (a few large row
+    groups), the records are hash-partitioned on their record id so that all
+    cores decode; that partitioning also serves the later removal of
+    re-landed copies, which then needs no shuffle of its own.  Large inputs
+    already have enough splits and are read as they are.
+    """
+    records = spark.read.schema(RECORD_SCHEMA).parquet(topic_path(base, topic))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < cores:
+            records = records.repartition(cores, *RECORD_ID)
+    return records
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def drop_copies(rows: DataFrame) -> DataFrame:
     """One row per broker record: drop re-landed copies.
 
-    Copies agree in every column, so keeping any one is exact.  Producer
-    re-sends have new offsets and are all kept.
+    Copies of a record agree in every column (and so do rows decoded from
+    them), so removing rows equal in all columns is the same as keeping one
+    row per ``(kafka_partition, kafka_offset)``; it runs as a hash
+    aggregate, and records spread by :func:`read_topic` are already
+    partitioned for it.  Producer re-sends have new offsets and are all kept.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return rows.distinct()
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """The distinct broker records of a landed topic."""
+    return drop_copies(records)
 
 
 def arrival_key(prefix: str = "") -> Column:

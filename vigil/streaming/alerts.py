@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators import joins, watchlist
 from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, WATCHLIST_COLUMNS
-from vigil.sources.topics import RECORD_ID
+from vigil.sources.topics import drop_copies
 from vigil.streaming.sources import topic_stream, without_copies
 from vigil.streaming.state import BatchState
 
@@ -118,7 +118,7 @@ def location_alerts_stream(spark: SparkSession, visit_source: str, watchlist_tab
     visits = _valid_visits(without_copies(topic_stream(spark, visit_source)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(RECORD_ID)
+        batch = drop_copies(batch)
         matched = batch.join(table, batch["location_id"] == table["location_key"], "inner")
         matched = matched.select(*_MATCHED).persist()
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
@@ -141,11 +141,10 @@ def _live_match(spark: SparkSession, state: BatchState, batch_id: int,
     in arrival order; each visit takes the version current at its log time.
     The stored state is the latest live entry per key.
     """
-    visits = _valid_visits(batch.where(F.col("kind") == "visit").drop("kind")).dropDuplicates(
-        RECORD_ID)
-    changes = (parse_watchlist(batch.where(F.col("kind") == "watchlist").drop("kind"))
-               .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS)
-               .dropDuplicates(RECORD_ID))
+    visits = drop_copies(_valid_visits(batch.where(F.col("kind") == "visit").drop("kind")))
+    changes = drop_copies(
+        parse_watchlist(batch.where(F.col("kind") == "watchlist").drop("kind"))
+        .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS))
     prev = state.latest_before("watchlist", batch_id)
     entries = changes.select(*_CHANGE_ENTRY)
     if prev is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.sources.decode import VISIT_COLUMNS, parse_visits, rejects
-from vigil.sources.topics import VISIT_TOPIC
+from vigil.sources.topics import VISIT_TOPIC, drop_copies
 from vigil.streaming.sources import topic_stream, without_copies
 
 
@@ -22,7 +22,7 @@ def visit_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
     parsed = parse_visits(without_copies(topic_stream(spark, source_dir))).drop("_v")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["kafka_partition", "kafka_offset"])
+        batch = drop_copies(batch)
         (batch.where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}"))
         (rejects(batch, VISIT_TOPIC)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators import watchlist
 from vigil.operators.tables import VersionedTable
 from vigil.sources.decode import parse_watchlist, WATCHLIST_COLUMNS
+from vigil.sources.topics import drop_copies
 from vigil.streaming.sources import topic_stream, without_copies
 
 
@@ -32,8 +33,7 @@ def watchlist_table_stream(spark: SparkSession, source_dir: str, table_dir: str,
         if table.has_applied(tag):
             return
         stored = table.read() if table.current_version() is not None else empty
-        table.commit(watchlist.merge(stored, batch.dropDuplicates(
-            ["kafka_partition", "kafka_offset"])), tag)
+        table.commit(watchlist.merge(stored, drop_copies(batch)), tag)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
