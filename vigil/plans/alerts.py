@@ -199,18 +199,33 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
 
+def alert_groups(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
+                 threshold: int = THRESHOLD) -> DataFrame:
+    """Alerting (person, window) groups without their evidence lists.
+
+    ``person_id, window_start, visit_count, keys`` (the distinct watchlist
+    keys visited).  Summaries of alerts need only these, so no visit list
+    is built or shuffled.
+    """
+    matched = inputs.matched_visits(spark, base, dedupe=True)
+    ws = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(int(window_seconds) * 1000))
+    groups = matched.groupBy("person_id", ws.alias("window_start_ms")).agg(
+        F.count(F.lit(1)).alias("visit_count"), F.collect_set("location_key").alias("keys"))
+    return groups.where(F.col("visit_count") > threshold).select(
+        "person_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
+        "visit_count", "keys")
+
+
 def repeat_alert_persons(spark: SparkSession, base: str, min_windows: int = 3,
                          window_seconds: int = WINDOW_SECONDS,
                          threshold: int = THRESHOLD) -> DataFrame:
     """People with alerts in at least ``min_windows`` windows.
 
     ``places`` counts the distinct watchlist keys among their alert visits;
-    keys are gathered per alert in the grouping and counted after an explode,
-    so no person's visits are collected into one row.
+    keys are gathered per alert and counted after an explode, so no
+    person's visits are collected into one row.
     """
-    matched = inputs.matched_visits(spark, base, dedupe=False)
-    alerts = window_lists(matched, "person_id", window_seconds, min_count=threshold + 1,
-                          extra_aggs={"keys": F.collect_set("location_key")})
+    alerts = alert_groups(spark, base, window_seconds, threshold)
     per_person = alerts.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("alert_windows"),
         F.min("window_start").alias("first_window_start"),
@@ -224,9 +239,10 @@ def repeat_alert_persons(spark: SparkSession, base: str, min_windows: int = 3,
                     "alert_visits", "places"))
 
 
-def daily_alert_summary(spark: SparkSession, base: str) -> DataFrame:
+def daily_alert_summary(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
+                        threshold: int = THRESHOLD) -> DataFrame:
     """Per UTC day of the window start: alerts, alerted people, visits in alerts."""
-    alerts = location_alerts(spark, base)
+    alerts = alert_groups(spark, base, window_seconds, threshold)
     return alerts.groupBy(utc_day(F.col("window_start")).alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.countDistinct("person_id").alias("persons"),

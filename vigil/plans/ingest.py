@@ -148,19 +148,25 @@ def retry_duplicates(spark: SparkSession, base: str,
                      max_gap_seconds: int = RESEND_SECONDS) -> DataFrame:
     """Records that repeat the key and value of a record shortly before them.
 
-    Per topic, records with a value are grouped by ``(record_key,
+    Per topic, records with a value are grouped by ``(record_key, SHA-256 of
     record_value)`` (null keys equal) and each is paired with the next one in
     arrival order; the next one is a re-send when it came at most
     ``max_gap_seconds`` later.  Since log time never decreases in arrival
     order, the previous equal record is the latest candidate original.
+    Grouping on the value's 256-bit digest instead of the value keeps
+    multi-kilobyte values out of the shuffle; byte-equal values have equal
+    digests, and distinct values sharing one is not a practical concern.
     """
     parts = []
     for topic in TOPICS:
-        recs = drop_copies(read_topic(spark, base, topic).where(F.col("record_value").isNotNull()))
+        recs = drop_copies(
+            read_topic(spark, base, topic).where(F.col("record_value").isNotNull())
+            .select("kafka_partition", "kafka_offset", "log_time", "record_key",
+                    F.sha2(F.col("record_value"), 256).alias("value_digest")))
         paired = next_row(recs, ["kafka_partition", "kafka_offset", "log_time"],
                           ["log_time", "kafka_partition", "kafka_offset"],
                           time_bucket(F.col("log_time"), 3600),
-                          partition_by=["record_key", "record_value"])
+                          partition_by=["record_key", "value_digest"])
         gap = F.unix_millis("next_log_time") - F.unix_millis("log_time")
         parts.append(paired.where(F.col("next_kafka_offset").isNotNull()
                                   & (gap <= F.lit(max_gap_seconds * 1000))).select(

@@ -49,15 +49,19 @@ def matched_visits(spark: SparkSession, base: str, dedupe: bool = True,
 
     Without ``dedupe`` re-landed copies stay; jobs whose grouping removes
     copies anyway (see :func:`vigil.operators.windows.window_lists`) skip the
-    extra shuffle.
+    extra shuffle.  Copies are removed after the lookup, which runs map-side,
+    so only matched visits are shuffled for it.
     """
-    return joins.lookup_join(visits(spark, base, dedupe), current_watchlist(spark, base), on=on)
+    matched = joins.lookup_join(visits(spark, base, dedupe=False), current_watchlist(spark, base),
+                                on=on)
+    return drop_copies(matched) if dedupe else matched
 
 
 def asof_matched_visits(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     """Valid visits joined to the watchlist version current at their log time."""
     versions = watchlist.versions(watchlist_changes(spark, base))
-    return joins.asof_join(visits(spark, base, dedupe), versions)
+    matched = joins.asof_join(visits(spark, base, dedupe=False), versions)
+    return drop_copies(matched) if dedupe else matched
 
 
 def matched_columns() -> list:
