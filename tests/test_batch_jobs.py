@@ -29,6 +29,7 @@ JOBS = [
     (alerts.repeat_alert_persons, alerts.REPEAT_ALERT_PERSONS_SQL),
     (alerts.daily_alert_summary, alerts.DAILY_ALERT_SUMMARY_SQL),
     (alerts.alert_threshold_sweep, alerts.ALERT_THRESHOLD_SWEEP_SQL),
+    (alerts.alert_hotspots, alerts.ALERT_HOTSPOTS_SQL),
     (ingest.decode_visits, ingest.DECODE_VISITS_SQL),
     (ingest.decode_orders, ingest.DECODE_ORDERS_SQL),
     (ingest.decode_watchlist_changes, ingest.DECODE_WATCHLIST_CHANGES_SQL),

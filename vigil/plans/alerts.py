@@ -249,6 +249,22 @@ def daily_alert_summary(spark: SparkSession, base: str, window_seconds: int = WI
         F.sum("visit_count").alias("visits"))
 
 
+def alert_hotspots(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
+                   threshold: int = THRESHOLD) -> DataFrame:
+    """Per watched location and UTC day of the window: the alerts it appears in.
+
+    ``location_key, day, alerts`` (person alerts whose evidence includes the
+    location) and ``persons`` (distinct people among them), to rank the
+    places that drive alerts.
+    """
+    groups = alert_groups(spark, base, window_seconds, threshold)
+    return (groups.select("person_id", utc_day(F.col("window_start")).alias("day"),
+                          F.explode("keys").alias("location_key"))
+            .groupBy("location_key", "day").agg(
+                F.count(F.lit(1)).alias("alerts"),
+                F.countDistinct("person_id").alias("persons")))
+
+
 def alert_threshold_sweep(spark: SparkSession, base: str,
                           window_sizes: tuple[int, ...] = (60, 300, 3600, 86400),
                           thresholds: tuple[int, ...] = (1, 2, 3, 5)) -> DataFrame:
@@ -393,6 +409,12 @@ SELECT CAST(make_timestamp(ws * 1000) AS DATE) AS day, count(*) AS alerts,
        count(DISTINCT person_id) AS persons, CAST(sum(visit_count) AS BIGINT) AS visits
 FROM alert_groups GROUP BY 1"""
 
+ALERT_HOTSPOTS_SQL = "WITH " + sql_base.MATCHED_CTES + _ALERT_GROUPS + """
+SELECT location_key, CAST(make_timestamp(ws * 1000) AS DATE) AS day, count(*) AS alerts,
+       count(DISTINCT person_id) AS persons
+FROM (SELECT person_id, ws, unnest(keys) AS location_key FROM alert_groups)
+GROUP BY 1, 2"""
+
 ALERT_THRESHOLD_SWEEP_SQL = "WITH " + sql_base.MATCHED_CTES + """,
 sizes AS (SELECT unnest([60, 300, 3600, 86400]) AS window_seconds),
 thresholds AS (SELECT unnest([1, 2, 3, 5]) AS threshold),
