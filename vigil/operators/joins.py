@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       row_bound: int | None = None) -> DataFrame:
     """``broadcast(table)`` when it has at most ``max_rows`` rows, else ``table``.
 
-    The count runs the table's plan once; lookup tables are aggregates of a
-    changelog, so this is cheap next to the fact side.
+    ``row_bound`` is a known upper bound on the table's rows (for a snapshot,
+    the row count of its changelog); when it is within the limit the table
+    is not counted.  Otherwise the count runs the table's plan once; lookup
+    tables are aggregates of a changelog, so this is cheap next to the fact
+    side.
     """
+    if row_bound is not None and row_bound <= max_rows:
+        return F.broadcast(table)
     if table.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(table)
     return table
@@ -37,7 +43,8 @@ def entry_struct(prefix: str = "") -> F.Column:
 
 
 def lookup_join(visits: DataFrame, watchlist: DataFrame, on: str = "location_id",
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                row_bound: int | None = None) -> DataFrame:
     """Inner equi-join of visits to the current watchlist entries.
 
     ``visits[on]`` must equal ``location_key`` exactly.  Unmatched visits
@@ -46,13 +53,14 @@ def lookup_join(visits: DataFrame, watchlist: DataFrame, on: str = "location_id"
     """
     table = watchlist.select(
         F.col("location_key"), entry_struct().alias("location"))
-    table = broadcast_if_small(table, max_broadcast_rows)
+    table = broadcast_if_small(table, max_broadcast_rows, row_bound)
     return visits.join(table, visits[on] == table["location_key"], "inner")
 
 
 def asof_join(visits: DataFrame, versions: DataFrame, on: str = "location_id",
               time_col: str = "log_time",
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+              row_bound: int | None = None) -> DataFrame:
     """Join each visit to the entry version current at its log time.
 
     ``versions`` are upserts with ``[valid_from, valid_to)`` intervals, as
@@ -66,7 +74,7 @@ def asof_join(visits: DataFrame, versions: DataFrame, on: str = "location_id",
     """
     table = versions.select(
         "location_key", "valid_from", "valid_to", entry_struct().alias("location"))
-    table = broadcast_if_small(table, max_broadcast_rows)
+    table = broadcast_if_small(table, max_broadcast_rows, row_bound)
     t = F.col(time_col)
     cond = ((visits[on] == table["location_key"]) & (table["valid_from"] <= t)
             & (table["valid_to"].isNull() | (t < table["valid_to"])))

@@ -187,7 +187,8 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
 
     raw = read_topic(spark, base, VISIT_TOPIC)
     valid = tap(valid_visits(tap(drop_copies(raw), "records")), "valid_visits")
-    matched = tap(lookup_join(valid, inputs.current_watchlist(spark, base)), "matched")
+    matched = tap(lookup_join(valid, inputs.current_watchlist(spark, base),
+                              row_bound=inputs.watchlist_row_bound(spark, base)), "matched")
     kept = tap(close_rules(matched, window_seconds).where(~F.col("late")), "kept")
     groups = tap(window_lists(kept, "person_id", window_seconds,
                               extra_aggs={"emitted": F.max("emitted")}), "groups")

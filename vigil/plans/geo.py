@@ -113,7 +113,8 @@ def near_watchlist_visits(spark: SparkSession, base: str,
     Each such visit gets its nearest entry (ties by the smaller key).
     """
     current = inputs.current_watchlist(spark, base)
-    keys = joins.broadcast_if_small(current.select("location_key"))
+    bound = inputs.watchlist_row_bound(spark, base)
+    keys = joins.broadcast_if_small(current.select("location_key"), row_bound=bound)
     visits = inputs.visits(spark, base)
     unmatched = visits.join(keys, visits["location_id"] == keys["location_key"], "left_anti")
     lon, lat = _parsed_location(F.col("location_id"))

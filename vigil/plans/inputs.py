@@ -38,6 +38,14 @@ def watchlist_changes(spark: SparkSession, base: str) -> DataFrame:
     return drop_copies(valid_watchlist_changes(read_topic(spark, base, WATCHLIST_TOPIC)))
 
 
+def watchlist_row_bound(spark: SparkSession, base: str) -> int:
+    """Landed watchlist records: an upper bound on the rows of any snapshot.
+
+    Counting rows without reading a column is answered from file metadata.
+    """
+    return read_topic(spark, base, WATCHLIST_TOPIC, spread=False).count()
+
+
 def current_watchlist(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """The watchlist snapshot (latest entry per key, deletes applied)."""
     return watchlist.snapshot(watchlist_changes(spark, base), as_of)
@@ -53,14 +61,15 @@ def matched_visits(spark: SparkSession, base: str, dedupe: bool = True,
     so only matched visits are shuffled for it.
     """
     matched = joins.lookup_join(visits(spark, base, dedupe=False), current_watchlist(spark, base),
-                                on=on)
+                                on=on, row_bound=watchlist_row_bound(spark, base))
     return drop_copies(matched) if dedupe else matched
 
 
 def asof_matched_visits(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     """Valid visits joined to the watchlist version current at their log time."""
     versions = watchlist.versions(watchlist_changes(spark, base))
-    matched = joins.asof_join(visits(spark, base, dedupe=False), versions)
+    matched = joins.asof_join(visits(spark, base, dedupe=False), versions,
+                              row_bound=watchlist_row_bound(spark, base))
     return drop_copies(matched) if dedupe else matched
 
 
