@@ -17,11 +17,12 @@ Two families of rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.keys import windowed_key
 from vigil.functions.time import ms_to_timestamp, utc_day
+from vigil.operators.audit import Taps
 from vigil.operators.joins import lookup_join
 from vigil.operators.windows import close_rules, window_lists
 from vigil.plans import inputs, sql_base
@@ -180,11 +181,8 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
     writes the alerts, the way log taps between the stages would see them:
     records, valid_visits, matched, kept, groups, emitted, alerts.
     """
-    obs = {name: Observation(name) for name in STAGES}
-
-    def tap(df: DataFrame, name: str) -> DataFrame:
-        return df.observe(obs[name], F.count(F.lit(1)).alias("n"))
-
+    taps = Taps()
+    tap = taps.tap
     raw = read_topic(spark, base, VISIT_TOPIC)
     valid = tap(valid_visits(tap(drop_copies(raw), "records")), "valid_visits")
     matched = tap(lookup_join(valid, inputs.current_watchlist(spark, base),
@@ -196,7 +194,8 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
     alerts = tap(emitted.where(F.col("visit_count") > threshold), "alerts")
     out_dir = out_dir or new_work_dir(spark, "alert_stage_counts")
     alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(out_dir)
-    rows = [(name, int(obs[name].get["n"])) for name in STAGES]
+    counts = taps.counts()
+    rows = [(name, counts[name]) for name in STAGES]
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
 
