@@ -137,3 +137,27 @@ def test_live_lookup_applies_changes_in_order(spark):
     got = sorted((r.kafka_offset, r.name)
                  for r in salerts.read_batches(spark, work + "/out/visits").collect())
     assert got == [(1, "old"), (2, "new")]
+
+
+def test_watermarked_alerts_match_exact_stream_without_late_visits(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    table = spark.createDataFrame(
+        [("1.0:0.0", "1.0:0.0", "a", 1.0, 0.0), ("2.0:0.0", "2.0:0.0", "b", 2.0, 0.0)],
+        "location_key string, location_id string, name string, longitude double, latitude double")
+    visits = [[_visit(0, 0, "x", "1.0:0.0", 0), _visit(1, 1, "x", "2.0:0.0", 1000),
+               _visit(2, 2, "y", "9.0:0.0", 90000)],
+              [_visit(3, 3, "x", "1.0:0.0", 2000), _visit(4, 4, "y", "1.0:0.0", 4000),
+               _visit(5, 5, "y", "2.0:0.0", 5000)],
+              [_visit(6, 6, "x", "1.0:0.0", 7000), _visit(7, 7, "y", "1.0:0.0", 13000)]]
+    for i, rows in enumerate(visits):
+        _land(spark, src, i, rows)
+    salerts.location_alerts_watermarked(spark, src, table, work + "/wm", work + "/ck-wm",
+                                        window_seconds=3, threshold=1)
+    salerts.location_alerts_stream(spark, src, table, work + "/exact", work + "/ck-exact",
+                                   window_seconds=3, threshold=1)
+    wm = spark.read.parquet(work + "/wm/alerts")
+    exact = salerts.read_batches(spark, work + "/exact/alerts")
+    shape = lambda df: sorted((r.person_id, [v.ts_ms for v in r.visits], r.visit_count)
+                              for r in df.collect())
+    assert shape(wm) == shape(exact) == [("x", [0, 1000, 2000], 3), ("y", [4000, 5000], 2)]

@@ -212,3 +212,46 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batch outputs written under ``path`` (the ``batch`` column dropped)."""
     return spark.read.parquet(path).drop("batch")
 
+
+
+def location_alerts_watermarked(spark: SparkSession, visit_source: str,
+                                watchlist_table: DataFrame, out_dir: str, checkpoint_dir: str,
+                                window_seconds: int = WINDOW_SECONDS,
+                                threshold: int = THRESHOLD, grace_seconds: int = 0,
+                                available_now: bool = True) -> StreamingQuery:
+    """Alerts from Spark's own event-time watermark and windowed aggregation.
+
+    A lower-latency alternative to :func:`location_alerts_stream`: matched
+    visits (the watermark is set after the lookup, so only matched visits
+    move the clock) are grouped by person and ``window(event_time, W)`` in
+    append mode, and each window is written once the watermark passes its
+    end.  The watermark advances between micro-batches, so a visit that is
+    late relative to earlier visits of its own micro-batch is still counted;
+    for the exact record-by-record rule use :func:`location_alerts_stream`.
+    """
+    table = joins.broadcast_if_small(watchlist_table.select(
+        "location_key", joins.entry_struct().alias("location")))
+    # one watermark per stream: re-landed copies are dropped by the set in each window
+    visits = _valid_visits(topic_stream(spark, visit_source))
+    matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
+    element = F.struct("log_time", "kafka_partition", "kafka_offset", "person_id", "location",
+                       "ts_ms")
+    windows = (matched.withWatermark("event_time", f"{int(grace_seconds)} seconds")
+               .groupBy("person_id", F.window("event_time", f"{int(window_seconds)} seconds"))
+               .agg(F.collect_set(element).alias("_elements")))
+    ordered = F.sort_array("_elements")
+    alerts = windows.where(F.size("_elements") > threshold).select(
+        "person_id", F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.size("_elements").cast("long").alias("visit_count"),
+        F.transform(ordered, lambda e: F.struct(e["person_id"].alias("person_id"),
+                                                e["location"].alias("location"),
+                                                e["ts_ms"].alias("ts_ms"))).alias("visits"))
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
+              .option("path", out_dir + "/alerts")
+              .option("checkpointLocation", checkpoint_dir + "/query"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
