@@ -108,3 +108,13 @@ def test_radius_join_matches_all_pairs(spark):
                 if p[0] != q[0] and _miles(p[1:], q[1:]) <= 1.0}
     assert got == expected
     assert ("far", "mirror") in got
+
+
+def test_prev_row_matches_lag(spark):
+    from vigil.operators.scan import prev_row
+    df = spark.createDataFrame(_skewed_rows(), "k string, o long, v double")
+    expected = df.select("k", "o", F.lag("v").over(Window.partitionBy("k").orderBy("o"))
+                         .alias("prev_v"))
+    got = prev_row(df, ["v"], ["o"], number_bucket(F.col("o"), 89), partition_by=["k"])
+    assert sorted(got.select("k", "o", "prev_v").collect(), key=repr) == sorted(
+        expected.collect(), key=repr)

@@ -125,3 +125,26 @@ def next_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], buck
     for c in fields:
         joined = joined.withColumn(prefix + c, nxt[c])
     return joined.drop(_BUCKET, "_scan_next", "_scan_carry")
+
+
+def prev_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], bucket: Column,
+             partition_by: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + field`` columns holding the previous row's fields in order.
+
+    The previous row of a key's first row in a bucket is the last row of the
+    key's previous non-empty bucket; the key's very first row gets nulls.
+    """
+    keys = [*partition_by, _BUCKET]
+    payload = F.struct(*[F.col(c).alias(c) for c in fields])
+    w_local = Window.partitionBy(*keys).orderBy(*order_by)
+    local = (df.withColumn(_BUCKET, bucket)
+             .withColumn("_scan_prev", F.lag(payload).over(w_local))
+             .withColumn("_scan_last", F.lead(F.lit(1)).over(w_local).isNull()))
+    lasts = local.where(F.col("_scan_last")).select(*keys, payload.alias("_scan_tail"))
+    w_b = Window.partitionBy(*partition_by).orderBy(_BUCKET)
+    carry = lasts.select(*keys, F.lag("_scan_tail").over(w_b).alias("_scan_carry"))
+    joined = _join_back(local.drop("_scan_last"), carry, keys)
+    prv = F.coalesce(F.col("_scan_prev"), F.col("_scan_carry"))
+    for c in fields:
+        joined = joined.withColumn(prefix + c, prv[c])
+    return joined.drop(_BUCKET, "_scan_prev", "_scan_carry")

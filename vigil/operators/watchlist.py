@@ -11,16 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.time import utc_day
+from vigil.operators.scan import next_row, prev_row, time_bucket
 
 SNAPSHOT_COLUMNS = ["location_key", "location_id", "name", "longitude", "latitude", "updated_at"]
 VERSION_COLUMNS = ["location_key", "kafka_partition", "kafka_offset", "location_id", "name",
                    "longitude", "latitude", "valid_from", "valid_to"]
 
 _ENTRY_FIELDS = ["deleted", "location_id", "name", "longitude", "latitude", "log_time"]
+_ARRIVAL = ["log_time", "kafka_partition", "kafka_offset"]
+#: Width of the log-time buckets per-key change history is scanned in; a key
+#: with a great many changes is spread over many tasks.
+_BUCKET_SECONDS = 86_400
 
 
 def _arrival() -> Column:
@@ -65,9 +70,10 @@ def versions(changes: DataFrame, include_deletes: bool = False) -> DataFrame:
     have an empty interval and are kept.  With ``include_deletes`` the
     deletes are returned too (``deleted`` true), which as-of joins need.
     """
-    w = Window.partitionBy("location_key").orderBy("log_time", "kafka_partition", "kafka_offset")
-    out = changes.withColumn("valid_from", F.col("log_time")).withColumn(
-        "valid_to", F.lead("log_time").over(w))
+    out = next_row(changes, ["log_time"], _ARRIVAL,
+                   time_bucket(F.col("log_time"), _BUCKET_SECONDS), partition_by=["location_key"])
+    out = out.withColumn("valid_from", F.col("log_time")).withColumnRenamed(
+        "next_log_time", "valid_to")
     if include_deletes:
         return out.select(*VERSION_COLUMNS, "deleted")
     return out.where(~F.col("deleted")).select(*VERSION_COLUMNS)
@@ -96,12 +102,15 @@ def churn_daily(changes: DataFrame) -> DataFrame:
     upsert of an unlisted key is an add, of a listed key an update; a delete
     of a listed key is a delete, of an unlisted key a no-op delete.  Whether
     a key is listed before a change is just whether its previous change was
-    an upsert, so one ``lag`` per key replaces the replay.
+    an upsert, so looking up each change's predecessor (a two-level scan, so
+    a key with a great many changes is spread over many tasks) replaces the
+    replay.
     """
-    w = Window.partitionBy("location_key").orderBy("log_time", "kafka_partition", "kafka_offset")
-    prev_deleted = F.lag("deleted").over(w)
-    listed_before = F.coalesce(~prev_deleted, F.lit(False))
-    kinds = changes.select(
+    with_prev = prev_row(changes, ["deleted"], _ARRIVAL,
+                         time_bucket(F.col("log_time"), _BUCKET_SECONDS),
+                         partition_by=["location_key"])
+    listed_before = F.coalesce(~F.col("prev_deleted"), F.lit(False))
+    kinds = with_prev.select(
         utc_day(F.col("log_time")).alias("day"),
         F.when(~F.col("deleted") & ~listed_before, "adds")
         .when(~F.col("deleted"), "updates")

@@ -30,7 +30,7 @@ MAX_MPH = 600.0
 #: Distances below this many miles count as the same place.
 SAME_PLACE_MILES = 0.001
 #: Width (ms) of the event-time buckets the per-person ordering runs in.
-TRAVEL_BUCKET_MS = 86_400_000
+TRAVEL_BUCKET_MS = 3_600_000
 
 
 def _offsets() -> Column:
