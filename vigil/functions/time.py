@@ -6,6 +6,8 @@ depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,17 @@ def window_start_ms(ts_ms: Column, window_seconds: int) -> Column:
 def window_end_ms(ts_ms: Column, window_seconds: int) -> Column:
     """Exclusive end of the tumbling window holding ``ts_ms``."""
     return window_start_ms(ts_ms, window_seconds) + F.lit(int(window_seconds) * 1000)
+
+
+def instant(value, default: dt.datetime | None = None) -> dt.datetime | None:
+    """A cut or as-of time: a datetime, an ISO-8601 string, or ``default``.
+
+    Naive datetimes and strings without an offset are taken as UTC.
+    """
+    if value is None:
+        return default
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value

@@ -9,12 +9,10 @@ copies already removed).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.time import utc_day
+from vigil.functions.time import instant, utc_day
 from vigil.operators.scan import next_row, prev_row, time_bucket
 
 SNAPSHOT_COLUMNS = ["location_key", "location_id", "name", "longitude", "latitude", "updated_at"]
@@ -33,10 +31,9 @@ def _arrival() -> Column:
 
 
 def _as_of(changes: DataFrame, as_of) -> DataFrame:
+    as_of = instant(as_of)
     if as_of is None:
         return changes
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
     return changes.where(F.col("log_time") <= F.lit(as_of))
 
 

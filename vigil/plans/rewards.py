@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.money import TOTAL_TYPE, order_reward
-from vigil.functions.time import utc_day
+from vigil.functions.time import instant, utc_day
 from vigil.operators.scan import number_bucket, running_aggregate, time_bucket
 from vigil.plans import inputs, sql_base
 from vigil.session import materialize, new_work_dir
@@ -34,14 +34,6 @@ REWARD_COLUMNS = ["kafka_partition", "kafka_offset", "record_key", "customer_id"
 BALANCE_COLUMNS = ["customer_id", "total_rewards", "orders", "last_log_time"]
 
 
-def _cut(cut) -> dt.datetime:
-    if cut is None:
-        return DEFAULT_CUT
-    if isinstance(cut, str):
-        return dt.datetime.fromisoformat(cut)
-    return cut
-
-
 def with_rewards(orders: DataFrame) -> DataFrame:
     """Add ``rewards`` = ``order_sum / 10``, exact."""
     return orders.withColumn("rewards", order_reward(F.col("order_sum")))
@@ -103,7 +95,7 @@ def reward_balances(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Current balance per customer, as of a log time (default: all orders)."""
     orders = inputs.orders(spark, base)
     if as_of is not None:
-        orders = orders.where(F.col("log_time") <= F.lit(_cut(as_of)))
+        orders = orders.where(F.col("log_time") <= F.lit(instant(as_of)))
     return balances(orders).select(*BALANCE_COLUMNS)
 
 
@@ -145,7 +137,7 @@ def apply_balance_batch(spark: SparkSession, store_dir: str, new_orders: DataFra
 def reward_balances_merge(spark: SparkSession, base: str, store_dir: str, cut=None,
                           batch_id: str | None = None) -> DataFrame:
     """Upsert the stored balances with the orders logged after ``cut``."""
-    cut = _cut(cut)
+    cut = instant(cut, DEFAULT_CUT)
     new_orders = inputs.orders(spark, base).where(F.col("log_time") > F.lit(cut))
     return apply_balance_batch(spark, store_dir, new_orders,
                                batch_id or f"order_log after {cut.isoformat()}")
@@ -160,7 +152,7 @@ def order_rewards_incremental(spark: SparkSession, base: str, store_dir: str,
     continuing from it, writes them, and upserts the balances.
     """
     from vigil.operators.tables import VersionedTable
-    cut = _cut(cut)
+    cut = instant(cut, DEFAULT_CUT)
     table = VersionedTable(spark, store_dir)
     prior = table.read()
     new_orders = materialize(spark, inputs.orders(spark, base).where(
