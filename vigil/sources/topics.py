@@ -26,6 +26,9 @@ RECORD_ID = ["kafka_partition", "kafka_offset"]
 #: Arrival order across partitions.
 ARRIVAL = ["log_time", "kafka_partition", "kafka_offset"]
 
+#: Bytes of landed files per partition when a scan is spread over the cores.
+SPREAD_BYTES = 1 << 20
+
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "record_key", "record_value"]
 RECORD_SCHEMA = ("kafka_partition int, kafka_offset bigint, log_time timestamp, "
                  "record_key string, record_value string")
@@ -40,17 +43,21 @@ def read_topic(spark: SparkSession, base: str, topic: str, spread: bool = True)
     """Read one landed topic with its fixed record layout.
 
     Decoding JSON values is the costly part of every job.  When the files
-    give fewer scan partitions than the cluster has cores (a few large row
-    groups), the records are hash-partitioned on their record id so that all
-    cores decode; that partitioning also serves the later removal of
+    give fewer scan partitions than their size warrants (a few large row
+    groups), the records are hash-partitioned on their record id, about one
+    partition per ``SPREAD_BYTES`` of files and at most one per core, so that
+    all cores decode; that partitioning also serves the later removal of
     re-landed copies, which then needs no shuffle of its own.  Large inputs
-    already have enough splits and are read as they are.
+    already have enough splits, and tiny ones are not worth a shuffle; both
+    are read as they are.
     """
     records = spark.read.schema(RECORD_SCHEMA).parquet(topic_path(base, topic))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if records.rdd.getNumPartitions() < cores:
-            records = records.repartition(cores, *RECORD_ID)
+        size = records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        wanted = min(spark.sparkContext.defaultParallelism,
+                     max(1, -(-int(str(size)) // SPREAD_BYTES)))
+        if records.rdd.getNumPartitions() < wanted:
+            records = records.repartition(wanted, *RECORD_ID)
     return records
 
 
