@@ -89,3 +89,27 @@ def test_copies_counted_once(spark):
     doubled = df.unionByName(df.limit(1))
     lists = window_lists(doubled, "person_id", 3).collect()
     assert [r.visit_count for r in lists] == [2]
+
+
+def test_alerts_for_dataframes_match_the_folder_job(spark, sf_small):
+    from vigil.plans import alerts, inputs
+    from vigil.sources.decode import valid_visits
+    from vigil.sources.topics import read_topic
+    visits = valid_visits(read_topic(spark, sf_small, "visit_log"))
+    table = inputs.current_watchlist(spark, sf_small)
+    got = alerts.alerts_for(visits, table, closed=True).drop("first_person_id")
+    assert sorted(got.collect(), key=repr) == sorted(
+        alerts.location_alerts_closed(spark, sf_small).collect(), key=repr)
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf_small):
+    from vigil.plans import alerts, rewards
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        results.append((sorted(rewards.order_rewards(spark, sf_small).collect(), key=repr),
+                        sorted(alerts.location_alerts_closed(spark, sf_small).collect(),
+                               key=repr)))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -44,6 +44,30 @@ def alerts_from_matched(matched: DataFrame, window_seconds: int = WINDOW_SECONDS
     return window_lists(matched, group_col, window_seconds, min_count=threshold + 1)
 
 
+def alerts_for(visits: DataFrame, watchlist: DataFrame, window_seconds: int = WINDOW_SECONDS,
+               threshold: int = THRESHOLD, join_on: str = "location_id",
+               group_by: str = "person_id", closed: bool = False) -> DataFrame:
+    """Location alerts over DataFrames already decoded.
+
+    ``visits`` has ``kafka_partition, kafka_offset, log_time, record_key,
+    person_id, location_id, ts_ms`` (one row per record when ``closed``);
+    ``watchlist`` has ``location_key, location_id, name, longitude,
+    latitude``.  ``join_on`` is the visit column matched to the watchlist key
+    and ``group_by`` the column alerts are grouped by (``person_id``,
+    ``location_key`` or ``record_key``).  With ``closed`` the zero-grace and
+    emit-on-close rules apply.  Output: ``group_by`` plus the window, the
+    first visitor, the count and the visits in arrival order.
+    """
+    matched = lookup_join(visits, watchlist, on=join_on)
+    if closed:
+        found = alerts_from_closed(close_rules(drop_copies(matched), window_seconds),
+                                   window_seconds, threshold, group_by)
+    else:
+        found = alerts_from_matched(matched, window_seconds, threshold, group_by)
+    return found.select(group_by, "window_start", "window_end", "first_person_id",
+                        "visit_count", "visits")
+
+
 def location_alerts(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
                     threshold: int = THRESHOLD) -> DataFrame:
     """People with more than ``threshold`` watchlist visits in one window.
