@@ -11,6 +11,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from vigil.operators.tables import VersionedTable
 from vigil.sources.topics import RECORD_SCHEMA
 from vigil.streaming import alerts as salerts
@@ -161,3 +163,27 @@ def test_watermarked_alerts_match_exact_stream_without_late_visits(spark):
     shape = lambda df: sorted((r.person_id, [v.ts_ms for v in r.visits], r.visit_count)
                               for r in df.collect())
     assert shape(wm) == shape(exact) == [("x", [0, 1000, 2000], 3), ("y", [4000, 5000], 2)]
+
+
+def _land_by_hours(spark, sf_dir, topic, folder, hours):
+    """Cut a topic table into files of ``hours`` of log time, in order."""
+    from vigil.sources.topics import read_topic
+    chunk_us = hours * 3600 * 1_000_000
+    records = read_topic(spark, sf_dir, topic, spread=False).withColumn(
+        "chunk", F.floor(F.unix_micros("log_time") / F.lit(chunk_us)).cast("long"))
+    chunks = sorted(r.chunk for r in records.select("chunk").distinct().collect())
+    for i, k in enumerate(chunks):
+        _land(spark, folder, i, [tuple(r)[:5] for r in records.where(F.col("chunk") == k)
+                                 .drop("chunk").collect()])
+
+
+def test_stream_alerts_do_not_depend_on_micro_batch_boundaries(spark, sf_small):
+    from vigil.plans import alerts, inputs
+    table = inputs.current_watchlist(spark, sf_small)
+    expected = sorted(alerts.location_alerts_closed(spark, sf_small).collect(), key=repr)
+    for hours in (30, 100):
+        work = tempfile.mkdtemp(prefix="stream-")
+        _land_by_hours(spark, sf_small, "visit_log", work + "/src", hours)
+        salerts.location_alerts_stream(spark, work + "/src", table, work + "/out", work + "/ck")
+        got = salerts.read_batches(spark, work + "/out/alerts")
+        assert sorted(got.collect(), key=repr) == expected
