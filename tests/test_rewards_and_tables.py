@@ -107,3 +107,10 @@ def test_churn_counts(spark):
     ], CHANGE_SCHEMA)
     row = watchlist.churn_daily(changes).first()
     assert (row.adds, row.updates, row.deletes, row.noop_deletes) == (2, 1, 1, 2)
+
+
+def test_running_totals_beyond_the_reward_type(spark):
+    big = "99999999999999.9999"
+    orders = _orders(spark, [(i, 100, big) for i in range(150)])
+    last = running_rewards(orders).orderBy(F.col("kafka_offset").desc()).first()
+    assert last.total_rewards == Decimal(big) * 150 / 10

@@ -25,10 +25,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_scan_bucket"
 
 
+def _sum_type(value_type: T.DataType) -> T.DataType:
+    """A type wide enough for running sums of ``value_type``."""
+    if isinstance(value_type, T.DecimalType):
+        return T.DecimalType(38, value_type.scale)
+    if isinstance(value_type, T.IntegralType):
+        return T.LongType()
+    return T.DoubleType()
+
+
 def _join_back(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join carried values back on the keys, treating null keys as equal."""
     renamed = carry
@@ -96,7 +106,7 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
         if not inclusive:
             result = F.when(F.col("_scan_carry").isNull() & F.col("_scan_local").isNull(),
                             F.lit(None)).otherwise(result)
-        result = result.cast(df.schema[value].dataType)
+        result = result.cast(_sum_type(df.schema[value].dataType))
     else:
         result = F.greatest(F.col("_scan_carry"), F.col("_scan_local"))
     return joined.withColumn(out, result).drop(_BUCKET, "_scan_local", "_scan_carry")
