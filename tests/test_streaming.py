@@ -187,3 +187,19 @@ def test_stream_alerts_do_not_depend_on_micro_batch_boundaries(spark, sf_small):
         salerts.location_alerts_stream(spark, work + "/src", table, work + "/out", work + "/ck")
         got = salerts.read_batches(spark, work + "/out/alerts")
         assert sorted(got.collect(), key=repr) == expected
+
+
+def test_rewards_by_batch_equal_the_batch_job(spark, sf_small):
+    from vigil.plans import rewards
+    work = tempfile.mkdtemp(prefix="stream-")
+    _land_by_hours(spark, sf_small, "order_log", work + "/src", 60)
+    srewards.order_rewards_stream_by_batch(spark, work + "/src", work + "/out", work + "/table",
+                                           work + "/ck")
+    got = salerts.read_batches(spark, work + "/out/rewards")
+    cols = ["kafka_partition", "kafka_offset", "record_key", "customer_id", "rewards",
+            "total_rewards"]
+    assert sorted(got.select(*cols).collect(), key=repr) == sorted(
+        rewards.order_rewards(spark, sf_small).collect(), key=repr)
+    balances = VersionedTable(spark, work + "/table").read()
+    assert sorted(balances.collect(), key=repr) == sorted(
+        rewards.reward_balances(spark, sf_small).collect(), key=repr)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from vigil.functions.money import TOTAL_TYPE, order_reward
 from vigil.operators.tables import VersionedTable
 from vigil.sources.decode import parse_orders, rejects
-from vigil.sources.topics import ORDER_TOPIC
+from vigil.sources.topics import ORDER_TOPIC, drop_copies
 from vigil.streaming.sources import topic_stream, without_copies
 
 REWARD_SCHEMA = ("kafka_partition int, kafka_offset bigint, record_key string, "
@@ -129,3 +129,47 @@ def reward_balances_stream(spark: SparkSession, source_dir: str, table_dir: str,
     if available_now:
         query.awaitTermination()
     return query
+
+
+def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str, out_dir: str,
+                                  table_dir: str, checkpoint_dir: str,
+                                  available_now: bool = True) -> StreamingQuery:
+    """Per-order rewards where each micro-batch runs the skew-safe batch scan.
+
+    For very skewed customers: instead of one state-store group per
+    customer, every micro-batch computes its running totals with the
+    two-level scan of the batch job, continuing from the balance table at
+    ``table_dir``, writes them under ``out_dir/rewards/batch=<id>`` and then
+    upserts the balances, recording the micro-batch id.  A replayed batch
+    whose balances were already recorded is skipped; one that was not is
+    recomputed from the same balances and overwrites its own output.  Each
+    micro-batch rewrites the balance table, so micro-batches should be large.
+    """
+    from vigil.plans.rewards import merge_balances, running_rewards
+
+    orders = (parse_orders(without_copies(topic_stream(spark, source_dir)))
+              .where(F.col("reason").isNull())
+              .select("kafka_partition", "kafka_offset", "log_time", "record_key", "order_id",
+                      "customer_id", "order_sum"))
+    table = VersionedTable(spark, table_dir)
+    empty = spark.createDataFrame(
+        [], "customer_id bigint, total_rewards decimal(30,5), orders bigint, "
+            "last_log_time timestamp")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"micro-batch {batch_id}"
+        if table.has_applied(tag):
+            return
+        batch = drop_copies(batch).persist()
+        prior = table.read() if table.current_version() is not None else empty
+        (running_rewards(batch, prior=prior)
+         .write.mode("overwrite").parquet(f"{out_dir}/rewards/batch={batch_id}"))
+        table.commit(merge_balances(prior, batch), tag)
+        batch.unpersist()
+
+    writer = orders.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
