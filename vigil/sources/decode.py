@@ -12,7 +12,7 @@ rules below are checked exactly and without schema inference:
 
 Every decoder returns the record columns plus typed fields and a
 ``reason`` column: null for a valid record, else the first rule it breaks.
-``valid_*`` and ``rejects_*`` split on it, so every record lands in
+``valid_*`` and ``rejects`` split on it, so every record lands in
 exactly one of the two.
 """
 
