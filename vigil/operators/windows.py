@@ -33,7 +33,8 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
 
     Output: ``group_col, window_start, window_end, visit_count, visits,
     first_person_id`` (plus one column per ``extra_aggs`` entry, a name and
-    an aggregate computed in the same grouping) for groups with at least ``min_count`` visits.
+    an aggregate computed in the same grouping) for groups with at least
+    ``min_count`` visits.
 
     The grouping shuffle also removes re-landed copies: copies are equal in
     every field, ``collect_set`` keeps one, and the arrival key
@@ -43,9 +44,11 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
     hot person's visits spread over many groups.
     """
     extra_aggs = extra_aggs or {}
+    # a field equal to the group key is not carried through the shuffle
+    carried = [c for c in VISIT_FIELDS if c != group_col]
     element = F.struct(
         F.col("log_time"), F.col("kafka_partition"), F.col("kafka_offset"),
-        *[F.col(c) for c in VISIT_FIELDS])
+        *[F.col(c) for c in carried])
     lists = (with_window(matched, window_seconds)
              .groupBy(group_col, "window_start_ms")
              .agg(F.sort_array(F.collect_set(element)).alias("_elements"),
@@ -53,7 +56,12 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
     lists = lists.withColumn("visit_count", F.size("_elements").cast("long"))
     if min_count > 1:
         lists = lists.where(F.col("visit_count") >= F.lit(min_count))
-    visits = F.transform("_elements", lambda e: F.struct(*[e[c].alias(c) for c in VISIT_FIELDS]))
+
+    def field(e, name):
+        return e[name] if name in carried else F.col(group_col)
+
+    visits = F.transform("_elements", lambda e: F.struct(
+        *[field(e, c).alias(c) for c in VISIT_FIELDS]))
     return lists.select(
         F.col(group_col),
         F.col("window_start_ms"),
@@ -62,7 +70,7 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
         .alias("window_end"),
         F.col("visit_count"),
         visits.alias("visits"),
-        F.col("_elements")[0]["person_id"].alias("first_person_id"),
+        field(F.col("_elements")[0], "person_id").alias("first_person_id"),
         *extra_aggs.keys(),
     )
 
