@@ -54,10 +54,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         nxt = _small_star(_large_star(current))
         if checkpoint:
             nxt = nxt.checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
+        # both edge sets are distinct, so equal sizes and no new edge mean no change
+        same = (nxt.count() == current.count()
+                and nxt.exceptAll(current).limit(1).count() == 0)
         current = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
