@@ -228,10 +228,10 @@ SELECT 'order_log', {_REJECT_COLUMNS} FROM order_parsed WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'watchlist_log', {_REJECT_COLUMNS} FROM wl_parsed WHERE reason IS NOT NULL""")
 
-LANDED_RECORD_DEDUP_SQL = """
-SELECT DISTINCT 'visit_log' AS topic, * FROM visit_log
-UNION ALL SELECT DISTINCT 'order_log', * FROM order_log
-UNION ALL SELECT DISTINCT 'watchlist_log', * FROM watchlist_log"""
+LANDED_RECORD_DEDUP_SQL = " UNION ALL ".join(
+    f"""SELECT DISTINCT '{t}' AS topic, kafka_partition, kafka_offset,
+       timezone('UTC', log_time) AS log_time, record_key, record_value FROM {t}"""
+    for t in ("visit_log", "order_log", "watchlist_log"))
 
 _RESENDS = """
 SELECT '{topic}' AS topic, kafka_partition, kafka_offset, p_partition AS original_partition,
@@ -239,7 +239,9 @@ SELECT '{topic}' AS topic, kafka_partition, kafka_offset, p_partition AS origina
 FROM (SELECT *,
              lag(kafka_partition) OVER w AS p_partition, lag(kafka_offset) OVER w AS p_offset,
              epoch_ms(log_time) - epoch_ms(lag(log_time) OVER w) AS gap_ms
-      FROM (SELECT DISTINCT * FROM {topic}) WHERE record_value IS NOT NULL
+      FROM (SELECT DISTINCT kafka_partition, kafka_offset,
+                   timezone('UTC', log_time) AS log_time, record_key, record_value
+            FROM {topic}) WHERE record_value IS NOT NULL
       WINDOW w AS (PARTITION BY record_key, record_value
                    ORDER BY log_time, kafka_partition, kafka_offset))
 WHERE p_offset IS NOT NULL AND gap_ms <= 60000"""

@@ -230,7 +230,7 @@ FROM orders"""
 ORDER_REWARDS_INCREMENTAL_SQL = "WITH " + sql_base.ORDERS_CTES + f"""
 SELECT kafka_partition, kafka_offset, record_key, customer_id, rewards,
        {_RUNNING} AS total_rewards
-FROM orders QUALIFY log_time > TIMESTAMPTZ '2026-03-05 00:00:00+00'"""
+FROM orders QUALIFY log_time > TIMESTAMP '2026-03-05 00:00:00'"""
 
 REWARD_BALANCES_SQL = "WITH " + sql_base.ORDERS_CTES + """
 SELECT customer_id, CAST(sum(rewards) AS DECIMAL(30, 5)) AS total_rewards, count(*) AS orders,
@@ -249,7 +249,7 @@ FROM r"""
 
 CUSTOMER_DAILY_REWARDS_SQL = "WITH " + sql_base.ORDERS_CTES + """,
 daily AS (
-  SELECT customer_id, CAST(timezone('UTC', log_time) AS DATE) AS day, count(*) AS orders,
+  SELECT customer_id, CAST(log_time AS DATE) AS day, count(*) AS orders,
          CAST(sum(rewards) AS DECIMAL(30, 5)) AS day_rewards
   FROM orders GROUP BY ALL)
 SELECT customer_id, day, orders, day_rewards,

@@ -2,15 +2,19 @@
 
 Tests state what each job returns as plain SQL over the landed topic
 tables (views ``visit_log``, ``order_log``, ``watchlist_log``) and compare
-the Spark result with it.  These common table expressions restate the
-decoding rules independently of the Spark decoders: DuckDB's JSON types
+the Spark result with it.  Log times are turned into plain UTC timestamps
+at the source, the form in which Spark returns them.  These common table
+expressions restate the decoding rules independently of the Spark
+decoders: DuckDB's JSON types
 ``BIGINT``/``UBIGINT`` are integers, ``DOUBLE`` covers every number written
 with a fraction or exponent.
 """
 
 #: Valid visits, one row per record, with the reject reason of the others.
 VISITS_CTES = """
-visit_rec AS (SELECT DISTINCT * FROM visit_log),
+visit_rec AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, timezone('UTC', log_time) AS log_time,
+         record_key, record_value FROM visit_log),
 visit_j AS (
   SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS j FROM visit_rec),
 visit_parsed AS (
@@ -35,7 +39,9 @@ visits AS (
 
 #: Valid orders, one row per record, with the reject reason of the others.
 ORDERS_CTES = """
-order_rec AS (SELECT DISTINCT * FROM order_log),
+order_rec AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, timezone('UTC', log_time) AS log_time,
+         record_key, record_value FROM order_log),
 order_j AS (
   SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS j FROM order_rec),
 order_num AS (
@@ -66,7 +72,9 @@ orders AS (
 #: Valid watchlist changes and the current watchlist (latest change per key,
 #: deletes applied).
 WATCHLIST_CTES = """
-wl_rec AS (SELECT DISTINCT * FROM watchlist_log),
+wl_rec AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, timezone('UTC', log_time) AS log_time,
+         record_key, record_value FROM watchlist_log),
 wl_j AS (
   SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS j FROM wl_rec),
 wl_parsed AS (
