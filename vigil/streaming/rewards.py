@@ -11,8 +11,10 @@ changed rows are upserted into a stored balance table.
 from __future__ import annotations
 
 import decimal
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,6 +70,9 @@ def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
     key; invalid records go to ``out_dir/rejects``.  With ``available_now``
     both queries process what is available and are awaited.
     """
+    # the per-customer function runs in Python workers; send it by value so
+    # they need pandas but not this package on their path
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     records = topic_stream(spark, source_dir)
     parsed = parse_orders(records)
     valid = parsed.where(F.col("reason").isNull()).select(
