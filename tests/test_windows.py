@@ -113,3 +113,20 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small):
                                key=repr)))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_alerts_for_keyed_variants_match_the_folder_jobs(spark, sf_small):
+    from vigil.plans import alerts, inputs
+    from vigil.sources.decode import valid_visits
+    from vigil.sources.topics import read_topic
+    visits = valid_visits(read_topic(spark, sf_small, "visit_log"))
+    table = inputs.current_watchlist(spark, sf_small)
+    by_place = alerts.alerts_for(visits, table, group_by="location_key").withColumnRenamed(
+        "first_person_id", "person_id")
+    assert sorted(by_place.collect(), key=repr) == sorted(
+        alerts.location_alerts_by_location(spark, sf_small).collect(), key=repr)
+    by_key = (alerts.alerts_for(visits, table, join_on="record_key", group_by="record_key")
+              .withColumnRenamed("record_key", "group_key")
+              .withColumnRenamed("first_person_id", "person_id"))
+    assert sorted(by_key.collect(), key=repr) == sorted(
+        alerts.location_alerts_by_record_key(spark, sf_small).collect(), key=repr)
