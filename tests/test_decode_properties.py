@@ -46,3 +46,24 @@ def test_amounts_decode_exactly(spark, cases):
             assert got[i] == (None, value), (i, cases[i], got[i])
         else:
             assert got[i][0] == "bad_amount", (i, cases[i], got[i])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=-10 ** 15, max_value=10 ** 15),
+                          st.sampled_from(["int", "fraction", "exponent", "quoted"])),
+                min_size=20, max_size=40))
+def test_visit_timestamps_must_be_non_negative_integers(spark, cases):
+    spelled = {"int": "{}", "fraction": "{}.0", "exponent": "{}e0", "quoted": '"{}"'}
+    rows = [(0, i, T0, "p", '{"personId":"p","locationId":"1.0:2.0","timestamp":'
+             + spelled[how].format(ts) + "}") for i, (ts, how) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, "
+                                     "log_time timestamp, record_key string, record_value string")
+    from vigil.sources.decode import parse_visits
+    # event times this far out do not fit a Python datetime, so only these columns are read
+    got = {r.kafka_offset: (r.reason, r.ts_ms)
+           for r in parse_visits(df).select("kafka_offset", "reason", "ts_ms").collect()}
+    for i, (ts, how) in enumerate(cases):
+        if how == "int" and ts >= 0:
+            assert got[i] == (None, ts)
+        else:
+            assert got[i][0] == "bad_timestamp"
