@@ -16,9 +16,9 @@ class, and only the classes' first documents go on:
 Only the connected components matter, so a bucket's documents are not paired
 with one another.  Each is compared with one leader of its bucket, components
 are merged, and another round follows for buckets that still hold several
-components.  The last round compares all that remain apart: no link between
-different components is lost, and a group of copies costs a few comparisons
-for each document.
+components.  What then remains apart goes through an exact join on rare shingles,
+so no link between different components is lost, and a group of copies costs a
+few comparisons for each document.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm import text as tx
@@ -39,8 +39,8 @@ BANDS, ROWS = 42, 6
 MINIMA = 256
 #: Low bits kept of each minimum.
 BITS = 2
-#: Rounds in which a document meets one leader a bucket, before all that remain apart meet.
-LEADER_ROUNDS = 3
+#: Rounds in which a document meets one leader a bucket, before the exact join of the rest.
+LEADER_ROUNDS = 2
 
 
 def shingle_sets(w: tx.Words, length: int) -> Iterator[np.ndarray]:
@@ -116,6 +116,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a") + F.size("b") - both)).select("u", "v"))
 
 
+def _rest_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of different components of ``rest`` (``id, c``) that can reach the threshold.
+
+    Shingles are ordered by rarity.  Linked sets share one within their rarest
+    fifth (for 80 percent), early enough for what follows it to make up the overlap.
+    A copy edited too much for a link begins with the shingles of its own edits,
+    so it meets few others.  The largest component of a shingle is only searched in,
+    never paired with itself.
+    """
+    tokens = rest.join(sets, "id").select("id", "c", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    use = tokens.groupBy("token").agg(F.count("*").alias("uses"), F.mode("c").alias("largest"),
+                                      (F.min("c") < F.max("c")).alias("mixed"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("uses", "token"))
+    early = (tokens.join(use, "token").withColumn("at", place)
+             .where((100 * (F.col("at") - 1) <= (100 - percent) * F.col("n")) & F.col("mixed")))
+    reach = f"{100 + percent} * (1 + least(x.n - x.at, y.n - y.at)) >= {percent} * (x.n + y.n)"
+    return (early.where("c <> largest").alias("x").join(early.alias("y"), "token")
+            .where(f"x.c <> y.c AND {reach}").select(F.col("x.id").alias("u"), F.col("y.id").alias("v")))
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every document.
@@ -160,9 +180,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
         if turn < LEADER_ROUNDS:
             pairs = members.join(apart, "bucket").where("c <> leader.c").select(F.col("leader.id").alias("u"), F.col("id").alias("v"))
         else:
-            rest = members.join(apart.select("bucket"), "bucket")
-            pairs = (rest.alias("x").join(rest.alias("y"), "bucket").where("x.c < y.c")
-                     .select(F.col("x.id").alias("u"), F.col("y.id").alias("v")))
+            rest = members.join(apart.select("bucket"), "bucket").select("id", "c").distinct()
+            pairs = _rest_pairs(rest, sets, percent)
         pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
         pairs = (pairs.join(short.alias("x"), F.col("u") == F.col("x.id")).join(short.alias("y"), F.col("v") == F.col("y.id"))
                  .where(likely).select("u", "v"))
