@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Texts of a batch are worked on in slices of about this many bytes.
 SLICE_BYTES = 1 << 22
@@ -139,3 +141,15 @@ def lists(flat: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:
     """A list column from its concatenated values and the size of each list."""
     ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
+def _counted(batches: Iterator[pa.RecordBatch], inside: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        word, n = np.unique(words(batch.column("text"), inside).hash, return_counts=True)
+        yield pa.record_batch({"word": word.view(np.int64), "n": n})
+
+
+def word_counts(texts: DataFrame, inside: np.ndarray = SPACED) -> DataFrame:
+    """``word, n``: how often each word hash occurs in all of ``texts`` (column ``text``)."""
+    return (texts.select("text").mapInArrow(lambda batches: _counted(batches, inside), "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
