@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,10 @@ def _index(windows: DataFrame, size: int) -> Index:
                  np.array([len(rows["words"][k]) for k in order], np.int64), words, items)
 
 
-def _find(w: tx.Words, index: Index, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find(w: tx.Words, index: Index) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every occurrence of a window, and the window."""
+    likely = np.zeros(1 << 16, bool)
+    likely[index.rare & np.uint64(len(likely) - 1)] = True
     at = np.flatnonzero(likely[w.hash & np.uint64(len(likely) - 1)])
     low, high = (np.searchsorted(index.rare, w.hash[at], side) for side in ("left", "right"))
     n = high - low
@@ -81,11 +84,9 @@ def _find(w: tx.Words, index: Index, likely: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _hits(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    likely = np.zeros(1 << 20, bool)
-    likely[index.rare & np.uint64(len(likely) - 1)] = True
     for batch in tx.slices(batches):
         w = tx.words(batch.column("text"), tx.ALPHANUMERIC)
-        start, window = _find(w, index, likely)
+        start, window = _find(w, index)
         cover = np.zeros(len(w.hash) + 1, np.int64)
         np.add.at(cover, start, 1)
         np.add.at(cover, start + index.length[window], -1)
@@ -100,6 +101,29 @@ def _hits(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Record
             "items": pa.array([list(x) for x in items], pa.list_(pa.string()))})
 
 
+def _clean(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
+    for batch in tx.slices(batches):
+        w = tx.words(batch.column("text"), tx.ALPHANUMERIC)
+        clean = np.ones(len(batch), bool)
+        clean[np.searchsorted(w.first, _find(w, index)[0], "right") - 1] = False
+        yield batch.filter(pa.array(clean))
+
+
+def _indexes(spark: SparkSession, texts: DataFrame, benchmark: DataFrame, size: int) -> Iterator[Broadcast]:
+    """The windows of all items under their rarest words, in parts of bounded size."""
+    windows = benchmark.mapInArrow(lambda batches: _item_windows(batches, size), "item string, words array<long>")
+    words = windows.select("item", "words", F.posexplode("words").alias("offset", "word"))
+    windows = materialize(
+        spark, words.join(tx.word_counts(texts, tx.ALPHANUMERIC), "word", "left").groupBy("words").agg(
+            F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "word")).alias("least"),
+            F.collect_set("item").alias("items"))
+        .select("words", "items", F.col("least.offset").alias("offset"), F.col("least.word").alias("rare")), "contamination")
+    parts = max(1, math.ceil(windows.count() / WINDOWS_AT_ONCE))
+    for k in range(parts):
+        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == k)
+        yield spark.sparkContext.broadcast(_index(part, size))
+
+
 def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                   item_column: str = "item_id", text_column: str = "text", window_words: int = 10) -> DataFrame:
     """``id, n_words, n_hit, items, contaminated`` for every document.
@@ -112,25 +136,12 @@ def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     A null text has no words; rows repeated under one document id count as one.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    windows = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text")) \
-        .mapInArrow(lambda batches: _item_windows(batches, window_words), "item string, words array<long>")
-    words = windows.select("item", "words", F.posexplode("words").alias("offset", "word"))
-    windows = materialize(
-        spark, words.join(tx.word_counts(texts, tx.ALPHANUMERIC), "word", "left").groupBy("words").agg(
-            F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "word")).alias("least"),
-            F.collect_set("item").alias("items"))
-        .select("words", "items", F.col("least.offset").alias("offset"), F.col("least.word").alias("rare")), "contamination")
-    passes = max(1, math.ceil(windows.count() / WINDOWS_AT_ONCE))
-    parts = []
-    for k in range(passes):
-        index = spark.sparkContext.broadcast(
-            _index(windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k), window_words))
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text"))
+    found = None
+    for index in _indexes(spark, texts, items, window_words):
         part = texts.mapInArrow(lambda batches, index=index: _hits(batches, index.value),
                                 "id long, n_words long, hit array<long>, items array<string>")
-        parts.append(part if passes == 1 else materialize(spark, part, "contamination"))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+        found = part if found is None else found.union(part)
     found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit")).alias("hit"),
                                     F.flatten(F.collect_list("items")).alias("items"))
     n_hit = F.size(F.array_distinct("hit")).cast("long")
@@ -138,10 +149,14 @@ def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFram
                         F.array_sort(F.array_distinct("items")).alias("items"), (n_hit > 0).alias("contaminated"))
 
 
-def without_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` (columns ``doc_id`` and ``text``) that hold no window of a benchmark item."""
-    hit = contamination(spark, documents, benchmark, **options).where("contaminated").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+def without_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
+                               window_words: int = 10) -> DataFrame:
+    """The rows of ``documents`` that hold no window of a benchmark item."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
+    rest = documents
+    for index in _indexes(spark, documents, items, window_words):
+        rest = rest.mapInArrow(lambda batches, index=index: _clean(batches, index.value), documents.schema)
+    return rest
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

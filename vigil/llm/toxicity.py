@@ -64,7 +64,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, w: np.ndarray,
-             width: int, ridge: float = 1.0) -> np.ndarray:
+             width: int, ridge: float = 0.3) -> np.ndarray:
     """Weights of a ridge logistic regression on a sparse matrix, by Newton steps; the last is the constant."""
     n = len(y)
     row, column = np.concatenate([row, np.arange(n)]), np.concatenate([column, np.full(n, width)])
@@ -79,7 +79,7 @@ def logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarr
         gradient, curve = back(w * (p - y)) + penalty * b, w * p * (1 - p) + 1e-6
         step, rest = np.zeros_like(b), gradient.copy()
         towards, size = rest.copy(), rest @ rest
-        for _ in range(30):
+        for _ in range(15):
             if size < 1e-6:
                 break
             bent = back(curve * times(towards)) + penalty * towards
@@ -94,18 +94,18 @@ def logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarr
     return b
 
 
-def _fit(row: np.ndarray, feature: np.ndarray, earlier: np.ndarray, y: np.ndarray, w: np.ndarray, rows: np.ndarray) -> Linear:
-    """A model of the given ``rows``; ``row`` and ``feature`` list the features of all rows."""
+def _fit(names: np.ndarray, row: np.ndarray, column: np.ndarray, earlier: np.ndarray, y: np.ndarray, w: np.ndarray, rows: np.ndarray) -> Linear:
+    """A model of the given ``rows``; ``row`` and ``column`` say which rows have which of the features ``names``."""
     if not len(rows) or y[rows].min() == y[rows].max():
         share = y[rows].mean() if len(rows) else 0.0
         return Linear(np.empty(0, np.uint64), np.empty(0), np.zeros(earlier.shape[1]), 30 * (2 * share - 1))
     renumbered = np.full(len(y), -1)
     renumbered[rows] = np.arange(len(rows))
     own = renumbered[row] >= 0
-    row, (names, column) = renumbered[row[own]], np.unique(feature[own], return_inverse=True)
+    row, column = renumbered[row[own]], column[own]
     y, w, earlier = y[rows], w[rows], earlier[rows]
     # chi-square of each feature's presence against the category
-    seen, positive = np.bincount(column), np.bincount(column, y[row])
+    seen, positive = np.bincount(column, minlength=len(names)), np.bincount(column, y[row], len(names))
     expected = seen * y.mean()
     gain = np.where(seen >= 3, (positive - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9), 0)
     best = np.sort(np.argsort(-gain, kind="stable")[:FEATURES])
@@ -154,20 +154,24 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id
     feature, row = flat("features").astype(np.int64).view(np.uint64), np.repeat(np.arange(len(rows)), sizes.astype(int))
     y, w = flat("labels").reshape(-1, len(categories)), rows.column("weight").to_numpy()
     w = w / w.mean() if len(w) else w
+    names, column, seen = np.unique(feature, return_inverse=True, return_counts=True)
+    common = seen[column] >= 3
+    row, feature, column = row[common], feature[common], column[common]
     fold, everything = np.random.default_rng(0).integers(0, FOLDS, len(rows)), np.arange(len(rows))
     models, earlier = [], np.empty((len(rows), 0))
     for k in range(len(categories)):
-        models.append(_fit(row, feature, earlier, y[:, k], w, everything))
+        models.append(_fit(names, row, column, earlier, y[:, k], w, everything))
         if k < len(categories) - 1:
             unseen = np.zeros(len(rows))
             for f in range(FOLDS):
-                model = _fit(row, feature, earlier, y[:, k], w, np.flatnonzero(fold != f))
+                model = _fit(names, row, column, earlier, y[:, k], w, np.flatnonzero(fold != f))
                 unseen[fold == f] = _predict([model], row, feature, earlier)[fold == f, -1]
             earlier = np.column_stack([earlier, unseen])
     return models
 
 
-def _scores(batches: Iterator[pa.RecordBatch], models: list[Linear], categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], models: list[Linear]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the batches with the probabilities of all categories for each row."""
     known = np.unique(np.concatenate([m.feature for m in models]))
     likely = np.zeros(1 << 20, bool)
     likely[known & np.uint64(len(likely) - 1)] = True
@@ -175,8 +179,7 @@ def _scores(batches: Iterator[pa.RecordBatch], models: list[Linear], categories:
         row, feature = features(tx.words(batch.column("text"), tx.ALPHANUMERIC))
         some = likely[feature & np.uint64(len(likely) - 1)]
         pairs = np.unique(np.rec.fromarrays([row[some], feature[some]]))
-        found = _predict(models, pairs["f0"], pairs["f1"], np.empty((len(batch), 0)))
-        yield pa.record_batch({"id": batch.column("id"), **{c: found[:, k] for k, c in enumerate(categories)}})
+        yield batch, _predict(models, pairs["f0"], pairs["f1"], np.empty((len(batch), 0)))
 
 
 def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("toxic",),
@@ -186,16 +189,25 @@ def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categ
     A null or empty text has no words and gets what the constants say.
     """
     models = spark.sparkContext.broadcast(train(documents, labels, categories, id_column, sample))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _scored(batches, models.value):
+            yield pa.record_batch({"id": batch.column("id"), **{c: found[:, k] for k, c in enumerate(categories)}})
+
     return documents.select(F.col(id_column).alias("id"), "text").mapInArrow(
-        lambda batches: _scores(batches, models.value, categories),
-        ", ".join(["id long", *(f"`{c}` double" for c in categories)])).withColumnRenamed("id", id_column)
+        scores, ", ".join(["id long", *(f"`{c}` double" for c in categories)])).withColumnRenamed("id", id_column)
 
 
 def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame,
                   categories: Sequence[str] = ("quality", "toxic"), threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents`` whose probability of the last category is below ``threshold``."""
-    toxic = toxicity(spark, documents, labels, categories).where(F.col(categories[-1]) >= threshold).select("doc_id")
-    return documents.join(toxic, "doc_id", "left_anti")
+    models = spark.sparkContext.broadcast(train(documents, labels, categories))
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _scored(batches, models.value):
+            yield batch.filter(pa.array(found[:, -1] < threshold))
+
+    return documents.mapInArrow(below, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
