@@ -107,14 +107,15 @@ def distances(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return far.join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
 
 
-def outliers(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", limit: float = 40.0,
+def outliers(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", limit: float = 23.5,
              least_group: int = 50) -> DataFrame:
     """The id of every document with its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of them
     repeated; the others are compared within their language and source, where null is a
     value of its own.  Sources with fewer than ``least_group`` such documents in a
-    language are taken together.  ``kept`` is false for failed and for distant documents.
+    language are taken together.  ``kept`` is false for failed documents and beyond ``limit``,
+    which by default one document in 10,000 of a normal distribution exceeds.
     """
     rows = materialize(spark, with_statistics(documents.select(F.col(id_column).alias("id"), "text", "lang", "source"))
                        .drop("text").withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")), "outliers")
