@@ -49,7 +49,7 @@ def features(w: tx.Words) -> tuple[np.ndarray, np.ndarray]:
         if k + 1 in BEGINNINGS:
             long = w.end - w.start > k
             texts.append(text[long])
-            hashes.append(tx.mix(packed[long] + np.uint64(k) * tx.ODD))
+            hashes.append(tx.mix((packed[long] << np.uint64(8)) + np.uint64(k)))
     return np.concatenate(texts), np.concatenate(hashes)
 
 
