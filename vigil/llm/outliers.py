@@ -89,22 +89,31 @@ def _estimate(rows: DataFrame) -> DataFrame:
         F.array(*(F.col(f"l{i}{j}") for j in range(i + 1))) for i in range(n))).alias("factor"))
 
 
+def _with_quantile(spark: SparkSession, rows: DataFrame, model: DataFrame, share: float) -> DataFrame:
+    """Add to each group's model the distance within which ``share`` of its rows lie.
+
+    It is written, one row a group, so that large groups are never shuffled to meet it.
+    """
+    model = materialize(spark, model, "outliers")
+    near = rows.join(model, "group")
+    limit = near.select("group", _distance(near).alias("distance")).groupBy("group").agg(
+        F.percentile_approx("distance", share, 1000).alias("limit"))
+    return materialize(spark, model.join(limit, "group"), "outliers")
+
+
 def distances(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared robust distance of ``x`` within ``group``."""
+    """``id`` and ``distance``, the squared robust distance of ``x`` within ``group``."""
     n, floor = len(FEATURES), list(FEATURES.values())
-    middle = rows.groupBy("group").agg(F.array(*(F.median(F.col("x")[i]) for i in range(n))).alias("mean"))
+    middle = rows.groupBy("group").agg(F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n))).alias("mean"))
     axes = F.array(*(F.array(*(F.lit(floor[i] if i == j else 0.0) for j in range(i + 1))) for i in range(n)))
     model = middle.withColumn("factor", axes)
     for _ in range(STEPS):
+        model = _with_quantile(spark, rows, model, CENTRAL)
         near = rows.join(model, "group")
-        near = near.withColumn("distance", _distance(near))
-        limit = near.groupBy("group").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))
-        model = materialize(spark, _estimate(near.join(limit, "group").where("distance <= limit")), "outliers")
-    far = rows.join(model, "group")
-    far = far.withColumn("distance", _distance(far)).drop("mean", "factor")
+        model = _estimate(near.where(_distance(near) <= F.col("limit")))
     # the central part is narrower than the whole; its median distance says by how much
-    scale = far.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MIDDLE, F.lit(1.0)).alias("scale"))
-    return far.join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
+    far = rows.join(_with_quantile(spark, rows, model, 0.5), "group")
+    return far.select("id", (_distance(far) / F.greatest(F.col("limit") / MIDDLE, F.lit(1.0))).alias("distance"))
 
 
 def outliers(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", limit: float = 23.5,
@@ -121,7 +130,7 @@ def outliers(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id
                        .drop("text").withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")), "outliers")
     passed = rows.where("NOT base_failed").select("id", "lang", "source", F.array(*map(F.expr, FEATURES)).alias("x"))
     key = lambda *columns: F.to_json(F.array(*(F.col(c).cast("string") for c in columns)))
-    sizes = passed.groupBy(key("lang", "source").alias("group")).count()
+    sizes = materialize(spark, passed.groupBy(key("lang", "source").alias("group")).count(), "outliers")
     grouped = passed.withColumn("group", key("lang", "source")).join(sizes, "group").select(
         "id", "x", F.when(F.col("count") >= least_group, F.col("group")).otherwise(key("lang")).alias("group"))
     far = distances(spark, materialize(spark, grouped, "outliers")).groupBy("id").agg(F.max("distance").alias("distance"))
