@@ -9,7 +9,8 @@ def logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarr
              width: int, ridge: float = 0.3) -> np.ndarray:
     """Weights of a ridge logistic regression on a sparse matrix, by Newton steps; the last is the constant."""
     n = len(y)
-    row, column = np.concatenate([row, np.arange(n)]), np.concatenate([column, np.full(n, width)])
+    row = np.concatenate([row, np.arange(n)]).astype(np.int32)
+    column = np.concatenate([column, np.full(n, width)]).astype(np.int32)
     value = np.concatenate([value, np.ones(n)])
     times = lambda b: np.bincount(row, value * b[column], minlength=n)
     back = lambda r: np.bincount(column, value * r[row], minlength=width + 1)

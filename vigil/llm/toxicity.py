@@ -100,7 +100,7 @@ def _predict(models: Sequence[Linear], row: np.ndarray, feature: np.ndarray, ear
 
 
 def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id",
-          sample: int = 8000) -> list[Linear]:
+          sample: int = 5000) -> list[Linear]:
     """Fit the chain on at most ``sample`` labelled documents, half of them of the last category.
 
     The sample is drawn by a hash of the ids and weighted back to the labels' true shares.
@@ -119,20 +119,25 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id
             .join(F.broadcast(chosen.select("id", "weight", F.array(*categories).alias("labels"))), "id")
             .select("labels", "weight", "text")
             .mapInArrow(_distinct, "labels array<double>, weight double, features array<long>")).toArrow().combine_chunks()
-    sizes = rows.column("features").combine_chunks().value_lengths().to_numpy(zero_copy_only=False) if len(rows) else np.empty(0, int)
-    flat = lambda name: rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(rows) else np.empty(0)
-    feature, row = flat("features").astype(np.int64).view(np.uint64), np.repeat(np.arange(len(rows)), sizes.astype(int))
-    y, w = flat("labels").reshape(-1, len(categories)), rows.column("weight").to_numpy()
+    lists = rows.column("features").combine_chunks() if len(rows) else pa.array([], pa.list_(pa.int64()))
+    y = np.array(rows.column("labels").to_pylist(), float).reshape(-1, len(categories))
+    w = rows.column("weight").to_numpy()
     w = w / w.mean() if len(w) else w
-    names, column, seen = np.unique(feature, return_inverse=True, return_counts=True)
-    common = seen[column] >= 3
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    feature = lists.flatten().to_numpy().view(np.uint64)
+    # drop what is too rare to learn from before anything is copied
+    names, seen = np.unique(feature, return_counts=True)
+    names = names[seen >= 3]
+    column = np.searchsorted(names, feature).astype(np.int32)
+    common = names[np.minimum(column, max(len(names) - 1, 0))] == feature if len(names) else np.zeros(len(feature), bool)
     row, feature, column = row[common], feature[common], column[common]
-    fold, everything = np.random.default_rng(0).integers(0, FOLDS, len(rows)), np.arange(len(rows))
-    models, earlier = [], np.empty((len(rows), 0))
+    del rows, lists
+    fold, everything = np.random.default_rng(0).integers(0, FOLDS, len(y)), np.arange(len(y))
+    models, earlier = [], np.empty((len(y), 0))
     for k in range(len(categories)):
         models.append(_fit(names, row, column, earlier, y[:, k], w, everything))
         if k < len(categories) - 1:
-            unseen = np.zeros(len(rows))
+            unseen = np.zeros(len(y))
             for f in range(FOLDS):
                 model = _fit(names, row, column, earlier, y[:, k], w, np.flatnonzero(fold != f))
                 unseen[fold == f] = _predict([model], row, feature, earlier)[fold == f, -1]
@@ -153,7 +158,7 @@ def _scored(batches: Iterator[pa.RecordBatch], models: list[Linear]) -> Iterator
 
 
 def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("toxic",),
-             id_column: str = "doc_id", sample: int = 8000) -> DataFrame:
+             id_column: str = "doc_id", sample: int = 5000) -> DataFrame:
     """The id of every document and its probability of each category, under the category's name.
 
     A null or empty text has no words and gets what the constants say.
