@@ -6,7 +6,7 @@ import numpy as np
 
 
 def logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, w: np.ndarray,
-             width: int, ridge: float = 0.3) -> np.ndarray:
+             width: int, ridge: float = 0.05) -> np.ndarray:
     """Weights of a ridge logistic regression on a sparse matrix, by Newton steps; the last is the constant."""
     n = len(y)
     row = np.concatenate([row, np.arange(n)]).astype(np.int32)
