@@ -90,3 +90,34 @@ def test_watchlist_changes(spark):
     assert [r.location_id for r in got[:4]] == ["0.0:-0.0", "12.5:3.0", "100.0:105.0", None]
     assert got[1].name == "Café" and got[1].location_key == " 12.5:3.0"
     assert got[3].deleted and not got[0].deleted
+
+
+def _values(spark, values):
+    rows = [(0, k, "key", value) for k, value in enumerate(values)]
+    return spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, record_key string, record_value string").selectExpr(
+        "kafka_partition", "kafka_offset", "timestamp_seconds(0) AS log_time", "record_key", "record_value")
+
+
+def test_text_after_the_value_is_invalid(spark):
+    visit = '{"personId": "p", "locationId": "1.0:2.0", "timestamp": 5}'
+    values = [visit, f" {visit}\n", f"{visit} x", f"{visit}{visit}", f"{visit},{visit}", f"{visit}] x", f"[{visit}]", ""]
+    reasons = [r.reason for r in parse_visits(_values(spark, values)).orderBy("kafka_offset").collect()]
+    assert reasons == [None, None] + ["not_object"] * 6
+
+
+def test_amounts_are_exact(spark):
+    good = {"12.34": "12.3400", "1.234E1": "12.3400", "12.50000": "12.5000", "99999999999999.9999E0": "99999999999999.9999",
+            "-0.0001": "-0.0001", "0e99": "0.0000", "0.00000": "0.0000", "5": "5.0000", "1e2": "100.0000"}
+    bad = ["12.3400000000000000000001", "0.00001", "1E14", "100000000000000", "1e-5", "1e99999999999", '"5"', "null"]
+    rows = parse_orders(_values(spark, [f'{{"customerId": 1, "orderSum": {x}}}' for x in [*good, *bad]])).orderBy("kafka_offset").collect()
+    assert [str(r.order_sum) for r in rows] == [*good.values(), *["None"] * len(bad)]
+    assert [r.reason for r in rows] == [None] * len(good) + ["bad_amount"] * len(bad)
+
+
+def test_names_and_far_timestamps(spark):
+    names = ['"a"', "5", '{"b": 1}', "null"]
+    rows = parse_watchlist(_values(spark, [f'{{"name": {x}, "longitude": 1, "latitude": 2}}' for x in names])).orderBy("kafka_offset")
+    assert [r.name for r in rows.collect()] == ["a", None, None, None]
+    # nanoseconds where milliseconds belong: valid, but no instant that a timestamp can hold
+    far = parse_visits(_values(spark, ['{"personId": "p", "locationId": "x", "timestamp": 9223372036854775807}'])).first()
+    assert far.reason is None and far.event_time is None and far.ts_ms == 2 ** 63 - 1

@@ -203,3 +203,27 @@ def test_rewards_by_batch_equal_the_batch_job(spark, sf_small):
     balances = VersionedTable(spark, work + "/table").read()
     assert sorted(balances.collect(), key=repr) == sorted(
         rewards.reward_balances(spark, sf_small).collect(), key=repr)
+
+
+def test_first_deliveries_count_once_however_late(spark):
+    """A partition hours behind the others, copies of its records, and a restart in between."""
+    work = tempfile.mkdtemp()
+    hours = 3600
+    visits, orders = f"{work}/visits", f"{work}/orders"
+    _land(spark, visits, 0, [_visit(0, 9 * hours, "p", "x", 1)])
+    _land(spark, orders, 0, [_order(0, 9 * hours, 1, "10.0")])
+
+    def run():
+        srewards.order_rewards_stream(spark, orders, f"{work}/rewards", f"{work}/c1")
+        singest.visit_ingest_stream(spark, visits, f"{work}/ingested", f"{work}/c2")
+
+    run()
+    late = [_visit(0, 2 * hours, "p", "x", 2, partition=1), _visit(1, 3 * hours, "p", "x", 3, partition=1)]
+    late_order = (1, *_order(0, 2 * hours, 1, "20.0")[1:])
+    for index in (1, 2):  # landed twice
+        _land(spark, visits, index, late)
+        _land(spark, orders, index, [late_order])
+        run()
+    assert spark.read.parquet(f"{work}/ingested/typed").count() == 3
+    totals = [str(r.total_rewards) for r in spark.read.parquet(f"{work}/rewards/rewards").orderBy("total_rewards").collect()]
+    assert totals == ["1.00000", "3.00000"]

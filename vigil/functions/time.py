@@ -12,11 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: Largest epoch milliseconds that a timestamp (64-bit microseconds) can hold.
+MAX_TIMESTAMP_MS = (2 ** 63 - 1) // 1000
 
 
 def ms_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (an instant)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp (an instant); null beyond what it can hold."""
+    return F.when(F.abs(ms) <= MAX_TIMESTAMP_MS, F.timestamp_millis(ms))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -41,8 +43,8 @@ def window_start_ms(ts_ms: Column, window_seconds: int) -> Column:
 
 
 def window_end_ms(ts_ms: Column, window_seconds: int) -> Column:
-    """Exclusive end of the tumbling window holding ``ts_ms``."""
-    return window_start_ms(ts_ms, window_seconds) + F.lit(int(window_seconds) * 1000)
+    """Exclusive end of the tumbling window holding ``ts_ms``; null beyond 64 bits."""
+    return F.try_add(window_start_ms(ts_ms, window_seconds), F.lit(int(window_seconds) * 1000))
 
 
 def instant(value, default: dt.datetime | None = None) -> dt.datetime | None:

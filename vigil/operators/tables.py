@@ -9,10 +9,12 @@ system; nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG_SCHEMA = "version long, batch_id string"
+_LOG_SCHEMA = "version long, batch_id string, as_of timestamp"
 
 
 class VersionedTable:
@@ -34,10 +36,13 @@ class VersionedTable:
             return None
         return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
 
-    def current_version(self) -> int | None:
+    def current_version(self, as_of: dt.datetime | None = None) -> int | None:
+        """The latest version, or the latest that holds nothing later than ``as_of``."""
         log = self._log()
         if log is None:
             return None
+        if as_of is not None:
+            log = log.where(F.col("as_of") <= F.lit(as_of))
         row = log.agg(F.max("version")).first()
         return None if row[0] is None else int(row[0])
 
@@ -45,17 +50,20 @@ class VersionedTable:
         log = self._log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, as_of: dt.datetime | None = None) -> DataFrame:
+        version = self.current_version(as_of)
         if version is None:
-            raise FileNotFoundError(f"no stored version under {self.root}")
+            raise FileNotFoundError(f"no stored version under {self.root}" + (f" as of {as_of}" if as_of else ""))
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
-    def commit(self, df: DataFrame, batch_id: str) -> DataFrame:
-        """Write ``df`` as the next version and record ``batch_id``."""
+    def commit(self, df: DataFrame, batch_id: str, as_of: dt.datetime | None = None) -> DataFrame:
+        """Write ``df`` as the next version and record ``batch_id``.
+
+        ``as_of`` is the log time up to which the version holds all records.
+        """
         version = (self.current_version() or 0) + 1
         path = f"{self.root}/v={version}"
         df.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, batch_id)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, batch_id, as_of)], _LOG_SCHEMA)
         entry.write.mode("append").parquet(self.root + "/_batches")
         return self.spark.read.parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vigil.functions.money import TOTAL_TYPE, order_reward
 from vigil.functions.time import instant, utc_day
 from vigil.operators.scan import number_bucket, running_aggregate, time_bucket
+from vigil.operators.tables import VersionedTable
 from vigil.plans import inputs, sql_base
 from vigil.session import materialize, new_work_dir
 
@@ -118,50 +119,43 @@ def merge_balances(stored: DataFrame, new_orders: DataFrame) -> DataFrame:
         F.greatest(F.col("last_log_time"), F.col("_last")).alias("last_log_time"))
 
 
-def apply_balance_batch(spark: SparkSession, store_dir: str, new_orders: DataFrame,
-                        batch_id: str) -> DataFrame:
-    """Merge a batch of orders into the balance table stored at ``store_dir``.
+def _commit_after(table: VersionedTable, merged: DataFrame, new_orders: DataFrame, cut) -> DataFrame:
+    """Store ``merged``, the balances as of ``cut`` with ``new_orders``, as the next version."""
+    last = new_orders.agg(F.max("log_time")).first()[0]
+    end = cut if last is None else last.astimezone(cut.tzinfo)
+    return table.commit(merged, f"order_log after {cut.isoformat()} up to {end.isoformat()}", end)
 
-    The store keeps numbered versions (``v=N``) and a log of applied batch
-    ids; a batch already in the log is not applied again, so re-running a
-    merged batch is a no-op.  Returns the current table.
-    """
-    from vigil.operators.tables import VersionedTable
-    table = VersionedTable(spark, store_dir)
-    if table.has_applied(batch_id):
-        return table.read()
-    merged = merge_balances(table.read(), new_orders)
-    return table.commit(merged, batch_id)
 
+def reward_balances_merge(spark: SparkSession, base: str, store_dir: str, cut=None) -> DataFrame:
+    """Upsert the stored balances with the orders logged after ``cut``.
 
-def reward_balances_merge(spark: SparkSession, base: str, store_dir: str, cut=None,
-                          batch_id: str | None = None) -> DataFrame:
-    """Upsert the stored balances with the orders logged after ``cut``."""
+    It starts from the version stored as of the cut, not from the latest, so a
+    second run counts nothing twice and takes in what was logged since the first.
+    """
     cut = instant(cut, DEFAULT_CUT)
-    new_orders = inputs.orders(spark, base).where(F.col("log_time") > F.lit(cut))
-    return apply_balance_batch(spark, store_dir, new_orders,
-                               batch_id or f"order_log after {cut.isoformat()}")
+    table = VersionedTable(spark, store_dir)
+    new_orders = materialize(spark, inputs.orders(spark, base).where(
+        F.col("log_time") > F.lit(cut)), "orders_after_cut")
+    return _commit_after(table, merge_balances(table.read(cut), new_orders), new_orders, cut)
 
 
 def order_rewards_incremental(spark: SparkSession, base: str, store_dir: str,
                               cut=None) -> DataFrame:
     """Rewards for orders logged after ``cut``, continuing stored balances.
 
-    Reads the balance table stored at ``store_dir`` (built from the orders
-    up to the cut), computes the rewards of the later orders with totals
-    continuing from it, writes them, and upserts the balances.
+    Reads the balance table stored at ``store_dir`` as of the cut, computes the
+    rewards of the later orders with totals continuing from it, writes them, and
+    stores the balances after them as a new version.  Running it again gives the
+    same rows, and those of orders logged since.
     """
-    from vigil.operators.tables import VersionedTable
     cut = instant(cut, DEFAULT_CUT)
     table = VersionedTable(spark, store_dir)
-    prior = table.read()
+    prior = table.read(cut)
     new_orders = materialize(spark, inputs.orders(spark, base).where(
         F.col("log_time") > F.lit(cut)), "orders_after_cut")
     out_dir = new_work_dir(spark, "order_rewards_incremental")
     running_rewards(new_orders, prior=prior).write.mode("overwrite").parquet(out_dir)
-    batch_id = f"order_log after {cut.isoformat()}"
-    if not table.has_applied(batch_id):
-        table.commit(merge_balances(prior, new_orders), batch_id)
+    _commit_after(table, merge_balances(prior, new_orders), new_orders, cut)
     return spark.read.parquet(out_dir)
 
 

@@ -33,6 +33,9 @@ MAX_AMOUNT = 10 ** 14
 #: Most decimals an order amount may carry.
 AMOUNT_SCALE = 4
 
+#: Mark that closes a record while it is parsed.
+_END = "end of record"
+
 # Reasons, in the order they are tried.
 VISIT_REASONS = ["null_key", "null_value", "not_object", "bad_person", "bad_location",
                  "bad_timestamp"]
@@ -93,12 +96,18 @@ def _parsed(records: DataFrame, coordinates: bool = False) -> DataFrame:
     The parse is produced by a one-element generator.  A filter on decoded
     fields cannot be pushed below a generator, so every value is parsed once
     instead of once per validation rule.
+
+    The parser stops at the end of the first value, so the record is parsed as
+    the first element of an array with a closing mark: text after the value
+    then breaks the array or moves the mark.
     """
-    parsed = [F.expr("try_parse_json(record_value)").alias("v")]
+    closed = F.expr(f"try_parse_json(concat('[', record_value, ',\"{_END}\"]'))")
+    parsed = [closed.alias("v")]
     if coordinates:
         parsed.append(F.from_json("record_value", _COORDINATES).alias("c"))
     out = records.select("*", F.explode(F.array(F.struct(*parsed))).alias("_p"))
-    out = out.withColumn("_v", F.col("_p.v"))
+    out = out.withColumn("_v", F.when(F.try_variant_get("_p.v", "$[1]", "string") == _END,
+                                      F.try_variant_get("_p.v", "$[0]", "variant")))
     if coordinates:
         out = out.withColumn("_c", F.col("_p.c"))
     return out.drop("_p")
@@ -136,10 +145,32 @@ def valid_visits(records: DataFrame) -> DataFrame:
     return parse_visits(records).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
 
 
-def _exact_amount() -> Column:
-    # The number's text (shortest form for exponent notation) as an exact
-    # decimal; 1.234E1 gives 12.34 and 12.50000 gives 12.5.
-    return F.expr("try_cast(try_variant_get(_v, '$.orderSum', 'string') as decimal(38,18))")
+def _amount_text() -> Column:
+    """The number ``orderSum`` as written.
+
+    A variant keeps plain numbers exactly, but those with an exponent as doubles;
+    their text is the one in the record that reads as the same double.
+    """
+    written = F.expr(r"""filter(
+        regexp_extract_all(record_value, '"orderSum"\\s*:\\s*(-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)', 1),
+        x -> try_cast(x AS double) = try_variant_get(_v, '$.orderSum', 'double'))[0]""")
+    return F.when(_field_type("orderSum").isin("DOUBLE", "FLOAT"), written).otherwise(_get("orderSum", "string"))
+
+
+def _exact_amount(text: str) -> Column:
+    """The number in column ``text``, or null if it has more decimals or digits than an amount may.
+
+    Judged on the digits, so nothing is rounded: 1.234E1 gives 12.34 and 12.50000
+    gives 12.5, but 12.34000000000000000000001 is no amount.
+    """
+    part = lambda pattern: F.regexp_extract(text, pattern, 1)
+    exponent = F.when(part("[eE](.+)$") == "", F.lit(0)).otherwise(part("[eE](.+)$").try_cast("int")).cast("long")
+    digits = F.concat(part("^-?([0-9]+)"), part("[.]([0-9]+)"))
+    decimals = F.length(part("[.]([0-9]+)")) - exponent
+    used = F.length(F.rtrim(digits, F.lit("0")))
+    small = F.length(F.ltrim(digits, F.lit("0"))) - decimals <= len(str(MAX_AMOUNT)) - 1
+    fits = (used == 0) | ((decimals - F.length(digits) + used <= AMOUNT_SCALE) & small)
+    return F.when(fits, F.when(used == 0, F.lit(0).cast(AMOUNT_TYPE)).otherwise(F.col(text).try_cast(AMOUNT_TYPE)))
 
 
 def parse_orders(records: DataFrame) -> DataFrame:
@@ -150,23 +181,20 @@ def parse_orders(records: DataFrame) -> DataFrame:
     10^14.  ``orderId`` is kept when it is an integer, else null.  The key
     may be null.
     """
-    v = _parsed(records).withColumn(
-        "_amount", F.when(_is_number("orderSum"), _exact_amount()))
-    amount = F.col("_amount")
-    amount_ok = (amount.isNotNull() & (F.abs(amount) < F.lit(MAX_AMOUNT))
-                 & (amount == F.round(amount, AMOUNT_SCALE)))
+    v = _parsed(records).withColumn("_text", F.when(_is_number("orderSum"), _amount_text()))
+    v = v.withColumn("_amount", _exact_amount("_text"))
     reason = _first_reason([
         ("null_value", F.col("record_value").isNull()),
         ("not_object", ~_is_object()),
         ("bad_customer", ~_is_integer("customerId")),
-        ("bad_amount", ~F.coalesce(amount_ok, F.lit(False))),
+        ("bad_amount", F.col("_amount").isNull()),
     ])
     return v.select(
         *[F.col(c) for c in ("kafka_partition", "kafka_offset", "log_time", "record_key",
                              "record_value")],
         F.when(_is_integer("orderId"), _get("orderId", "bigint")).alias("order_id"),
         _get("customerId", "bigint").alias("customer_id"),
-        F.when(amount_ok, amount.cast(AMOUNT_TYPE)).alias("order_sum"),
+        F.col("_amount").alias("order_sum"),
         reason.alias("reason"),
     )
 
@@ -201,7 +229,7 @@ def parse_watchlist(records: DataFrame, require_key: bool = True) -> DataFrame:
         F.col("record_key").alias("location_key"),
         deleted.alias("deleted"),
         location_id(lon, lat).alias("location_id"),
-        F.when(~deleted, _get("name", "string")).alias("name"),
+        F.when(~deleted & _is_string("name"), _get("name", "string")).alias("name"),
         lon.alias("longitude"),
         lat.alias("latitude"),
         reason.alias("reason"),

@@ -15,8 +15,7 @@ def visit_ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Split a landed visit stream into ``out_dir/typed`` and ``out_dir/rejects``.
 
-    Re-landed copies are dropped while the log-time watermark covers them;
-    each micro-batch writes its own folder in both tables, so a replayed
+    Re-landed copies are dropped, first deliveries of any age are kept; each micro-batch writes its own folder in both tables, so a replayed
     batch replaces its earlier attempt and every record lands once.
     """
     parsed = parse_visits(without_copies(topic_stream(spark, source_dir))).drop("_v")

@@ -28,37 +28,22 @@ from vigil.streaming.sources import topic_stream, without_copies
 
 REWARD_SCHEMA = ("kafka_partition int, kafka_offset bigint, record_key string, "
                  "customer_id bigint, rewards decimal(20,5), total_rewards decimal(30,5)")
-# total as exact decimal text, and the arrival key of the last counted order
-_STATE_SCHEMA = "total string, last_us bigint, last_partition int, last_offset bigint"
+# total as exact decimal text
+_STATE_SCHEMA = "total string"
 
 
 def _running_totals(key, frames, state):
     """Add each order of one customer, in arrival order, to its stored total.
 
-    Orders at or before the last counted arrival key are copies of records
-    already counted and are skipped.
+    An order that comes late, from a partition behind the others, counts when it comes.
     """
-    if state.exists:
-        total_text, last_us, last_part, last_off = state.get
-        total, last = decimal.Decimal(total_text), (last_us, last_part, last_off)
-    else:
-        total, last = decimal.Decimal(0), None
+    total = decimal.Decimal(state.get[0]) if state.exists else decimal.Decimal(0)
     batch = pd.concat(list(frames), ignore_index=True)
-    batch = (batch.drop_duplicates(["kafka_partition", "kafka_offset"])
-             .sort_values(["arrival_us", "kafka_partition", "kafka_offset"]))
-    rows = []
-    for rec in batch.itertuples(index=False):
-        arrival = (int(rec.arrival_us), int(rec.kafka_partition), int(rec.kafka_offset))
-        if last is not None and arrival <= last:
-            continue
-        total += rec.rewards
-        last = arrival
-        rows.append((rec.kafka_partition, rec.kafka_offset, rec.record_key, key[0],
-                     rec.rewards, total))
-    if last is not None:
-        state.update((str(total), *last))
-    yield pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "record_key",
-                                      "customer_id", "rewards", "total_rewards"])
+    batch = batch.sort_values(["arrival_us", "kafka_partition", "kafka_offset"])
+    batch["total_rewards"] = [total := total + reward for reward in batch["rewards"]]
+    state.update((str(total),))
+    yield batch.assign(customer_id=key[0])[["kafka_partition", "kafka_offset", "record_key",
+                                            "customer_id", "rewards", "total_rewards"]]
 
 
 def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -73,8 +58,7 @@ def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
     # the per-customer function runs in Python workers; send it by value so
     # they need pandas but not this package on their path
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    records = topic_stream(spark, source_dir)
-    parsed = parse_orders(records)
+    parsed = parse_orders(without_copies(topic_stream(spark, source_dir)))
     valid = parsed.where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "record_key", "customer_id",
         F.unix_micros("log_time").alias("arrival_us"),

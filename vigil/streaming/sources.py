@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from vigil.sources.topics import RECORD_SCHEMA
 
-#: Default watermark delay for dropping re-landed copies in a stream.
-COPY_DELAY = "1 hour"
-
 
 def topic_stream(spark: SparkSession, source_dir: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
@@ -38,11 +35,12 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFra
         F.col("value").cast("string").alias("record_value"))
 
 
-def without_copies(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def without_copies(records: DataFrame) -> DataFrame:
     """Drop re-landed copies of a record (same partition and offset) in a stream.
 
-    Copies share their log time, so deduplication state is kept only while
-    the log-time watermark has not passed them.
+    Age says nothing about copies: a partition may lag hours behind the others, and
+    its records still come for the first time.  So the state keeps the partition and
+    offset of every record, a few bytes each, which a RocksDB state store holds on
+    disk.  A broker repeats no offset; its streams do without this.
     """
-    return (records.withWatermark("log_time", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    return records.dropDuplicates(["kafka_partition", "kafka_offset"])
