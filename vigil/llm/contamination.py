@@ -121,7 +121,8 @@ def _indexes(spark: SparkSession, texts: DataFrame, benchmark: DataFrame, size:
     parts = max(1, math.ceil(windows.count() / WINDOWS_AT_ONCE))
     for k in range(parts):
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == k)
-        yield spark.sparkContext.broadcast(_index(part, size))
+        # a plain tuple: broadcast values are unpickled without this package
+        yield spark.sparkContext.broadcast(tuple(_index(part, size)))
 
 
 def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
@@ -139,7 +140,7 @@ def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFram
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text"))
     found = None
     for index in _indexes(spark, texts, items, window_words):
-        part = texts.mapInArrow(lambda batches, index=index: _hits(batches, index.value),
+        part = texts.mapInArrow(lambda batches, index=index: _hits(batches, Index(*index.value)),
                                 "id long, n_words long, hit array<long>, items array<string>")
         found = part if found is None else found.union(part)
     found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit")).alias("hit"),
@@ -155,7 +156,7 @@ def without_benchmark_passages(spark: SparkSession, documents: DataFrame, benchm
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     rest = documents
     for index in _indexes(spark, documents, items, window_words):
-        rest = rest.mapInArrow(lambda batches, index=index: _clean(batches, index.value), documents.schema)
+        rest = rest.mapInArrow(lambda batches, index=index: _clean(batches, Index(*index.value)), documents.schema)
     return rest
 
 

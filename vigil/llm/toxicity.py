@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,16 +158,21 @@ def _scored(batches: Iterator[pa.RecordBatch], models: list[Linear]) -> Iterator
         yield batch, _predict(models, pairs["f0"], pairs["f1"], np.empty((len(batch), 0)))
 
 
+def _shared(spark: SparkSession, models: list[Linear]) -> Broadcast:
+    """The models as plain tuples: broadcast values are unpickled without this package."""
+    return spark.sparkContext.broadcast([tuple(m) for m in models])
+
+
 def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("toxic",),
              id_column: str = "doc_id", sample: int = 5000) -> DataFrame:
     """The id of every document and its probability of each category, under the category's name.
 
     A null or empty text has no words and gets what the constants say.
     """
-    models = spark.sparkContext.broadcast(train(documents, labels, categories, id_column, sample))
+    models = _shared(spark, train(documents, labels, categories, id_column, sample))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _scored(batches, models.value):
+        for batch, found in _scored(batches, [Linear(*m) for m in models.value]):
             yield pa.record_batch({"id": batch.column("id"), **{c: found[:, k] for k, c in enumerate(categories)}})
 
     return documents.select(F.col(id_column).alias("id"), "text").mapInArrow(
@@ -176,10 +182,10 @@ def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categ
 def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame,
                   categories: Sequence[str] = ("quality", "toxic"), threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents`` whose probability of the last category is below ``threshold``."""
-    models = spark.sparkContext.broadcast(train(documents, labels, categories))
+    models = _shared(spark, train(documents, labels, categories))
 
     def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _scored(batches, models.value):
+        for batch, found in _scored(batches, [Linear(*m) for m in models.value]):
             yield batch.filter(pa.array(found[:, -1] < threshold))
 
     return documents.mapInArrow(below, documents.schema)
