@@ -118,3 +118,17 @@ def test_prev_row_matches_lag(spark):
     got = prev_row(df, ["v"], ["o"], number_bucket(F.col("o"), 89), partition_by=["k"])
     assert sorted(got.select("k", "o", "prev_v").collect(), key=repr) == sorted(
         expected.collect(), key=repr)
+
+
+def test_scans_shuffle_their_rows_once(spark, tmp_path):
+    """One shuffle each for the rows, the summaries and the summaries by key; no join."""
+    from vigil.operators.scan import prev_row
+    spark.createDataFrame(_skewed_rows(50), "k string, o long, v double").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    bucket = number_bucket(F.col("o"), 50)
+    for scanned in (running_aggregate(df, "v", "s", ["o"], bucket, partition_by=["k"], total_out="t"),
+                    next_row(df, ["v"], ["o"], bucket, partition_by=["k"]),
+                    prev_row(df, ["v"], ["o"], bucket, partition_by=["k"])):
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 3
+        assert "Join" not in plan

@@ -6,15 +6,15 @@ A running total per customer, the event-time clock of a whole stream, or
 clock, the whole table - into one task.  Here every scan runs in two levels:
 
 1. rows are cut into *buckets* of consecutive order values (for example a
-   minute of log time), and the window runs per ``(key, bucket)``, so a
-   hot key spreads over many tasks;
-2. one summary row per ``(key, bucket)`` (its total, maximum or first row)
-   is scanned across buckets.  That table has one row per bucket, bounded
-   by the time span over the bucket width, not by the data volume;
-3. the carried-in value is joined back on ``(key, bucket)``, which the
-   first level already partitioned by, so the big side is not shuffled
-   again.
-
+   minute of log time) and summed up per ``(key, bucket)``, which shuffles
+   one partial row per task and group;
+2. the summaries are scanned across buckets, and what a bucket starts from
+   (or is followed by) becomes a *border row* of that bucket;
+3. one window per ``(key, bucket)`` runs over rows and border rows together,
+   so a hot key spreads over many tasks, the rows themselves are shuffled
+   once and nothing is joined back.
+
+The input is read twice: give a written table where decoding it is costly.
 The bucket must be non-decreasing in the order; :func:`time_bucket` and
 :func:`number_bucket` derive it from the leading order column.
 """
@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BUCKET = "_scan_bucket"
+#: Where a row stands in its bucket: border row before it, row, border row after it.
+_SIDE = "_scan_side"
+_BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
 def _sum_type(value_type: T.DataType) -> T.DataType:
@@ -39,18 +42,6 @@ def _sum_type(value_type: T.DataType) -> T.DataType:
     return T.DoubleType()
 
 
-def _join_back(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join carried values back on the keys, treating null keys as equal."""
-    renamed = carry
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, "_scan_k_" + k)
-    cond = None
-    for k in keys:
-        c = local[k].eqNullSafe(renamed["_scan_k_" + k])
-        cond = c if cond is None else cond & c
-    return local.join(renamed, cond, "inner").drop(*["_scan_k_" + k for k in keys])
-
-
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket of a timestamp column: whole ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000))
@@ -61,6 +52,12 @@ def number_bucket(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(int(width)))
 
 
+def _with_borders(rows: DataFrame, borders: DataFrame, side: int) -> DataFrame:
+    """Rows and border rows in one table; :data:`_SIDE` tells them apart."""
+    return rows.withColumn(_SIDE, F.lit(_INSIDE)).unionByName(
+        borders.withColumn(_SIDE, F.lit(side)), allowMissingColumns=True)
+
+
 def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[str],
                       bucket: Column, partition_by: Sequence[str] = (), how: str = "sum",
                       inclusive: bool = True, total_out: str | None = None) -> DataFrame:
@@ -68,93 +65,69 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
 
     The aggregate covers earlier rows of the same ``partition_by`` key, plus
     the row itself when ``inclusive``.  ``order_by`` must be unique within a
-    key.  An exclusive aggregate is null for a key's first row.  With
-    ``total_out``, also add the aggregate over all rows of the key, taken
-    from the same bucket summaries.
-
-    A bucket's summary is read off its last row in the window output, so
-    both uses of the window share one shuffle of the input.
+    key.  Nulls are skipped; an aggregate over no value, such as an exclusive
+    one of a key's first row, is null.  With ``total_out``, also add the
+    aggregate over all rows of the key, taken from the same summaries.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
+    value_type = df.schema[value].dataType
+    out_type = _sum_type(value_type) if how == "sum" else value_type
     keys = [*partition_by, _BUCKET]
-    w_order = Window.partitionBy(*keys).orderBy(*order_by)
-    end = Window.currentRow if inclusive else -1
-    w_local = w_order.rowsBetween(Window.unboundedPreceding, end)
-    local = (df.withColumn(_BUCKET, bucket)
-             .withColumn("_scan_local", agg(value).over(w_local))
-             .withColumn("_scan_last", F.lead(F.lit(1)).over(w_order).isNull()))
-    if inclusive:
-        through_last = F.col("_scan_local")
-    elif how == "sum":
-        through_last = F.coalesce(F.col("_scan_local"), F.lit(0)) + F.col(value)
-    else:
-        through_last = F.greatest(F.col("_scan_local"), F.col(value))
-    totals = local.where(F.col("_scan_last")).select(*keys, through_last.alias("_scan_total"))
-    w_carry = (Window.partitionBy(*partition_by).orderBy(_BUCKET)
+    rows = df.withColumn(_BUCKET, bucket)
+    summaries = rows.groupBy(*keys).agg(agg(value).alias("_scan_total"))
+    earlier = (Window.partitionBy(*partition_by).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry_cols = [*keys, agg("_scan_total").over(w_carry).alias("_scan_carry")]
+    carried = [agg("_scan_total").over(earlier).cast(out_type).alias("_scan_value")]
+    if total_out:
+        carried.append(agg("_scan_total").over(Window.partitionBy(*partition_by))
+                       .cast(out_type).alias("_scan_all"))
+    both = _with_borders(rows.withColumn("_scan_value", F.col(value).cast(out_type)),
+                         summaries.select(*keys, *carried), _BEFORE)
+    so_far = (Window.partitionBy(*keys).orderBy(_SIDE, *order_by)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
+    scanned = both.withColumn(out, agg("_scan_value").over(so_far).cast(out_type))
     if total_out:
-        carry_cols.append(agg("_scan_total").over(Window.partitionBy(*partition_by))
-                          .alias(total_out))
-    carry = totals.select(*carry_cols)
-    joined = _join_back(local.drop("_scan_last"), carry, keys)
-    if how == "sum":
-        result = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(
-            F.col("_scan_local"), F.lit(0))
-        if not inclusive:
-            result = F.when(F.col("_scan_carry").isNull() & F.col("_scan_local").isNull(),
-                            F.lit(None)).otherwise(result)
-        result = result.cast(_sum_type(df.schema[value].dataType))
-    else:
-        result = F.greatest(F.col("_scan_carry"), F.col("_scan_local"))
-    return joined.withColumn(out, result).drop(_BUCKET, "_scan_local", "_scan_carry")
+        scanned = scanned.withColumn(total_out, F.first("_scan_all").over(so_far))
+    return scanned.where(F.col(_SIDE) == _INSIDE).drop(_BUCKET, _SIDE, "_scan_value", "_scan_all")
+
+
+def _adjacent_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], bucket: Column,
+                  partition_by: Sequence[str], prefix: str, side: int) -> DataFrame:
+    """Add the fields of the row before or after, as ``side`` says.
+
+    A bucket's border row holds the nearest row of the key's nearest other
+    bucket on that side; a key's outermost bucket has none.
+    """
+    nearest, shifted = (F.min_by, F.lead) if side == _AFTER else (F.max_by, F.lag)
+    keys = [*partition_by, _BUCKET]
+    rows = df.withColumn(_BUCKET, bucket)
+    ends = rows.groupBy(*keys).agg(
+        nearest(F.struct(*fields), F.struct(*order_by)).alias("_scan_end"))
+    across = Window.partitionBy(*partition_by).orderBy(_BUCKET)
+    borders = (ends.select(*keys, shifted("_scan_end").over(across).alias("_scan_end"))
+               .where(F.col("_scan_end").isNotNull())
+               .select(*keys, *[F.col("_scan_end")[c].alias(c) for c in fields if c not in keys]))
+    within = Window.partitionBy(*keys).orderBy(_SIDE, *order_by)
+    return (_with_borders(rows, borders, side)
+            .select("*", *[shifted(c).over(within).alias(prefix + c) for c in fields])
+            .where(F.col(_SIDE) == _INSIDE).drop(_BUCKET, _SIDE))
 
 
 def next_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], bucket: Column,
              partition_by: Sequence[str] = (), prefix: str = "next_") -> DataFrame:
     """Add ``prefix + field`` columns holding the next row's fields in order.
 
-    The next row of a key's last row in a bucket is the first row of the
-    key's next non-empty bucket; the key's very last row gets nulls.  A
-    bucket's first row is read off the window output, so both uses of the
-    window share one shuffle of the input.
+    A key's very last row gets nulls.
     """
-    keys = [*partition_by, _BUCKET]
-    payload = F.struct(*[F.col(c).alias(c) for c in fields])
-    w_local = Window.partitionBy(*keys).orderBy(*order_by)
-    local = (df.withColumn(_BUCKET, bucket)
-             .withColumn("_scan_next", F.lead(payload).over(w_local))
-             .withColumn("_scan_first", F.lag(F.lit(1)).over(w_local).isNull()))
-    firsts = local.where(F.col("_scan_first")).select(*keys, payload.alias("_scan_head"))
-    w_b = Window.partitionBy(*partition_by).orderBy(_BUCKET)
-    carry = firsts.select(*keys, F.lead("_scan_head").over(w_b).alias("_scan_carry"))
-    joined = _join_back(local.drop("_scan_first"), carry, keys)
-    nxt = F.coalesce(F.col("_scan_next"), F.col("_scan_carry"))
-    for c in fields:
-        joined = joined.withColumn(prefix + c, nxt[c])
-    return joined.drop(_BUCKET, "_scan_next", "_scan_carry")
+    return _adjacent_row(df, fields, order_by, bucket, partition_by, prefix, _AFTER)
 
 
 def prev_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], bucket: Column,
              partition_by: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + field`` columns holding the previous row's fields in order.
 
-    The previous row of a key's first row in a bucket is the last row of the
-    key's previous non-empty bucket; the key's very first row gets nulls.
+    A key's very first row gets nulls.
     """
-    keys = [*partition_by, _BUCKET]
-    payload = F.struct(*[F.col(c).alias(c) for c in fields])
-    w_local = Window.partitionBy(*keys).orderBy(*order_by)
-    local = (df.withColumn(_BUCKET, bucket)
-             .withColumn("_scan_prev", F.lag(payload).over(w_local))
-             .withColumn("_scan_last", F.lead(F.lit(1)).over(w_local).isNull()))
-    lasts = local.where(F.col("_scan_last")).select(*keys, payload.alias("_scan_tail"))
-    w_b = Window.partitionBy(*partition_by).orderBy(_BUCKET)
-    carry = lasts.select(*keys, F.lag("_scan_tail").over(w_b).alias("_scan_carry"))
-    joined = _join_back(local.drop("_scan_last"), carry, keys)
-    prv = F.coalesce(F.col("_scan_prev"), F.col("_scan_carry"))
-    for c in fields:
-        joined = joined.withColumn(prefix + c, prv[c])
-    return joined.drop(_BUCKET, "_scan_prev", "_scan_carry")
+    return _adjacent_row(df, fields, order_by, bucket, partition_by, prefix, _BEFORE)

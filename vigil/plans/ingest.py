@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.scan import next_row, time_bucket
+from vigil.operators.scan import time_bucket
 from vigil.plans import sql_base
 from vigil.session import new_work_dir
 from vigil.sources import decode
 from vigil.sources.topics import (
+    ARRIVAL,
     ORDER_TOPIC,
     RECORD_ID,
     TOPICS,
@@ -149,33 +150,34 @@ def retry_duplicates(spark: SparkSession, base: str,
     """Records that repeat the key and value of a record shortly before them.
 
     Per topic, records with a value are grouped by ``(record_key, SHA-256 of
-    record_value)`` (null keys equal) and each is paired with the next one in
-    arrival order; the next one is a re-send when it came at most
+    record_value)`` (null keys equal) and each is compared with the one before
+    it in arrival order; it is a re-send when it came at most
     ``max_gap_seconds`` later.  Since log time never decreases in arrival
     order, the previous equal record is the latest candidate original.
-    Grouping on the value's 256-bit digest instead of the value keeps
-    multi-kilobyte values out of the shuffle; byte-equal values have equal
-    digests, and distinct values sharing one is not a practical concern.
+
+    Log time is cut into bins as wide as the gap, and every record also stands
+    in the bin after its own.  An original is then always in its re-send's bin,
+    so a key and value sent over and over spread over many tasks.  Grouping on
+    the value's 256-bit digest keeps multi-kilobyte values out of the shuffle;
+    distinct values sharing one are not a practical concern.
     """
+    gap = F.unix_millis("log_time") - F.unix_millis("original_time")
+    before = Window.partitionBy("record_key", "value_digest", "bin").orderBy(*ARRIVAL)
     parts = []
     for topic in TOPICS:
         recs = drop_copies(
             read_topic(spark, base, topic).where(F.col("record_value").isNotNull())
-            .select("kafka_partition", "kafka_offset", "log_time", "record_key",
-                    F.sha2(F.col("record_value"), 256).alias("value_digest")))
-        paired = next_row(recs, ["kafka_partition", "kafka_offset", "log_time"],
-                          ["log_time", "kafka_partition", "kafka_offset"],
-                          time_bucket(F.col("log_time"), 3600),
-                          partition_by=["record_key", "value_digest"])
-        gap = F.unix_millis("next_log_time") - F.unix_millis("log_time")
-        parts.append(paired.where(F.col("next_kafka_offset").isNotNull()
-                                  & (gap <= F.lit(max_gap_seconds * 1000))).select(
-            F.lit(topic).alias("topic"),
-            F.col("next_kafka_partition").alias("kafka_partition"),
-            F.col("next_kafka_offset").alias("kafka_offset"),
-            F.col("kafka_partition").alias("original_partition"),
-            F.col("kafka_offset").alias("original_offset"),
-            gap.alias("gap_ms")))
+            .select(*ARRIVAL, "record_key", F.sha2("record_value", 256).alias("value_digest")))
+        own = time_bucket(F.col("log_time"), max_gap_seconds)
+        binned = recs.select("*", F.posexplode(F.array(own, own + 1)).alias("shift", "bin"))
+        paired = binned.select(
+            F.lit(topic).alias("topic"), *ARRIVAL, "shift",
+            F.lag("log_time").over(before).alias("original_time"),
+            F.lag("kafka_partition").over(before).alias("original_partition"),
+            F.lag("kafka_offset").over(before).alias("original_offset"))
+        parts.append(paired.where((F.col("shift") == 0) & (gap <= F.lit(max_gap_seconds * 1000)))
+                     .select("topic", *RECORD_ID, "original_partition", "original_offset",
+                             gap.alias("gap_ms")))
     return reduce(DataFrame.unionByName, parts)
 
 
