@@ -21,6 +21,7 @@ JOBS = [
     (alerts.location_alerts_closed, alerts.LOCATION_ALERTS_CLOSED_SQL),
     (alerts.location_alerts_by_location, alerts.LOCATION_ALERTS_BY_LOCATION_SQL),
     (alerts.location_alerts_by_record_key, alerts.LOCATION_ALERTS_BY_RECORD_KEY_SQL),
+    (alerts.location_alerts_by_record_key_closed, alerts.LOCATION_ALERTS_BY_RECORD_KEY_CLOSED_SQL),
     (alerts.location_alerts_asof, alerts.LOCATION_ALERTS_ASOF_SQL),
     (alerts.alert_evidence, alerts.ALERT_EVIDENCE_SQL),
     (alerts.alert_stage_counts, alerts.ALERT_STAGE_COUNTS_SQL),
@@ -42,6 +43,9 @@ JOBS = [
     (rewards.reward_balances, rewards.REWARD_BALANCES_SQL),
     (rewards.reward_records, rewards.REWARD_RECORDS_SQL),
     (rewards.customer_daily_rewards, rewards.CUSTOMER_DAILY_REWARDS_SQL),
+    (rewards.reward_stage_counts, rewards.REWARD_STAGE_COUNTS_SQL),
+    (rewards.repeat_order_rewards, rewards.REPEAT_ORDER_REWARDS_SQL),
+    (rewards.reward_anomalies, rewards.REWARD_ANOMALIES_SQL),
     (rewards.top_reward_customers, rewards.TOP_REWARD_CUSTOMERS_SQL),
     (watch.watchlist_snapshot, watch.WATCHLIST_SNAPSHOT_SQL),
     (watch.watchlist_versions, watch.WATCHLIST_VERSIONS_SQL),

@@ -24,15 +24,18 @@ from vigil.functions.keys import windowed_key
 from vigil.functions.time import ms_to_timestamp, utc_day
 from vigil.operators.audit import Taps
 from vigil.operators.joins import lookup_join
+from vigil.operators.scan import number_bucket
 from vigil.operators.windows import close_rules, window_lists
 from vigil.plans import inputs, sql_base
 from vigil.session import materialize, new_work_dir
 from vigil.sources.topics import VISIT_TOPIC, drop_copies, read_topic
-from vigil.sources.decode import valid_visits
+from vigil.sources.decode import VISIT_COLUMNS, parse_visits
 
 #: Window size (seconds) and threshold of the alert job.
 WINDOW_SECONDS = 60
 THRESHOLD = 2
+#: Width of the offset buckets that a partition's clock is scanned in.
+OFFSET_BUCKET = 100_000
 
 ALERT_COLUMNS = ["person_id", "window_start", "window_end", "visit_count", "visits"]
 KEYED_COLUMNS = ["window_start", "window_end", "person_id", "visit_count", "visits"]
@@ -68,10 +71,28 @@ def alerts_for(visits: DataFrame, watchlist: DataFrame, window_seconds: int = WI
                         "visit_count", "visits")
 
 
+def _written_alerts(spark: SparkSession, alerts: DataFrame, out_dir: str,
+                    key: str = "person_id") -> DataFrame:
+    """Write alerts with their topic key, ``key`` and window start; return them as written."""
+    alerts.withColumn("alert_key", windowed_key(F.col(key), F.unix_millis("window_start"))
+                      ).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir).drop("alert_key")
+
+
 def location_alerts(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
-                    threshold: int = THRESHOLD) -> DataFrame:
+                    threshold: int = THRESHOLD, out_dir: str | None = None) -> DataFrame:
     """People with more than ``threshold`` watchlist visits in one window.
 
+    The alerts are written to ``out_dir``, keyed by person and window.
+    """
+    out_dir = out_dir or new_work_dir(spark, "location_alerts")
+    return _written_alerts(spark, person_alerts(spark, base, window_seconds, threshold), out_dir)
+
+
+def person_alerts(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
+                  threshold: int = THRESHOLD) -> DataFrame:
+    """The alerts of :func:`location_alerts`, not written.
+
     All windows and all matched visits (late ones included) count.  One
     shuffle: visits are matched by a broadcast lookup, then grouped by
     person and window; the grouping also drops re-landed copies.
@@ -141,15 +162,52 @@ def alerts_from_closed(closed: DataFrame, window_seconds: int = WINDOW_SECONDS,
     return alerts_from_matched(kept, window_seconds, threshold, group_col)
 
 
+def _split_late(spark: SparkSession, closed: DataFrame, out_dir: str) -> DataFrame:
+    """Write visits with late ones apart (``late=true``, the side output); read them back."""
+    closed.write.mode("overwrite").partitionBy("late").parquet(out_dir)
+    return spark.read.schema(closed.schema).parquet(out_dir)
+
+
 def location_alerts_closed(spark: SparkSession, base: str,
                            window_seconds: int = WINDOW_SECONDS,
-                           threshold: int = THRESHOLD) -> DataFrame:
+                           threshold: int = THRESHOLD, out_dir: str | None = None) -> DataFrame:
     """Alerts under zero-grace late drops and emit-on-close.
 
-    Every row's window also appears in :func:`location_alerts`.
+    Every row's window also appears in :func:`location_alerts`.  One run writes
+    the alerts to ``out_dir/alerts`` and the visits to ``out_dir/visits``, where
+    those dropped as late stand apart.
     """
-    closed = closed_rules_applied(spark, base, window_seconds)
-    return alerts_from_closed(closed, window_seconds, threshold).select(*ALERT_COLUMNS)
+    out_dir = out_dir or new_work_dir(spark, "location_alerts_closed")
+    closed = _split_late(spark, closed_rules_applied(spark, base, window_seconds),
+                         out_dir + "/visits")
+    alerts = alerts_from_closed(closed, window_seconds, threshold).select(*ALERT_COLUMNS)
+    return _written_alerts(spark, alerts, out_dir + "/alerts")
+
+
+def location_alerts_by_record_key_closed(spark: SparkSession, base: str,
+                                         window_seconds: int = WINDOW_SECONDS,
+                                         threshold: int = THRESHOLD,
+                                         out_dir: str | None = None) -> DataFrame:
+    """The keyed job under the close rules, with one clock per topic partition.
+
+    Visits match and group on their record key, so a group never leaves its
+    partition, and that partition's matched visits alone, in offset order, decide
+    what is late and which windows close.  Writes ``visits`` (late ones apart),
+    ``alerts`` and their topic ``records`` below ``out_dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "location_alerts_by_record_key_closed")
+    matched = materialize(spark, inputs.matched_visits(spark, base, on="record_key"), "matched")
+    closed = close_rules(matched, window_seconds, partition_by=("kafka_partition",),
+                         order_by=("kafka_offset",),
+                         bucket=number_bucket(F.col("kafka_offset"), OFFSET_BUCKET))
+    grouped = _split_late(spark, closed, out_dir + "/visits").withColumn(
+        "group", F.struct("kafka_partition", F.col("record_key").alias("group_key")))
+    alerts = alerts_from_closed(grouped, window_seconds, threshold, "group").select(
+        "group.*", *KEYED_COLUMNS[:2], F.col("first_person_id").alias("person_id"),
+        *KEYED_COLUMNS[3:])
+    written = _written_alerts(spark, alerts, out_dir + "/alerts", "group_key")
+    encode_alerts(written, "group_key").write.mode("overwrite").parquet(out_dir + "/records")
+    return written
 
 
 def late_visits(spark: SparkSession, base: str,
@@ -171,8 +229,8 @@ def _visit_json_struct(v):
         v["ts_ms"].alias("timestamp"))
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts as output-topic records: windowed binary key and JSON value.
+def encode_alerts(alerts: DataFrame, key: str = "person_id") -> DataFrame:
+    """Alerts as output-topic records: binary key of ``key`` and window, and JSON value.
 
     The value is ``{personId, personLocationDataList: [{personId, location:
     {locationId, name, longitude, latitude}, timestamp}]}``, nulls written.
@@ -180,8 +238,8 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     value = F.struct(F.col("person_id").alias("personId"),
                      F.transform("visits", _visit_json_struct).alias("personLocationDataList"))
     return alerts.select(
-        "person_id", "window_start",
-        windowed_key(F.col("person_id"), F.unix_millis("window_start")).alias("record_key"),
+        key, "window_start",
+        windowed_key(F.col(key), F.unix_millis("window_start")).alias("record_key"),
         F.to_json(value, {"ignoreNullFields": "false"}).alias("record_value"))
 
 
@@ -207,10 +265,12 @@ def alert_stage_counts(spark: SparkSession, base: str, out_dir: str | None = Non
     """
     taps = Taps()
     tap = taps.tap
-    raw = read_topic(spark, base, VISIT_TOPIC)
-    valid = tap(valid_visits(tap(drop_copies(raw), "records")), "valid_visits")
+    decoded = parse_visits(read_topic(spark, base, VISIT_TOPIC)).select(*VISIT_COLUMNS, "reason")
+    records = tap(drop_copies(decoded), "records")
+    valid = tap(records.where(F.col("reason").isNull()).drop("reason"), "valid_visits")
     matched = tap(lookup_join(valid, inputs.current_watchlist(spark, base),
                               row_bound=inputs.watchlist_row_bound(spark, base)), "matched")
+    matched = materialize(spark, matched, "matched")
     kept = tap(close_rules(matched, window_seconds).where(~F.col("late")), "kept")
     groups = tap(window_lists(kept, "person_id", window_seconds,
                               extra_aggs={"emitted": F.max("emitted")}), "groups")
@@ -317,7 +377,7 @@ def alert_threshold_sweep(spark: SparkSession, base: str,
 def alert_evidence(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS,
                    threshold: int = THRESHOLD) -> DataFrame:
     """Alerts flattened to one row per visit, with its 1-based list position."""
-    alerts = location_alerts(spark, base, window_seconds, threshold)
+    alerts = person_alerts(spark, base, window_seconds, threshold)
     return alerts.select("person_id", "window_start",
                          F.posexplode("visits").alias("pos", "v")).select(
         "person_id", "window_start", (F.col("pos") + 1).cast("int").alias("position"),
@@ -399,6 +459,22 @@ kept AS (
 LOCATION_ALERTS_LIVE_SQL = "WITH " + ASOF_CLOSED_CTES + _alerts_sql("person_id", "person_id",
                                                                     source="kept")
 
+LOCATION_ALERTS_BY_RECORD_KEY_CLOSED_SQL = "WITH " + sql_base.VISITS_CTES + "," + \
+    sql_base.WATCHLIST_CTES + """,
+matched AS (
+  SELECT v.*, w.location_key, w.location_id AS entry_id, w.name, w.longitude, w.latitude
+  FROM visits v JOIN watchlist w ON v.record_key = w.location_key),
+clocked AS (
+  SELECT *, ts_ms - ts_ms % 60000 + 60000 AS window_end_ms,
+         max(ts_ms) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms,
+         max(ts_ms) OVER (PARTITION BY kafka_partition) AS final_ms
+  FROM matched),
+kept AS (
+  SELECT * FROM clocked
+  WHERE (clock_ms IS NULL OR window_end_ms > clock_ms) AND window_end_ms <= final_ms)""" + _alerts_sql(
+    "kafka_partition, record_key", "group_key", source="kept", first_person=True)
+
 LATE_VISITS_SQL = "WITH " + CLOSED_CTES + """
 SELECT kafka_partition, kafka_offset, person_id, location_id, ts_ms,
        make_timestamp(ws * 1000) AS window_start, clock_ms

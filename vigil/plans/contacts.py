@@ -11,8 +11,8 @@ from vigil.operators.scan import number_bucket
 from vigil.operators.windows import close_rules
 from vigil.plans import inputs, sql_base
 from vigil.session import ensure_checkpoint_dir, materialize
-from vigil.sources.decode import valid_visits
-from vigil.sources.topics import VISIT_TOPIC, drop_copies, read_topic
+from vigil.sources.decode import parse_visits
+from vigil.sources.topics import RECORD_ID, VISIT_TOPIC, drop_copies, read_topic
 
 #: Window size (seconds) of a co-visit.
 CO_VISIT_WINDOW_SECONDS = 60
@@ -58,10 +58,10 @@ def partition_stream_time(spark: SparkSession, base: str, window_seconds: int =
     when its window ended by the largest event time seen before it in that
     partition.  The walk is the two-level scan, bucketed by offset.
     """
-    records = drop_copies(read_topic(spark, base, VISIT_TOPIC))
+    records = materialize(spark, drop_copies(parse_visits(read_topic(spark, base, VISIT_TOPIC)).select(
+        *RECORD_ID, "ts_ms", F.col("reason").isNull().alias("valid"))), "visits")
     volume = records.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("records"))
-    visits = materialize(spark, valid_visits(records), "visits")
-    clocked = close_rules(visits, window_seconds, partition_by=("kafka_partition",),
+    clocked = close_rules(records.where("valid"), window_seconds, partition_by=("kafka_partition",),
                           order_by=("kafka_offset",),
                           bucket=number_bucket(F.col("kafka_offset"), offset_bucket))
     stats = clocked.groupBy("kafka_partition").agg(

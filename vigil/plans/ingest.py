@@ -49,14 +49,31 @@ def split_topic(records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     return typed, rejected
 
 
+def store_decoded(spark: SparkSession, records: DataFrame, topic: str,
+                  out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decode a topic's records once, write them, and return ``(typed, rejects)``.
+
+    Both are parts of one table, ``out_dir/status=typed`` and
+    ``out_dir/status=rejected``.  Only rejected records keep their raw value.
+    """
+    parse, columns = _PARSERS[topic]
+    valid = F.col("reason").isNull()
+    kept = [c for c in dict.fromkeys([*columns, *decode.REJECT_COLUMNS])
+            if c not in ("topic", "record_value")]
+    decoded = drop_copies(parse(records).select(
+        *kept, F.when(~valid, F.col("record_value")).alias("record_value"),
+        F.when(valid, "typed").otherwise("rejected").alias("status")))
+    decoded.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    stored = spark.read.schema(decoded.schema).parquet(out_dir)
+    return (stored.where(F.col("status") == "typed").select(*columns),
+            decode.rejects(stored.where(F.col("status") == "rejected"), topic))
+
+
 def ingest_topic(spark: SparkSession, base: str, topic: str,
                  out_dir: str | None = None) -> DataFrame:
-    """Write the typed and rejects tables of a topic; return the typed table."""
-    typed, rejected = split_topic(read_topic(spark, base, topic), topic)
+    """Write the typed and rejected records of a topic; return the typed ones."""
     out_dir = out_dir or new_work_dir(spark, f"ingest_{topic}")
-    typed.write.mode("overwrite").parquet(out_dir + "/typed")
-    rejected.write.mode("overwrite").parquet(out_dir + "/rejects")
-    return spark.read.parquet(out_dir + "/typed")
+    return store_decoded(spark, read_topic(spark, base, topic), topic, out_dir)[0]
 
 
 def decode_visits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

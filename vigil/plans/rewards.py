@@ -12,16 +12,19 @@ customer with a large share of all orders is still summed by many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.money import TOTAL_TYPE, order_reward
 from vigil.functions.time import instant, utc_day
+from vigil.operators.audit import Taps
 from vigil.operators.scan import number_bucket, running_aggregate, time_bucket
 from vigil.operators.tables import VersionedTable
-from vigil.plans import inputs, sql_base
+from vigil.plans import ingest, inputs, sql_base
 from vigil.session import materialize, new_work_dir
+from vigil.sources.topics import ARRIVAL, ORDER_TOPIC, read_topic
 
 #: Width of the log-time buckets running totals are scanned in.
 TOTAL_BUCKET_SECONDS = 3600
@@ -42,7 +45,7 @@ def with_rewards(orders: DataFrame) -> DataFrame:
 
 def running_rewards(orders: DataFrame, prior: DataFrame | None = None,
                     bucket_seconds: int = TOTAL_BUCKET_SECONDS) -> DataFrame:
-    """Per order: ``rewards`` and the customer's ``total_rewards`` so far.
+    """Per order: ``rewards`` and the customer's ``total_rewards`` so far, with its log time.
 
     ``orders`` holds one row per record.  With ``prior`` (``customer_id,
     total_rewards``), totals continue from those balances.
@@ -57,16 +60,52 @@ def running_rewards(orders: DataFrame, prior: DataFrame | None = None,
         totals = totals.join(prior.select("customer_id", F.col("total_rewards").alias("_prior")),
                              "customer_id", "left")
         total = (F.coalesce(F.col("_prior"), F.lit(0)) + total).cast(TOTAL_TYPE)
-    return totals.withColumn("total_rewards", total).select(*REWARD_COLUMNS)
+    return totals.withColumn("total_rewards", total).select(*REWARD_COLUMNS, "log_time")
 
 
-def order_rewards(spark: SparkSession, base: str) -> DataFrame:
+def _write_rewards(spark: SparkSession, records: DataFrame,
+                   out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run the reward job on order records: ``(orders, rejects, rewards)`` as written."""
+    orders, rejected = ingest.store_decoded(spark, records, ORDER_TOPIC, out_dir + "/orders")
+    running_rewards(orders).write.mode("overwrite").parquet(out_dir + "/rewards")
+    return orders, rejected, spark.read.parquet(out_dir + "/rewards")
+
+
+def order_rewards(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One row per valid order: reward and the customer's running total.
 
-    The decoded orders feed both levels of the running-total scan, so they
-    are written once and read back rather than decoded twice.
+    Writes the rewards, with the key of each order's record, to
+    ``out_dir/rewards``, and the decoded orders to ``out_dir/orders``, where
+    invalid records stand apart with the reason.
+    """
+    out_dir = out_dir or new_work_dir(spark, "order_rewards")
+    return _write_rewards(spark, read_topic(spark, base, ORDER_TOPIC), out_dir)[2].select(
+        *REWARD_COLUMNS)
+
+
+def reward_stage_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, and sums of rewards, at each stage of one run of the reward job.
+
+    Stages: ``landed`` rows, distinct ``records``, ``rejects``, ``rewards`` and
+    customers' ``balances``.  Records are rejects plus rewards, and the last two
+    amounts agree, or orders were lost or counted twice.
     """
-    return running_rewards(materialize(spark, inputs.orders(spark, base), "orders"))
+    taps = Taps()
+    landed = taps.tap(read_topic(spark, base, ORDER_TOPIC), "landed")
+    orders, rejected, rewards = _write_rewards(
+        spark, landed, out_dir or new_work_dir(spark, "reward_stage_counts"))
+    last = rewards.groupBy("customer_id").agg(
+        F.max_by("total_rewards", F.struct(*ARRIVAL)).alias("rewards"))
+    invalid = rejected.count()
+
+    def stage(name: str, table: DataFrame) -> tuple:
+        amount = F.coalesce(F.sum("rewards"), F.lit(0)).cast(TOTAL_TYPE)
+        return (name, *table.agg(F.count(F.lit(1)), amount).first())
+
+    return spark.createDataFrame(
+        [("landed", taps.counts()["landed"], None), ("records", orders.count() + invalid, None),
+         ("rejects", invalid, None), stage("rewards", rewards), stage("balances", last)],
+        "stage string, row_count bigint, amount decimal(30,5)")
 
 
 def order_rewards_partitioned(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +193,8 @@ def order_rewards_incremental(spark: SparkSession, base: str, store_dir: str,
     new_orders = materialize(spark, inputs.orders(spark, base).where(
         F.col("log_time") > F.lit(cut)), "orders_after_cut")
     out_dir = new_work_dir(spark, "order_rewards_incremental")
-    running_rewards(new_orders, prior=prior).write.mode("overwrite").parquet(out_dir)
+    running_rewards(new_orders, prior=prior).select(*REWARD_COLUMNS).write.mode(
+        "overwrite").parquet(out_dir)
     _commit_after(table, merge_balances(prior, new_orders), new_orders, cut)
     return spark.read.parquet(out_dir)
 
@@ -204,6 +244,42 @@ def top_reward_customers(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return top.select(F.row_number().over(w).alias("rank"), "customer_id", "total_rewards")
 
 
+def repeat_order_rewards(spark: SparkSession, base: str) -> DataFrame:
+    """Orders of a customer that earned rewards more than once, with the excess.
+
+    The excess is what all rewards of the order id add up to beyond the first
+    one in arrival order.  Refunds keep their sign, so it may be negative.
+    """
+    orders = with_rewards(inputs.orders(spark, base)).where(F.col("order_id").isNotNull())
+    repeats = orders.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min_by("rewards", F.struct(*ARRIVAL)).alias("first_rewards"),
+        F.sum("rewards").cast(TOTAL_TYPE).alias("total_rewards")).where(F.col("orders") > 1)
+    return repeats.withColumn(
+        "excess_rewards", (F.col("total_rewards") - F.col("first_rewards")).cast(TOTAL_TYPE))
+
+
+def reward_anomalies(spark: SparkSession, base: str, multiple: int = 3, trailing_days: int = 7,
+                     min_days: int = 3) -> DataFrame:
+    """Days on which a customer's rewards exceed a multiple of its recent median.
+
+    The baseline is the exact median over the customer's days with orders among
+    the ``trailing_days`` before; customers with fewer than ``min_days`` such
+    days are not judged.  The window holds one row per customer and day.
+    """
+    day_number = F.datediff("day", F.lit(dt.date(1970, 1, 1)))
+    recent = (Window.partitionBy("customer_id").orderBy(day_number)
+              .rangeBetween(-trailing_days, -1))
+    history = F.sort_array(F.collect_list("day_rewards").over(recent))
+    days = customer_daily_rewards(spark, base).withColumn("history", history).withColumn(
+        "baseline_days", F.size("history").cast("long")).where(F.col("baseline_days") >= min_days)
+    middle = F.expr("history[int((baseline_days - 1) div 2)] + history[int(baseline_days div 2)]")
+    judged = days.withColumn("baseline", (middle * F.lit(Decimal("0.5"))).cast("decimal(31,6)"))
+    return judged.where((F.col("baseline") > 0)
+                        & (F.col("day_rewards") > F.col("baseline") * multiple)).select(
+        "customer_id", "day", "day_rewards", "baseline", "baseline_days")
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 _RUNNING = """CAST(sum(rewards) OVER (PARTITION BY customer_id
@@ -257,3 +333,35 @@ b AS (SELECT customer_id, CAST(sum(rewards) AS DECIMAL(30, 5)) AS total_rewards
 SELECT CAST(row_number() OVER (ORDER BY total_rewards DESC, customer_id) AS INTEGER) AS rank,
        customer_id, total_rewards
 FROM b QUALIFY rank <= 10"""
+
+REWARD_STAGE_COUNTS_SQL = "WITH " + sql_base.ORDERS_CTES + """
+SELECT 'landed' AS stage, count(*) AS row_count, CAST(NULL AS DECIMAL(30, 5)) AS amount FROM order_log
+UNION ALL SELECT 'records', count(*), NULL FROM order_rec
+UNION ALL SELECT 'rejects', count(*), NULL FROM order_parsed WHERE reason IS NOT NULL
+UNION ALL SELECT 'rewards', count(*), CAST(coalesce(sum(rewards), 0) AS DECIMAL(30, 5)) FROM orders
+UNION ALL SELECT 'balances', count(DISTINCT customer_id),
+                 CAST(coalesce(sum(rewards), 0) AS DECIMAL(30, 5)) FROM orders"""
+
+REPEAT_ORDER_REWARDS_SQL = "WITH " + sql_base.ORDERS_CTES + """,
+r AS (SELECT customer_id, order_id, count(*) AS orders,
+             arg_min(rewards, struct_pack(a := log_time, b := kafka_partition, c := kafka_offset))
+               AS first_rewards,
+             CAST(sum(rewards) AS DECIMAL(30, 5)) AS total_rewards
+      FROM orders WHERE order_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT *, CAST(total_rewards - first_rewards AS DECIMAL(30, 5)) AS excess_rewards FROM r"""
+
+REWARD_ANOMALIES_SQL = "WITH " + sql_base.ORDERS_CTES + """,
+daily AS (
+  SELECT customer_id, CAST(log_time AS DATE) AS day, CAST(sum(rewards) AS DECIMAL(30, 5)) AS day_rewards
+  FROM orders GROUP BY 1, 2),
+past AS (
+  SELECT d.customer_id, d.day, d.day_rewards, list_sort(list(p.day_rewards)) AS h,
+         count(*) AS baseline_days
+  FROM daily d JOIN daily p ON p.customer_id = d.customer_id AND p.day < d.day AND p.day >= d.day - 7
+  GROUP BY ALL),
+judged AS (
+  SELECT *, CAST((h[(baseline_days + 1) // 2] + h[baseline_days // 2 + 1]) * 0.5 AS DECIMAL(31, 6))
+              AS baseline
+  FROM past WHERE baseline_days >= 3)
+SELECT customer_id, day, day_rewards, baseline, baseline_days
+FROM judged WHERE baseline > 0 AND day_rewards > 3 * baseline"""

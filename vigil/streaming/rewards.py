@@ -134,7 +134,7 @@ def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str, out_dir:
     recomputed from the same balances and overwrites its own output.  Each
     micro-batch rewrites the balance table, so micro-batches should be large.
     """
-    from vigil.plans.rewards import merge_balances, running_rewards
+    from vigil.plans.rewards import REWARD_COLUMNS, merge_balances, running_rewards
 
     orders = (parse_orders(without_copies(topic_stream(spark, source_dir)))
               .where(F.col("reason").isNull())
@@ -151,7 +151,7 @@ def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str, out_dir:
             return
         batch = drop_copies(batch).persist()
         prior = table.read() if table.current_version() is not None else empty
-        (running_rewards(batch, prior=prior)
+        (running_rewards(batch, prior=prior).select(*REWARD_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/rewards/batch={batch_id}"))
         table.commit(merge_balances(prior, batch), tag)
         batch.unpersist()
