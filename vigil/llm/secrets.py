@@ -3,7 +3,8 @@
 A byte-pair vocabulary packs ordinary words and names into few tokens; a random
 string falls apart into short ones.  Long strings with fewer characters per token
 than a threshold are therefore reported too, unless they are known digests (MD5,
-SHA-1, SHA-256 and so on in hexadecimal), UUIDs, or made of words alone.
+SHA-1, SHA-256 and so on in hexadecimal) or UUIDs.  Names made of words need no rule
+of their own: they pack well.
 """
 
 from __future__ import annotations
@@ -41,10 +42,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def is_identifier(value: str) -> bool:
-    """Digests, UUIDs, and names made of words: nothing that grants access."""
-    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) and len(value) in DIGEST_LENGTHS or UUID.fullmatch(value):
-        return True
-    return not re.search(r"[0-9]", value) or bool(re.fullmatch(r"[A-Za-z]+(?:[_/=+-]+(?:[A-Za-z]+|[0-9]+))*[_/=+-]*", value))
+    """Digests and UUIDs: random, but nothing that grants access."""
+    return bool(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) and len(value) in DIGEST_LENGTHS or UUID.fullmatch(value))
 
 
 def random_strings(text: str, encoding: tiktoken.Encoding, least: float) -> Iterator[tuple[int, int]]:
