@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+import tiktoken
 
 from tests.llm.corpus import documents, odd_rows, prose, table
-from vigil.llm import chat, licenses, outliers
+from vigil.llm import chat, licenses, outliers, secrets
 
 
 def test_licenses(spark):
@@ -59,3 +60,25 @@ def test_windows(spark):
     back = {r.conv_id: r for r in chat.read_back(windows).collect()}
     assert {k: r.n_turns for k, r in back.items()} == {1: 60, 2: 3, 3: 2}
     assert back[1].loss_chars == sum(len(r[3]) for r in rows[:60] if r[2] == "assistant")
+
+
+def test_only_one_oversized_new_turn_passes_the_budget(spark):
+    # made-up turns, some of them long texts without spaces
+    pick, budget = random.Random(1), 300
+    encoding = tiktoken.Encoding("test", pat_str=secrets.PATTERN, mergeable_ranks=secrets.vocabulary(), special_tokens={})
+    size = lambda text: len(encoding.encode_ordinary(text))
+    rows = [(c, k, "system" if k == 0 and c % 2 else ("user", "assistant")[k % 2],
+             "".join(pick.choices("bcdfghjklmnpqrstvwxz", k=pick.randint(1, 300))) if k % 5 == 4 else prose(99 * c + k, pick.randint(1, 70) if k else 8))
+            for c in range(8) for k in range(40)] + [(1, 40, "assistant", prose(1, 400)), (1, 41, "user", "thanks")]
+    found = chat.windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget, 80).collect()
+    turns = {c: [(r[2], r[3]) for r in rows if r[0] == c] for c in range(8)}
+    for c in turns:
+        mine = sorted((r for r in found if r.conv_id == c), key=lambda r: r.window)
+        assert [t for r in mine for t in chat.read_turns(r.text)[r.n_repeated:]] == turns[c]
+        for r, after in zip(mine, [*mine[1:], None]):
+            written = chat.read_turns(r.text)
+            assert size(r.text) <= budget or len(written) - r.n_repeated == 1
+            if after:
+                role, text = chat.read_turns(after.text)[after.n_repeated]
+                assert size(r.text + chat.write_turns([{"role": role, "text": text}], 0)[0]) > budget
+    assert sum(size(r.text) > budget for r in found) == 1 and sum(r.n_repeated > 1 for r in found) > 8

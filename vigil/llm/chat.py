@@ -1,10 +1,12 @@
 """Conversations as training texts of bounded length.
 
-A conversation is cut between turns into windows of a token budget: running sums of
-the turns' tokens say which window a turn belongs to, so a turn longer than the
-budget stays whole.  A later window opens with the system turn, if there is one,
-and the last turns before it, as far as they are short.  Only assistant texts are
-to be learnt, and each only once: the loss mask leaves out what is repeated.
+A conversation is cut between turns into windows of a token budget: a window ends
+before the turn that would pass it.  A later window opens with the system turn, if
+there is one, and the last turns before it, as far as they are short and leave room.
+Turns are never cut, and the system turn is never left out.  So only one new turn that
+does not fit beside the system turn makes a window longer than the budget, and it has
+that window to itself.  Only assistant texts are to be learnt, and each only once: the
+loss mask leaves out what is repeated.
 
 A turn is written as ``<turn role>``, its text and ``</turn>``, each on new lines.  Where
 a text itself has such a mark, it gets one more backslash before it, which
@@ -18,16 +20,18 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.mixing import count_words
+from vigil.llm import text as tx
+from vigil.llm.secrets import PATTERN, vocabulary
 
 MARK = re.compile(r"\\*</?turn")
 ESCAPED_MARK = re.compile(r"\\(\\*</?turn)")
 TURN = re.compile(r"<turn ((?:[^>\\]|\\.)*)>\n(.*?)\n</turn>\n", re.S)
-#: Tokens that a turn's marks take, whatever its text.
-MARK_TOKENS = 4
+WINDOWS = pa.schema({"conv_id": pa.int64(), "window": pa.int64(), "text": pa.string(),
+                     "loss": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), "n_repeated": pa.int32()})
 
 
 def escape(text: str) -> str:
@@ -56,43 +60,69 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return [(re.sub(r"\\(.)", r"\1", role, flags=re.S), unescape(body)) for role, body in TURN.findall(text)]
 
 
-def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [write_turns(r["history"] + r["turns"], len(r["history"])) for r in batch.to_pylist()]
-        yield pa.record_batch({
-            "conv_id": batch.column("conv_id"), "window": batch.column("window"), "text": pa.array([t for t, _ in rows], pa.string()),
-            "loss": pa.array([p for _, p in rows], pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
-            "n_repeated": pa.array([len(h) for h in batch.column("history").to_pylist()], pa.int32())})
+def repeated_turns(system: dict | None, before: list[dict], room: int, history: int) -> list[dict]:
+    """What a window repeats: the system turn, and the most of the last two turns that ``history`` and ``room`` allow."""
+    for recent in (before[-2:], before[-1:], []):
+        opening = [system] if system and all(turn is not system for turn in recent) else []
+        if sum(t["tokens"] for t in recent) <= history and sum(t["tokens"] for t in opening + recent) <= room:
+            break
+    return opening + recent
+
 
+def _packed(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, budget: int, history: int) -> Iterator[pa.RecordBatch]:
+    """The windows of conversations whose turns come in order."""
+    conversation, place, system, before = None, 0, None, []
+    first, repeated, new, size = 0, [], [], 0
+
+    def row() -> dict:
+        text, loss = write_turns(repeated + new, len(repeated))
+        return {"conv_id": conversation[0], "window": first, "text": text, "loss": loss, "n_repeated": len(repeated)}
 
-def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+    for batch in tx.slices(batches):
+        out = []
+        for r in batch.to_pylist():
+            # turns begin and end at line breaks, where tokens end too, so a window has the sum of its turns' tokens
+            turn = {"role": r["role"], "text": r["text"]}
+            turn["tokens"] = len(encoding.encode_ordinary(write_turns([turn], 0)[0]))
+            begins = conversation != (r["conv_id"],)
+            if new and (begins or size + turn["tokens"] > budget):
+                out.append(row())
+                new = []
+            if begins:
+                conversation, place, before = (r["conv_id"],), 0, []
+                system = turn if turn["role"] == "system" else None
+            if not new:
+                first = place
+                repeated = repeated_turns(system if place else None, before, budget - turn["tokens"], history)
+                size = sum(t["tokens"] for t in repeated)
+            new.append(turn)
+            size += turn["tokens"]
+            before = [*before[-1:], turn]
+            place += 1
+        yield pa.RecordBatch.from_pylist(out, WINDOWS)
+    if new:
+        yield pa.RecordBatch.from_pylist([row()], WINDOWS)
+
+
+def windows(conversations: DataFrame, budget: int = 1024, history: int = 256, vocabulary_path: str | None = None) -> DataFrame:
     """``conv_id, window, text, loss, n_repeated``: one row a window.
 
     ``conversations`` has ``conv_id, turn, role, text``.  Rows go by turn, then role and
     text; a null role or text is empty, and repeated rows are turns of their own.
+    ``window`` is the place (from 0) of the window's first new turn in its conversation.
     ``loss`` lists the places to be learnt, ``n_repeated`` says how many turns at the
     start repeat earlier ones: the system turn, and at most two turns of together at
-    most ``history`` tokens (words here).
+    most ``history`` tokens.  Tokens are those of the vocabulary, marks included.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    turn = F.struct("role", "text")
+    ranks = conversations.sparkSession.sparkContext.broadcast(vocabulary(vocabulary_path))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        return _packed(batches, encoding, budget, history)
+
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", count_words(F.col("text")) + MARK_TOKENS)
-    rows = rows.withColumns({
-        "place": F.row_number().over(order),
-        "window": F.floor((F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")) / budget),
-        "opening": F.first(turn).over(order), "last": F.lag(turn).over(order), "before": F.lag(turn, 2).over(order),
-        "last_tokens": F.lag("tokens").over(order), "both_tokens": F.lag("tokens").over(order) + F.lag("tokens", 2).over(order)})
-    rows = rows.withColumn("begins", F.coalesce(F.lag("window").over(order) < F.col("window"), F.lit(True)))
-    nothing = F.array().cast("array<struct<role:string,text:string>>")
-    recent = (F.when(F.col("both_tokens") <= history, F.array("before", "last"))
-              .when(F.col("last_tokens") <= history, F.array("last")).otherwise(nothing))
-    system = F.when((F.col("opening.role") == "system") & (F.col("place") - F.size("recent") > 1), F.array("opening")).otherwise(nothing)
-    rows = rows.withColumn("recent", recent).withColumn("history", F.when(F.col("begins"), F.concat(system, "recent")))
-    grouped = rows.groupBy("conv_id", "window").agg(
-        F.first("history", ignorenulls=True).alias("history"),
-        F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-    return grouped.mapInArrow(_written, "conv_id long, window long, text string, loss array<struct<start:int,end:int>>, n_repeated int")
+    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+        pack, "conv_id long, window long, text string, loss array<struct<start:int,end:int>>, n_repeated int")
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
