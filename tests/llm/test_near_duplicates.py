@@ -51,5 +51,13 @@ def test_keeps_one_of_each_group_and_all_columns(spark):
     assert sorted(kept.columns) == sorted(table(spark, rows).columns)
 
 
+def test_short_texts_that_share_four_of_five_words(spark):
+    # their signatures agree far less than their words
+    texts = ["batel lynar fomis gunar cenar", "ditel lynar fonar basha dipe", "bamis cesha fomis basha cepe"]
+    rows = documents([part for text in texts for part in (text, text.rsplit(" ", 1)[0])])
+    got = near_duplicates(spark, table(spark, rows), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(6)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark, table(spark, [])).count() == 0

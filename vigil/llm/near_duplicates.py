@@ -10,7 +10,8 @@ class, and only the classes' first documents go on:
 2. *b-bit signatures.*  The low two bits of all 256 minima, packed in bit
    planes, estimate the similarity of a candidate pair by bit counts.  Two
    unrelated minima agree in their low bits one time in four; the estimate is
-   corrected for that.  Pairs five standard errors below the threshold go.
+   corrected for that.  Pairs five standard errors below the threshold go.  In small
+   sets chance does not even out, so their pairs are all confirmed.
 3. *Confirmation* of what is left on the full sets.
 
 Only the connected components matter, so a bucket's documents are not paired
@@ -39,6 +40,8 @@ BANDS, ROWS = 42, 6
 MINIMA = 256
 #: Low bits kept of each minimum.
 BITS = 2
+#: Sets of fewer shingles are not judged by their signatures.
+SMALL_SET = 32
 #: Rounds in which a document meets one leader a bucket, before the exact join of the rest.
 LEADER_ROUNDS = 2
 
@@ -170,7 +173,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     component = ids.select("id", F.col("id").alias("c"))
     spread = (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5 / (1 - 0.5 ** BITS)
     likely = f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) " \
-             f"AND {estimated_similarity('x.signature', 'y.signature')} >= {percent / 100 - 5 * spread}"
+             f"AND (least(x.n_shingles, y.n_shingles) < {SMALL_SET} " \
+             f"OR {estimated_similarity('x.signature', 'y.signature')} >= {percent / 100 - 5 * spread})"
     for turn in range(LEADER_ROUNDS + 1):
         members = shared.join(component, "id")
         apart = members.groupBy("bucket").agg(
