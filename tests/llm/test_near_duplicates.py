@@ -51,6 +51,15 @@ def test_keeps_one_of_each_group_and_all_columns(spark):
     assert sorted(kept.columns) == sorted(table(spark, rows).columns)
 
 
+def test_rows_repeated_under_one_id_or_without_one_leave_a_single_row(spark):
+    # a table landed twice, and copies without an id
+    texts = [prose(3, 50), prose(3, 50), prose(4, 50), prose(5, 50)]
+    rows = documents(texts) * 2 + [(None, text, "en", "s0", None, "e") for text in (prose(4, 50), prose(6, 50), prose(6, 50), None)]
+    kept = without_near_duplicates(spark, table(spark, rows)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in kept) == \
+        [(False, 0, prose(3, 50)), (False, 2, prose(4, 50)), (False, 3, prose(5, 50)), (True, 0, ""), (True, 0, prose(6, 50))]
+
+
 def test_short_texts_that_share_four_of_five_words(spark):
     # their signatures agree far less than their words
     texts = ["batel lynar fomis gunar cenar", "ditel lynar fonar basha dipe", "bamis cesha fomis basha cepe"]

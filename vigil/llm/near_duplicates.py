@@ -44,6 +44,8 @@ BITS = 2
 SMALL_SET = 32
 #: Rounds in which a document meets one leader a bucket, before the exact join of the rest.
 LEADER_ROUNDS = 2
+#: Numbers the rows of a table, whatever their ids.
+ROW = "_near_duplicates_row"
 
 
 def shingle_sets(w: tx.Words, length: int) -> Iterator[np.ndarray]:
@@ -205,9 +207,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` (columns ``doc_id`` and ``text``) that are the first of their near-duplicates."""
-    dropped = near_duplicates(spark, documents, **options).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """One row of ``documents`` (columns ``doc_id`` and ``text``) for each group of near-duplicates.
+
+    Every row counts for itself, so rows repeated under one id, or without an id, are
+    near-duplicates like any others.  The row with the least id stays, one without an id
+    only if no other has one.  Rows without words all stay.
+    """
+    rows = materialize(spark, documents.withColumn(ROW, F.monotonically_increasing_id()), "near_duplicates")
+    found = materialize(spark, near_duplicates(spark, rows, id_column=ROW, **options).select(ROW, "component_id"), "near_duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
+    kept = found.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(found.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(documents.columns)
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
