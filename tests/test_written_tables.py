@@ -24,7 +24,7 @@ def test_order_rewards_sets_invalid_records_apart(spark, sf_medium, tmp_path):
 
 def test_closed_alerts_keep_late_visits_apart(spark, sf_medium, tmp_path):
     out = str(tmp_path / "out")
-    returned = alerts.location_alerts_closed(spark, sf_small, out_dir=out)
+    returned = alerts.location_alerts_closed(spark, sf_medium, out_dir=out)
     late = spark.read.parquet(out + "/visits/late=true")
     columns = ["kafka_partition", "kafka_offset", "clock_ms"]
     assert _rows(late, *columns) == _rows(alerts.late_visits(spark, sf_small), *columns)

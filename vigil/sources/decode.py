@@ -182,7 +182,8 @@ def parse_orders(records: DataFrame) -> DataFrame:
     may be null.
     """
     v = _parsed(records).withColumn("_text", F.when(_is_number("orderSum"), _amount_text()))
-    v = v.withColumn("_amount", _exact_amount("_text"))
+    # a generator again, so that no filter on the result has the amount worked out another time
+    v = v.select("*", F.explode(F.array(_exact_amount("_text"))).alias("_amount"))
     reason = _first_reason([
         ("null_value", F.col("record_value").isNull()),
         ("not_object", ~_is_object()),
