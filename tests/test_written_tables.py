@@ -27,7 +27,7 @@ def test_closed_alerts_keep_late_visits_apart(spark, sf_medium, tmp_path):
     returned = alerts.location_alerts_closed(spark, sf_medium, out_dir=out)
     late = spark.read.parquet(out + "/visits/late=true")
     columns = ["kafka_partition", "kafka_offset", "clock_ms"]
-    assert _rows(late, *columns) == _rows(alerts.late_visits(spark, sf_small), *columns)
+    assert _rows(late, *columns) == _rows(alerts.late_visits(spark, sf_medium), *columns)
     key, start = windowed_key_parts(F.col("alert_key"))
     keys = spark.read.parquet(out + "/alerts").select(key.alias("k"), start.alias("s"))
     assert _rows(keys, "k", "s") == _rows(returned.select(
