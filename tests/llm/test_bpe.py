@@ -51,6 +51,14 @@ def test_empty_table_and_missing_ids(spark):
     assert [r.decoded for r in bpe.decode(spark, rows).sort("doc_id").collect()] == ["!<|endoftext|>!", "", ""]
 
 
+def test_merging_many_words_equals_merging_one(vocabulary):
+    rng = random.Random(2)
+    words = [bytes(rng.choice(b"aaabcthein \xc3\xa9") for _ in range(rng.randint(0, 60))) for _ in range(500)]
+    words += [b"a" * 255, b"a" * 257, b"<|endoftext|>"]
+    found = bpe.merged_words(pa.array(words, pa.large_binary()), vocabulary).to_pylist()
+    assert found == [*(bpe.merged(word, vocabulary) for word in words[:-1]), [50_256]]
+
+
 def test_lexicon_numbers_its_words_and_shares_their_ends(tmp_path):
     words = sorted({(a + b + c).encode() for a in ("", "un", "re") for b in ("do", "tie", "é") for c in ("", "s", "ing")})
     lexicon = bpe.compiled((word, [len(word), i]) for i, word in enumerate(words))

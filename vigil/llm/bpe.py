@@ -9,7 +9,8 @@ itself.  Most words of a corpus are frequent ones, so these are encoded once:
    and their ends.  Numbers on its arcs add up to a word's place in the list of ids.
    It is written to one file that Spark hands to all executors; their Python workers
    map it into memory, so they share one copy.
-3. Words outside the lexicon are merged pair by pair, as the vocabulary's merges say.
+3. Words outside the lexicon are merged pair by pair, as the vocabulary's merges say, many
+   words at a time.
 
 What a word is encoded to never depends on the lexicon, only how fast.
 """
@@ -23,11 +24,11 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,10 @@ from vigil.session import new_work_dir
 
 #: A word belongs in the lexicon if it makes up this share of all words, so it has 2 million words at most.
 LEXICON_SHARE = 5e-7
-#: Words a task counts, or merges and remembers, at a time.
+#: Words a task counts before it hands them on.
 HELD_WORDS = 1 << 18
+#: Words of more bytes are merged one by one, with a queue.
+LONG_WORD = 256
 #: Letters that follow an apostrophe as one word.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Where a longer text may be cut without a change to its words.
@@ -49,12 +52,21 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer file's content: bytes of each id, merges by pair of ids, special strings, character classes."""
+    """A tokenizer file's content.
+
+    Bytes of each id; rank and result of merges by pair of ids; special strings; the class of
+    each code point; the id of each single byte; and the merges once more as arrays, sorted
+    by :func:`_pair`.
+    """
 
     tokens: list[bytes]
     merges: dict[tuple[int, int], tuple[int, int]]
     special: dict[bytes, int]
     classes: np.ndarray
+    letters: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    results: np.ndarray
 
 
 def byte_letters() -> dict[str, int]:
@@ -104,7 +116,16 @@ def load(path: str | None = None) -> Vocabulary:
     pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in content["model"]["merges"])
     merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
     special = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
-    return Vocabulary(token_bytes(content), merges, special, character_classes())
+    tokens = token_bytes(content)
+    single = {token: i for i, token in enumerate(tokens) if len(token) == 1}
+    table = np.array([(_pair(a, b), rank, result) for (a, b), (rank, result) in merges.items()], np.int64).reshape(-1, 3)
+    table = table[np.argsort(table[:, 0])]
+    return Vocabulary(tokens, merges, special, character_classes(), np.array([single[bytes([b])] for b in range(256)]),
+                      *np.ascontiguousarray(table.T))
+
+
+def _pair(a, b):
+    return a * (1 << 32) + b
 
 
 def word_starts(points: np.ndarray, begins: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -177,10 +198,48 @@ def split(texts: pa.Array, vocabulary: Vocabulary, special: bool = True) -> tupl
     return found, np.searchsorted(starts, offsets)
 
 
-def merged(word: bytes, vocabulary: Vocabulary, letters: list[int]) -> list[int]:
-    """Token ids of one word: the earliest merge of the vocabulary that fits goes first, from left to right."""
+def merged_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Token ids of each word: in every round, the earliest merge that fits a word joins its pairs from left to right."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    length = np.diff(offsets)
+    alone = length > LONG_WORD
+    alone |= pc.is_in(words, pa.array(list(vocabulary.special), words.type)).to_numpy(zero_copy_only=False)
+    word = np.repeat(np.arange(len(words)), length)
+    ids, word = vocabulary.letters[data[~alone[word]]], word[~alone[word]]
+    done = [(word[:0], ids[:0])]
+    for i in np.flatnonzero(alone).tolist():
+        text = words[i].as_py()
+        found = [vocabulary.special[text]] if text in vocabulary.special else merged(text, vocabulary)
+        done.append((np.full(len(found), i), np.array(found)))
+    none = len(vocabulary.ranks)
+    while len(ids):
+        pair = _pair(ids[:-1], ids[1:])
+        place = np.minimum(np.searchsorted(vocabulary.pairs, pair), none - 1)
+        fits = (vocabulary.pairs[place] == pair) & (word[1:] == word[:-1])
+        rank = np.append(np.where(fits, vocabulary.ranks[place], none), none)
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        size = np.diff(first, append=len(word))
+        least = np.repeat(np.minimum.reduceat(rank, first), size)
+        ended = least == none
+        done.append((word[ended], ids[ended]))
+        at = np.flatnonzero((rank == least) & ~ended)
+        # of pairs that overlap, as in a row of equal letters, every other one joins
+        row = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        at = at[(np.arange(len(at)) - np.repeat(row, np.diff(row, append=len(at)))) % 2 == 0]
+        ids[at] = vocabulary.results[place[at]]
+        stays = ~ended
+        stays[at + 1] = False
+        ids, word = ids[stays], word[stays]
+    word, ids = (np.concatenate(side) for side in zip(*done, strict=True))
+    ends = np.append(0, np.cumsum(np.bincount(word, minlength=len(words))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[np.argsort(word, kind="stable")], pa.int32()))
+
+
+def merged(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """Token ids of one word, for which time hardly grows faster than its length."""
     merges = vocabulary.merges
-    ids: list[int | None] = [letters[b] for b in word]
+    ids: list[int | None] = vocabulary.letters[list(word)].tolist()
     n = len(ids)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     queue = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:], strict=False)) if pair in merges]
@@ -308,12 +367,6 @@ def _counted(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
     yield flushed()
 
 
-def _letters(vocabulary: Vocabulary) -> list[int]:
-    """The id of each single byte."""
-    ids = {token: i for i, token in enumerate(vocabulary.tokens) if len(token) == 1}
-    return [ids[bytes([b])] for b in range(256)]
-
-
 def share_lexicon(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary, shared, least: float) -> str:
     """Write the lexicon of the words that make up ``least`` of all words of ``texts``; return its file's name."""
     counts = (texts.mapInArrow(lambda batches: _counted(batches, shared.value), "word binary, n long")
@@ -322,9 +375,8 @@ def share_lexicon(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary,
     counts.write.parquet(path + "/words")
     counts = spark.read.parquet(path + "/words")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    letters = _letters(vocabulary)
     words = sorted(bytes(r.word) for r in counts.where(F.col("n") >= least * total).select("word").collect())
-    lexicon = compiled((w, merged(w, vocabulary, letters)) for w in words if w not in vocabulary.special)
+    lexicon = compiled(zip(words, merged_words(pa.array(words, pa.large_binary()), vocabulary).to_pylist(), strict=True))
     name = f"lexicon-{path.rsplit('/', 1)[1]}.npy"
     # Spark fetches it for every executor, also for those that start later
     file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
@@ -335,14 +387,13 @@ def share_lexicon(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary,
     return name
 
 
-def word_ids(words: pa.Array, lexicon: Lexicon, merge) -> pa.ListArray:
-    """The token ids of each word, from the lexicon or else from ``merge``."""
+def word_ids(words: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> pa.ListArray:
+    """The token ids of each word, from the lexicon or else merged."""
     place = lexicon.places(words)
     unseen = np.flatnonzero(place < 0)
-    rest = [merge(word) for word in words.take(pa.array(unseen)).to_pylist()]
     known = pa.ListArray.from_arrays(pa.array(lexicon.first, pa.int32()), pa.array(lexicon.ids, pa.int32()))
     place[unseen] = len(known) + np.arange(len(unseen))
-    return pa.concat_arrays([known, pa.array(rest, pa.list_(pa.int32()))]).take(pa.array(place))
+    return pa.concat_arrays([known, merged_words(words.take(pa.array(unseen)), vocabulary)]).take(pa.array(place))
 
 
 def encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None = None, special: bool = True,
@@ -361,16 +412,10 @@ def encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, vocabulary = mapped(SparkFiles.get(name)), shared.value
-        letters = _letters(vocabulary)
-
-        @lru_cache(HELD_WORDS)
-        def merge(word: bytes) -> list[int]:
-            return [vocabulary.special[word]] if word in vocabulary.special else merged(word, vocabulary, letters)
-
         for batch in tx.slices(batches):
             words, first = split(batch.column("text"), vocabulary, special)
             distinct = words.dictionary_encode()
-            ids = word_ids(distinct.dictionary, lexicon, merge).take(distinct.indices)
+            ids = word_ids(distinct.dictionary, lexicon, vocabulary).take(distinct.indices)
             ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))[first]
             yield pa.record_batch({"id": batch.column("id"), "ids": pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), ids.flatten())})
