@@ -199,7 +199,10 @@ def split(texts: pa.Array, vocabulary: Vocabulary, special: bool = True) -> tupl
 
 
 def merged_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Token ids of each word: in every round, the earliest merge that fits a word joins its pairs from left to right."""
+    """Token ids of each word, or of each special string.
+
+    In every round, the earliest merge that fits a word joins its pairs from left to right.
+    """
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     length = np.diff(offsets)
