@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from bisect import bisect_left
 from collections import Counter
 
 import pytest
@@ -37,8 +38,11 @@ def _groups(text, tokenizers):
         at = 0
         ends.append([at := at + len(table[i]) for i in side])
     cuts = sorted(set(ends[0]) & set(ends[1]))
-    return [tuple([i for i, end in zip(side, of, strict=True) if low < end <= high] for side, of in zip(ids, ends, strict=True))
-            for low, high in zip([0, *cuts], cuts, strict=False)]
+    groups = [([], []) for _ in cuts]
+    for k in (0, 1):
+        for i, end in zip(ids[k], ends[k], strict=True):
+            groups[bisect_left(cuts, end)][k].append(i)
+    return groups
 
 
 def _expected(texts, tokenizers):

@@ -6,8 +6,8 @@ share a group are linked.
 
 Most places where both tokenizers begin a token with a space are such common ends.  These
 *anchors*, once the byte offsets are seen to agree, cut the texts into short windows, mostly
-of one word.  The same windows come again and again, so each distinct pair of id tuples is
-aligned once and remembered.
+of one word.  The same windows come again and again, so of all windows with the same pair of
+id tuples one is aligned, and the result serves for all.
 
 How often an id pair is linked is counted over the whole corpus, in documents.  Texts are
 worked on in chunks of some megabytes, and only the distinct pairs of a chunk are joined with
@@ -18,9 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +33,6 @@ from vigil.llm import bpe
 from vigil.llm import text as tx
 from vigil.session import materialize
 
-#: Windows that a task remembers.
-REMEMBERED = 1 << 17
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 1 << 23
 
@@ -76,53 +72,83 @@ def piece_bytes(pieces: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
 
 
-def aligned(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The groups of two lists of ids that spell the same bytes."""
-    i = j = 0
-    while i < len(a):
-        x, y, ahead = i + 1, j + 1, a_size[a[i]] - b_size[b[j]]
-        while ahead:
-            if ahead < 0:
-                ahead += a_size[a[x]]
-                x += 1
-            else:
-                ahead -= b_size[b[y]]
-                y += 1
-        yield a[i:x], b[j:y]
-        i, j = x, y
-
-
 def windows(a: Tokens, b: Tokens, a_spelling: Spelling, b_spelling: Spelling) -> tuple[pa.Array, np.ndarray]:
     """The id tuples between anchors, each as the 32-bit ids of both sides with -1 between them, and each text's first window."""
     a_size, b_size = a_spelling.size[a.ids], b_spelling.size[b.ids]
     a_start, b_start = np.cumsum(a_size) - a_size, np.cumsum(b_size) - b_size
-    mine, other = a_start[a_spelling.spaced[a.ids]], b_start[b_spelling.spaced[b.ids]]
-    anchors = mine[np.isin(mine, other, assume_unique=True)]
-    from_a, from_b = np.searchsorted(a_start, anchors), np.searchsorted(b_start, anchors)
+    from_a, from_b = np.flatnonzero(a_spelling.spaced[a.ids]), np.flatnonzero(b_spelling.spaced[b.ids])
+    from_a, from_b = (from_a[np.isin(a_start[from_a], b_start[from_b], assume_unique=True)],
+                      from_b[np.isin(b_start[from_b], a_start[from_a], assume_unique=True)])
     n_a, n_b = np.diff(from_a, append=len(a.ids)), np.diff(from_b, append=len(b.ids))
-    number = np.arange(len(anchors))
-    flat = np.full(len(a.ids) + len(b.ids) + len(anchors), -1, np.int32)
+    number = np.arange(len(from_a))
+    flat = np.full(len(a.ids) + len(b.ids) + len(from_a), -1, np.int32)
     flat[np.arange(len(a.ids)) + np.repeat(from_b + number, n_a)] = a.ids
     flat[np.arange(len(b.ids)) + np.repeat(from_a + n_a + number + 1, n_b)] = b.ids
     ends = np.append(from_a + from_b + number, len(flat)) * flat.itemsize
-    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(anchors), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(from_a), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
     return found, np.searchsorted(from_a, a.first)
 
 
+class Alignments(NamedTuple):
+    """For each of several windows: its groups written out, their number, and its links.
+
+    ``pairs`` has the linked ids of all windows in a row, the A id in the upper half.
+    """
+
+    text: pa.Array
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    pairs: np.ndarray
+
+
+def _places(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where items go if lists of ``first`` and of ``second`` items take turns."""
+    return (np.arange(first.sum()) + np.repeat(np.cumsum(second) - second, first),
+            np.arange(second.sum()) + np.repeat(np.cumsum(first), second))
+
+
+def aligned(found: pa.Array, a_spelling: Spelling, b_spelling: Spelling, labels: pa.Array) -> Alignments:
+    """Groups and links of windows as :func:`windows` gives them; ``labels`` are those of :func:`id_labels`."""
+    offsets = np.frombuffer(found.buffers()[1], np.int64)[found.offset:found.offset + len(found) + 1] // 4
+    flat = np.frombuffer(found.buffers()[2] or b"", np.int32)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    gap = np.flatnonzero(flat == -1)
+    left = np.arange(len(flat)) < np.repeat(gap, np.diff(offsets))
+    a, b = flat[left].astype(np.int64), flat[~left & (flat >= 0)].astype(np.int64)
+    a_first, b_first = (np.append(0, np.cumsum(n)) for n in (gap - offsets[:-1], offsets[1:] - gap - 1))
+    # both sides of all windows put together spell the same bytes, so one running sum serves for all
+    a_end, b_end = np.cumsum(a_spelling.size[a]), np.cumsum(b_spelling.size[b])
+    a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+    ends = np.flatnonzero(a_last), np.flatnonzero(b_last)
+    n_a, n_b = np.diff(ends[0], prepend=-1), np.diff(ends[1], prepend=-1)
+    group = np.searchsorted(ends[0], a_first)
+
+    written = np.empty(len(a) + len(b), np.int64)
+    at_a, at_b = _places(n_a, n_b)
+    n_ids = len(a_spelling.size)
+    written[at_a] = a + a_last * n_ids
+    written[at_b] = 2 * n_ids + b + b_last * len(b_spelling.size)
+    spelled = labels.take(pa.array(written))
+    text_ends = np.frombuffer(spelled.buffers()[1], np.int64)[a_first + b_first]
+    text = pa.LargeStringArray.from_buffers(len(found), pa.py_buffer(text_ends), spelled.buffers()[2])
+
+    size = n_a * n_b
+    nth, across = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size), np.repeat(n_b, size)
+    pairs = (a[np.repeat(ends[0] - n_a + 1, size) + nth // across] << 32) | b[np.repeat(ends[1] - n_b + 1, size) + nth % across]
+    return Alignments(text, np.diff(group), np.diff(np.append(0, np.cumsum(size))[group]), pairs)
+
+
+def id_labels(a_spelling: Spelling, b_spelling: Spelling) -> pa.Array:
+    """Every A id with a comma, then with a bar for the last one of a group, and every B id with a comma or semicolon."""
+    sides = ((len(a_spelling.size), ",|"), (len(b_spelling.size), ",;"))
+    return pa.array([f"{i}{mark}" for n, marks in sides for mark in marks for i in range(n)], pa.large_string())
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: bpe.Vocabulary, model: bytes) -> Iterator[pa.RecordBatch]:
     """A row for each text, with its distinct links as places among the chunk's pairs, and one for each chunk with its pairs."""
     pieces = SentencePieceProcessor(model_proto=model)
     a_spelling, b_spelling = Spelling(vocabulary.tokens), Spelling(piece_bytes(pieces))
-    a_size, b_size = a_spelling.size.tolist(), b_spelling.size.tolist()
-
-    @lru_cache(REMEMBERED)
-    def alignment(window: bytes) -> tuple[str, int, list[int]]:
-        ids = array("i", window).tolist()
-        cut = ids.index(-1)
-        groups = list(aligned(ids[:cut], ids[cut + 1:], a_size, b_size))
-        text = "".join(f"{','.join(map(str, x))}|{','.join(map(str, y))};" for x, y in groups)
-        return text, len(groups), [p << 32 | q for x, y in groups for p in x for q in y]
-
+    labels = id_labels(a_spelling, b_spelling)
     for number, batch in enumerate(tx.slices(batches, size=CHUNK_BYTES)):
         texts = batch.column("text").cast(pa.large_string()).fill_null("")
         spaced = pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type))
@@ -139,16 +165,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: bpe.Vocabulary, model
 
         found, first = windows(a, b, a_spelling, b_spelling)
         found = found.dictionary_encode()
-        distinct = [alignment(window) for window in found.dictionary.to_pylist()]
+        distinct = aligned(found.dictionary, a_spelling, b_spelling, labels)
         at = found.indices.to_numpy()
-        pairs, place = np.unique(np.array([p for _, _, links in distinct for p in links], np.int64), return_inverse=True)
-        n_links = np.array([len(links) for _, _, links in distinct], np.int64)
+        pairs, place = np.unique(distinct.pairs, return_inverse=True)
         text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        link = tx.lists(place, n_links).take(found.indices).flatten().to_numpy()
-        link, times = np.unique(np.repeat(text_of, n_links[at]) * max(1, len(pairs)) + link, return_counts=True)
+        link = tx.lists(place, distinct.n_links).take(found.indices).flatten().to_numpy()
+        link, times = np.unique(np.repeat(text_of, distinct.n_links[at]) * max(1, len(pairs)) + link, return_counts=True)
         text_of_link, link = np.divmod(link, max(1, len(pairs)))
 
-        spelled = pa.array([text for text, _, _ in distinct], pa.large_string()).take(found.indices)
+        spelled = distinct.text.take(found.indices)
         data = (spelled.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
         ends = np.frombuffer(spelled.buffers()[1], np.int64)[first].tolist()
         digests = np.full(len(batch), "", object)
@@ -163,7 +188,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: bpe.Vocabulary, model
         sizes = np.zeros(len(batch), np.int64)
         sizes[sound] = np.bincount(text_of_link, minlength=len(first) - 1)
         figures = {"n_a": np.zeros(len(batch), np.int64), "n_b": np.zeros(len(batch), np.int64),
-                   "n_groups": total(np.array([n for _, n, _ in distinct], np.int64)[at]), "n_links": total(n_links[at])}
+                   "n_groups": total(distinct.n_groups[at]), "n_links": total(distinct.n_links[at])}
         figures["n_a"][sound], figures["n_b"][sound] = np.diff(a.first), np.diff(b.first)
         chunk = TaskContext.get().partitionId() << 32 | number
         nothing = pa.nulls(len(batch), pa.list_(pa.int64()))
