@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, table
+from vigil.llm import near_duplicates as nd
 from vigil.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
@@ -68,5 +70,23 @@ def test_short_texts_that_share_four_of_five_words(spark):
     assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(6)}
 
 
+@pytest.mark.parametrize("size", [8, 32, 1000])
+def test_signatures_scatter_as_independent_bits_do(size):
+    rng, orders = np.random.default_rng(1), nd.random_orders()
+    shared = size * 8 // 9
+    similarity = shared / (2 * size - shared)
+    found = []
+    for _ in range(400):
+        hashes = rng.integers(0, 2**64, 2 * size - shared, dtype=np.uint64)
+        a, b = (nd.bit_planes(nd.minima(part, orders)) for part in (hashes[:size], hashes[size - shared:]))
+        differ = np.bitwise_or.reduce([x ^ y for x, y in zip(a, b, strict=True)]).view(np.uint64)
+        chance = 0.5 ** nd.BITS
+        found.append((1 - int(np.bitwise_count(differ).sum()) / nd.MINIMA - chance) / (1 - chance))
+    agree = similarity + (1 - similarity) * chance
+    scatter = (agree * (1 - agree) / nd.MINIMA) ** 0.5 / (1 - chance)
+    assert abs(np.mean(found) - similarity) < 4 * scatter / 20
+    assert 0.85 * scatter < np.std(found) < 1.15 * scatter
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark, table(spark, [])).count() == 0

@@ -152,7 +152,7 @@ def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFram
 
 def without_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
                                window_words: int = 10) -> DataFrame:
-    """The rows of ``documents`` that hold no window of a benchmark item."""
+    """The rows of ``documents`` that hold no window of a benchmark item; those without text stay."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     rest = documents
     for index in _indexes(spark, documents, items, window_words):

@@ -10,8 +10,7 @@ class, and only the classes' first documents go on:
 2. *b-bit signatures.*  The low two bits of all 256 minima, packed in bit
    planes, estimate the similarity of a candidate pair by bit counts.  Two
    unrelated minima agree in their low bits one time in four; the estimate is
-   corrected for that.  Pairs five standard errors below the threshold go.  In small
-   sets chance does not even out, so their pairs are all confirmed.
+   corrected for that.  Pairs five standard errors below the threshold go.
 3. *Confirmation* of what is left on the full sets.
 
 Only the connected components matter, so a bucket's documents are not paired
@@ -31,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vigil.llm import text as tx
 from vigil.operators.graph import connected_components
@@ -40,8 +40,6 @@ BANDS, ROWS = 42, 6
 MINIMA = 256
 #: Low bits kept of each minimum.
 BITS = 2
-#: Sets of fewer shingles are not judged by their signatures.
-SMALL_SET = 32
 #: Rounds in which a document meets one leader a bucket, before the exact join of the rest.
 LEADER_ROUNDS = 2
 #: Numbers the rows of a table, whatever their ids.
@@ -70,8 +68,22 @@ def minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return low
 
 
+def random_orders() -> np.ndarray:
+    """Odd factors; multiplied by one of them, modulo 2**32, shingle hashes take a new order."""
+    return (tx.mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * tx.ODD) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+def bit_planes(low: np.ndarray) -> list[np.ndarray]:
+    """The low bits of the minima, packed bit by bit.
+
+    An odd factor leaves the lowest bit of a number as it was, so the minima are hashed first.
+    """
+    mixed = tx.mix(low.astype(np.uint64) * tx.ODD + np.arange(MINIMA, dtype=np.uint64))
+    return [np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8)).view(np.int64) for k in range(BITS)]
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    factors = (tx.mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * tx.ODD) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    factors = random_orders()
     band = np.arange(1, BANDS + 1, dtype=np.uint64) * tx.ODD
     for batch in tx.slices(batches):
         sizes, digests, buckets, planes = [], [], [], []
@@ -84,7 +96,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
                 for column in low[:BANDS * ROWS].reshape(BANDS, ROWS).T:
                     key = tx.mix(key * tx.ODD + column)
                 buckets.append(key.view(np.int64))
-                planes += [np.packbits(low >> np.uint32(k) & np.uint32(1)).view(np.int64) for k in range(BITS)]
+                planes += bit_planes(low)
         full = np.array(sizes) > 0
         yield pa.record_batch({
             "id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
@@ -175,8 +187,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     component = ids.select("id", F.col("id").alias("c"))
     spread = (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5 / (1 - 0.5 ** BITS)
     likely = f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) " \
-             f"AND (least(x.n_shingles, y.n_shingles) < {SMALL_SET} " \
-             f"OR {estimated_similarity('x.signature', 'y.signature')} >= {percent / 100 - 5 * spread})"
+             f"AND {estimated_similarity('x.signature', 'y.signature')} >= {percent / 100 - 5 * spread}"
     for turn in range(LEADER_ROUNDS + 1):
         members = shared.join(component, "id")
         apart = members.groupBy("bucket").agg(
@@ -206,6 +217,19 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
                          (F.col("id") == component_id).alias("kept"))
 
 
+def _numbered(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``documents`` with a key of their own for rows in the column :data:`ROW`.
+
+    Integer ids that are there once each will do.  Otherwise the rows are numbered, and written
+    so that they keep their numbers.
+    """
+    if isinstance(documents.schema["doc_id"].dataType, IntegralType):
+        doubtful = documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+        if doubtful.isEmpty():
+            return documents.withColumn(ROW, F.col("doc_id").cast("long"))
+    return materialize(spark, documents.withColumn(ROW, F.monotonically_increasing_id()), "near_duplicates")
+
+
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, **options) -> DataFrame:
     """One row of ``documents`` (columns ``doc_id`` and ``text``) for each group of near-duplicates.
 
@@ -213,7 +237,7 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, **options
     near-duplicates like any others.  The row with the least id stays, one without an id
     only if no other has one.  Rows without words all stay.
     """
-    rows = materialize(spark, documents.withColumn(ROW, F.monotonically_increasing_id()), "near_duplicates")
+    rows = _numbered(spark, documents)
     found = materialize(spark, near_duplicates(spark, rows, id_column=ROW, **options).select(ROW, "component_id"), "near_duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
     kept = found.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")

@@ -168,7 +168,7 @@ def find(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", t
 def redacted(spark: SparkSession, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``documents`` with every span of personal data replaced by its kind, as in ``<email>``.
 
-    Overlapping spans become one, named for the first.
+    Overlapping spans become one, named for the first.  A null text stays null.
     """
     found = materialize(spark, with_candidates(documents.select("text")).drop("text").where("size(candidates) > 0"), "personal_data")
     marked = with_candidates(documents.select(F.struct("*").alias("row"), "text")).withColumn(

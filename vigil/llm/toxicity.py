@@ -181,7 +181,10 @@ def toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, categ
 
 def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame,
                   categories: Sequence[str] = ("quality", "toxic"), threshold: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` whose probability of the last category is below ``threshold``."""
+    """The rows of ``documents`` whose probability of the last category is below ``threshold``.
+
+    A null text is scored as an empty one.
+    """
     models = _shared(spark, train(documents, labels, categories))
 
     def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
