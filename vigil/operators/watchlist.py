@@ -116,3 +116,20 @@ def churn_daily(changes: DataFrame) -> DataFrame:
     counts = [F.sum(F.when(F.col("kind") == k, 1).otherwise(0)).cast("long").alias(k)
               for k in ("adds", "updates", "deletes", "noop_deletes")]
     return kinds.groupBy("day").agg(*counts)
+
+
+def unlisted_before(changes: DataFrame) -> DataFrame:
+    """For each entry that lists a key anew, the time before it in which the key was not listed.
+
+    From ``unlisted_from`` (null: always) to ``listed_at`` the key had no entry; the
+    other columns are those of the entry that came.  A key's times don't overlap.
+    """
+    def before(rows: DataFrame, fields: list[str]) -> DataFrame:
+        return prev_row(rows, fields, _ARRIVAL, time_bucket(F.col("log_time"), _BUCKET_SECONDS),
+                        partition_by=["location_key"])
+
+    # only the first of several deletes in a row changes anything
+    effective = before(changes, ["deleted"]).where(~F.col("deleted") | ~F.col("prev_deleted")).drop("prev_deleted")
+    added = before(effective, ["deleted", "log_time"]).where(~F.col("deleted") & F.coalesce(F.col("prev_deleted"), F.lit(True)))
+    return added.select("location_key", F.col("prev_log_time").alias("unlisted_from"), F.col("log_time").alias("listed_at"),
+                        "location_id", "name", "longitude", "latitude")

@@ -199,19 +199,22 @@ def order_rewards_incremental(spark: SparkSession, base: str, store_dir: str,
     return spark.read.parquet(out_dir)
 
 
-def reward_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def encode_rewards(rewards: DataFrame) -> DataFrame:
     """Rewards as output-topic records: the input key and a compact JSON value.
 
     The value is exactly ``{"customerId":100,"rewards":1.02000,
     "totalRewards":2.04000}``: no spaces, plain decimals with 5 places.
     """
-    rewards = order_rewards(spark, base)
     value = F.concat(
         F.lit('{"customerId":'), F.col("customer_id").cast("string"),
         F.lit(',"rewards":'), F.col("rewards").cast("string"),
         F.lit(',"totalRewards":'), F.col("total_rewards").cast("string"), F.lit("}"))
-    records = rewards.select("kafka_partition", "kafka_offset", "record_key",
-                             value.alias("record_value"))
+    return rewards.select("kafka_partition", "kafka_offset", "record_key", value.alias("record_value"))
+
+
+def reward_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """All order rewards as output-topic records, written to a topic-shaped folder."""
+    records = encode_rewards(order_rewards(spark, base))
     out_dir = out_dir or new_work_dir(spark, "reward_records")
     records.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)

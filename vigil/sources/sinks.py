@@ -1,23 +1,41 @@
-"""Topic-shaped sinks: write key/value records to a folder or a broker.
+"""Sinks for keyed records: a topic-shaped folder or a broker topic.
 
 Records have ``record_key`` and ``record_value`` columns (strings or
-binary).  A failed write fails the job; nothing is retried silently.
+binary) and may have others.  A failed write fails the job; nothing is
+retried silently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_topic_folder(records: DataFrame, path: str, topic: str, mode: str = "append") -> None:
-    """Append ``records`` under ``path/topic=<topic>`` as Parquet."""
-    (records.withColumn("topic", F.lit(topic))
-     .write.mode(mode).partitionBy("topic").parquet(path))
+def topic_folder(path: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that adds records to ``path/topic=<topic>``.
+
+    Each micro-batch has a folder of its own, so one that is repeated after a
+    failure replaces what its first attempt left, and no record stands twice.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{path}/topic={topic}/batch={batch_id}")
+    return write
+
+
+def read_topic_folder(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """All records that :func:`topic_folder` has written for ``topic``."""
+    return spark.read.parquet(f"{path}/topic={topic}").drop("batch")
+
 
+def kafka_topic(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer to a broker topic (needs the Kafka connector on the classpath).
 
-def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Send ``records`` to a broker topic (needs the Kafka connector on the classpath)."""
-    (records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())
+    A micro-batch that is repeated after a failure sends its records again, with
+    the same keys and values.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        (records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+         .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    return write

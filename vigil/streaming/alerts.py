@@ -25,6 +25,8 @@ files do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,7 @@ from vigil.operators import joins, watchlist
 from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, WATCHLIST_COLUMNS
 from vigil.sources.topics import drop_copies
-from vigil.streaming.sources import topic_stream, without_copies
+from vigil.streaming.sources import record_stream, topic_stream, without_copies
 from vigil.streaming.state import BatchState
 
 WINDOW_SECONDS = 60
@@ -112,10 +114,23 @@ def location_alerts_stream(spark: SparkSession, visit_source: str, watchlist_tab
     """
     group_col = "person_id" if by == "person" else "location_key"
     shape = _person_alerts if by == "person" else _location_alerts
+
+    def write(alerts: DataFrame, batch_id: int) -> None:
+        shape(alerts).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+
+    return closed_alerts_stream(spark, visit_source, watchlist_table, write, checkpoint_dir,
+                                group_col, window_seconds, threshold, available_now)
+
+
+def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_table: DataFrame,
+                         write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                         group_col: str = "person_id", window_seconds: int = WINDOW_SECONDS,
+                         threshold: int = THRESHOLD, available_now: bool = True) -> StreamingQuery:
+    """Hand the alerts of each micro-batch to ``write``, with the micro-batch's number."""
     state = BatchState(spark, checkpoint_dir + "/state")
     table = joins.broadcast_if_small(watchlist_table.select(
         "location_key", joins.entry_struct().alias("location")))
-    visits = _valid_visits(without_copies(topic_stream(spark, visit_source)))
+    visits = _valid_visits(without_copies(record_stream(spark, visit_source)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = drop_copies(batch)
@@ -123,7 +138,7 @@ def location_alerts_stream(spark: SparkSession, visit_source: str, watchlist_tab
         matched = matched.select(*_MATCHED).persist()
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
                                  group_col)
-        shape(alerts).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+        write(alerts, batch_id)
         matched.unpersist()
 
     return _run(visits, handle, checkpoint_dir, available_now)

@@ -46,6 +46,19 @@ def _running_totals(key, frames, state):
                                             "customer_id", "rewards", "total_rewards"]]
 
 
+def rewards_of(orders: DataFrame) -> DataFrame:
+    """Rewards of a stream of parsed orders, with each customer's running total as state."""
+    # the per-customer function runs in Python workers; send it by value so
+    # they need pandas but not this package on their path
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    valid = orders.where(F.col("reason").isNull()).select(
+        "kafka_partition", "kafka_offset", "record_key", "customer_id",
+        F.unix_micros("log_time").alias("arrival_us"),
+        order_reward(F.col("order_sum")).alias("rewards"))
+    return valid.groupBy("customer_id").applyInPandasWithState(
+        _running_totals, REWARD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
 def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
                          checkpoint_dir: str, available_now: bool = True
                          ) -> list[StreamingQuery]:
@@ -55,16 +68,7 @@ def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
     key; invalid records go to ``out_dir/rejects``.  With ``available_now``
     both queries process what is available and are awaited.
     """
-    # the per-customer function runs in Python workers; send it by value so
-    # they need pandas but not this package on their path
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    parsed = parse_orders(without_copies(topic_stream(spark, source_dir)))
-    valid = parsed.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "record_key", "customer_id",
-        F.unix_micros("log_time").alias("arrival_us"),
-        order_reward(F.col("order_sum")).alias("rewards"))
-    rewards = (valid.groupBy("customer_id").applyInPandasWithState(
-        _running_totals, REWARD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    rewards = rewards_of(parse_orders(without_copies(topic_stream(spark, source_dir))))
     queries = [
         _start(rewards, f"{out_dir}/rewards", f"{checkpoint_dir}/rewards", available_now),
         _start(rejects(parse_orders(without_copies(topic_stream(spark, source_dir))), ORDER_TOPIC),

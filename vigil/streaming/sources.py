@@ -25,6 +25,11 @@ def topic_stream(spark: SparkSession, source_dir: str,
             .parquet(source_dir))
 
 
+def record_stream(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """``source`` itself if it streams records already, else the files landed in that folder."""
+    return topic_stream(spark, source) if isinstance(source, str) else source
+
+
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Stream a broker topic with the landed record columns (needs the Kafka connector)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
