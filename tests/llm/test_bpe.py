@@ -42,6 +42,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library, special):
     for i, text in enumerate(texts):
         assert found[i].ids == library.encode(text or "", add_special_tokens=False).ids, text
         assert found[i].decoded == (text or "")
+    both = bpe.encode(spark, rows, special=special, decoded=True, lexicon_share=1e-4).collect()
+    assert sorted(tuple(r) for r in both) == sorted(tuple(r) for r in found.values())
 
 
 def test_empty_table_and_missing_ids(spark):
@@ -78,6 +80,6 @@ def test_lexicon_numbers_its_words_and_shares_their_ends(tmp_path):
 def test_long_texts_are_cut_without_a_change(vocabulary, monkeypatch):
     texts = pa.array([" the cat  sat's\n on <|endoftext|> it" * 50, "é é", None, " a b"])
     whole, first = bpe.split(texts, vocabulary)
-    monkeypatch.setattr(bpe.tx, "SLICE_BYTES", 40)
+    monkeypatch.setattr(bpe, "PART_BYTES", 40)
     parts, again = bpe.split(texts, vocabulary)
     assert parts.equals(whole) and first.tolist() == again.tolist()

@@ -10,7 +10,7 @@ of one word.  The same windows come again and again, so of all windows with the
 id tuples one is aligned, and the result serves for all.
 
 How often an id pair is linked is counted over the whole corpus, in documents.  Texts are
-worked on in chunks of some megabytes, and only the distinct pairs of a chunk are joined with
+worked on in chunks of a megabyte, and only the distinct pairs of a chunk are joined with
 the counts, not those of every document.
 """
 
@@ -34,7 +34,7 @@ from vigil.llm import text as tx
 from vigil.session import materialize
 
 #: Bytes of text in a chunk.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 20
 
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 

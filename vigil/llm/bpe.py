@@ -41,7 +41,10 @@ from vigil.session import new_work_dir
 #: A word belongs in the lexicon if it makes up this share of all words, so it has 2 million words at most.
 LEXICON_SHARE = 5e-7
 #: Words a task counts before it hands them on.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 17
+#: Bytes of text that a task works on at a time, and rows that it decodes.
+PART_BYTES = 1 << 21
+DECODED_ROWS = 512
 #: Words of more bytes are merged one by one, with a queue.
 LONG_WORD = 256
 #: Letters that follow an apostrophe as one word.
@@ -158,7 +161,7 @@ def _cuts(data: bytes) -> Iterator[tuple[int, int]]:
     """Parts of ``data`` of about the size of a slice that together have the same words."""
     at = 0
     while at < len(data):
-        found = SAFE_CUT.search(data, at + tx.SLICE_BYTES) if len(data) - at > 2 * tx.SLICE_BYTES else None
+        found = SAFE_CUT.search(data, at + PART_BYTES) if len(data) - at > 2 * PART_BYTES else None
         end = found.start() if found else len(data)
         yield at, end
         at = end
@@ -361,7 +364,7 @@ def _counted(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
         found.clear()
         return out
 
-    for batch in tx.slices(batches):
+    for batch in tx.slices(batches, size=PART_BYTES):
         counts = split(batch.column("text"), vocabulary)[0].value_counts()
         for word, n in zip(counts.field(0).to_pylist(), counts.field(1).to_pylist(), strict=True):
             found[word] += n
@@ -399,14 +402,29 @@ def word_ids(words: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> pa.Li
     return pa.concat_arrays([known, merged_words(words.take(pa.array(unseen)), vocabulary)]).take(pa.array(place))
 
 
+def _spelled(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """``batches`` with ``decoded``, the text of the ids in column ``ids``."""
+    spelling = pa.array(tokens, pa.large_binary())
+    for whole in batches:
+        for batch in (whole.slice(k, DECODED_ROWS) for k in range(0, len(whole), DECODED_ROWS)):
+            ids = batch.column("ids")
+            taken = spelling.take(ids.flatten())
+            data = (taken.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+            at = np.frombuffer(taken.buffers()[1], np.int64)[ends].tolist()
+            texts = [data[a:b].decode(errors="replace") for a, b in zip(at, at[1:], strict=False)]
+            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+
+
 def encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None = None, special: bool = True,
-           lexicon_share: float = LEXICON_SHARE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+           decoded: bool = False, lexicon_share: float = LEXICON_SHARE, id_column: str = "doc_id",
+           text_column: str = "text") -> DataFrame:
     """The id of every document and ``ids``, its token ids.
 
     They are those that the tokenizers library gives for the file at ``tokenizer_path`` (by
     default ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR).  With ``special``, the
-    file's special strings get their own ids where a text holds them.  A null or empty text
-    has no tokens.
+    file's special strings get their own ids where a text holds them.  With ``decoded``, the text
+    that the ids decode to comes too, as from :func:`decode`.  A null or empty text has no tokens.
     """
     vocabulary = load(tokenizer_path)
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -415,7 +433,7 @@ def encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, vocabulary = mapped(SparkFiles.get(name)), shared.value
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, size=PART_BYTES):
             words, first = split(batch.column("text"), vocabulary, special)
             distinct = words.dictionary_encode()
             ids = word_ids(distinct.dictionary, lexicon, vocabulary).take(distinct.indices)
@@ -424,35 +442,28 @@ def encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None
                 pa.array(ends, pa.int32()), ids.flatten())})
 
     key = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encoded, f"id {key}, ids array<int>").withColumnRenamed("id", id_column)
+    if decoded:
+        found = texts.mapInArrow(lambda batches: _spelled(encoded(batches), shared.value.tokens), f"id {key}, ids array<int>, decoded string")
+    else:
+        found = texts.mapInArrow(encoded, f"id {key}, ids array<int>")
+    return found.withColumnRenamed("id", id_column)
 
 
 def decode(spark: SparkSession, encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its token ids (column ``ids``); no ids give an empty text.
 
-    A column ``decoded`` that is there already makes way.
-    Special tokens are written out.  Bytes that are no UTF-8 become replacement characters.
+    Special tokens are written out.  Bytes that are no UTF-8 become replacement characters.  A
+    column ``decoded`` that is there already makes way.
     """
     tokens = spark.sparkContext.broadcast(token_bytes(_content(tokenizer_path)))
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = pa.array(tokens.value, pa.large_binary())
-        for batch in batches:
-            ids = batch.column("ids")
-            taken = spelling.take(ids.flatten())
-            data = (taken.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-            ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
-            at = np.frombuffer(taken.buffers()[1], np.int64)[ends].tolist()
-            texts = [data[a:b].decode(errors="replace") for a, b in zip(at, at[1:], strict=False)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
-
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(spelled, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+    return encoded.mapInArrow(lambda batches: _spelled(batches, tokens.value),
+                              StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the text they decode to."""
-    texts = decode(spark, encode(spark, spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    texts = encode(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), decoded=True)
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
