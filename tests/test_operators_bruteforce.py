@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vigil.operators import joins, watchlist
 from vigil.operators.graph import connected_components
-from vigil.operators.scan import next_row, number_bucket, running_aggregate
+from vigil.operators.scan import last_value, next_row, number_bucket, running_aggregate
 from vigil.plans.geo import within_radius
 
 
@@ -56,6 +58,40 @@ def test_next_row_matches_lead(spark):
         expected.collect(), key=repr)
 
 
+def test_last_value_matches_one_window(spark):
+    df = spark.createDataFrame([(k, o, v if v > 60 else None) for k, o, v in _skewed_rows()], "k string, o long, v double")
+    expected = df.select("k", "o", F.last("v", ignorenulls=True).over(
+        Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)).alias("last"))
+    got = last_value(df, "v", "last", ["o"], number_bucket(F.col("o"), 97), partition_by=["k"])
+    assert sorted(got.select("k", "o", "last").collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_asof_scan_equals_broadcast_lookup(spark):
+    """Half of all visits and nearly all versions are of one place; many share a log time."""
+    rng = random.Random(3)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    when = lambda: start + dt.timedelta(seconds=rng.randrange(3600))
+    place = lambda: rng.choice(["hot"] * 10 + ["a", "b", "c", "unlisted", None, "a", "b", "c", "a", "b"])
+    visits = spark.createDataFrame([(0, i, when(), place()) for i in range(3000)],
+                                   "kafka_partition int, kafka_offset long, log_time timestamp, location_id string")
+    keys = ["hot"] * 900 + ["a", "b", "c"] * 10
+    changes = spark.createDataFrame(
+        [(0, i, when(), k, i % 7 == 0, k, f"name {i}", 1.0, None) for i, k in enumerate(keys)],
+        "kafka_partition int, kafka_offset long, log_time timestamp, location_key string, deleted boolean, "
+        "location_id string, name string, longitude double, latitude double")
+    versions = watchlist.versions(changes)
+    scanned = joins.asof_join(visits, versions, max_broadcast_rows=0)
+    probed = joins.asof_join(visits, versions)
+    assert scanned.columns == probed.columns
+    assert sorted(scanned.collect(), key=repr) == sorted(probed.collect(), key=repr)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = scanned.where("location_key = 'hot'").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks > 4
+
+
 def _union_find(edges):
     parent = {}
 

@@ -11,6 +11,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators.tables import VersionedTable
@@ -141,6 +142,34 @@ def test_live_lookup_applies_changes_in_order(spark):
     assert got == [(1, "old"), (2, "new")]
 
 
+@pytest.mark.parametrize("partitions", [None, 2])
+def test_live_lookup_finds_the_entry_of_a_lagging_visit(spark, partitions):
+    """Partition 1 comes four micro-batches after its visits were logged, with a restart before it."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    vsrc, wsrc = os.path.join(work, "visits"), os.path.join(work, "watch")
+    k, gone = "1.0:0.0", "2.0:0.0"
+    places = [[_place(0, 1, k, "first"), _place(1, 1, gone, "gone")], [_place(2, 10, k, "second")],
+              [_place(3, 20, k, "third"), _place(4, 20, gone, delete=True)], [_place(5, 30, k, delete=True)]]
+    visits = [[_visit(0, 2, "p", k, 0), _visit(0, 3, "q", k, 0, partition=1)], [_visit(1, 12, "p", k, 1)],
+              [_visit(2, 22, "p", k, 2), _visit(3, 22, "p", gone, 2)], [_visit(4, 32, "p", k, 3)]]
+    run = lambda: salerts.live_watchlist_visits(spark, vsrc, wsrc, work + "/out", work + "/ck", visit_partitions=partitions)
+    for index, (v, w) in enumerate(zip(visits, places)):
+        _land(spark, vsrc, index, v)
+        _land(spark, wsrc, index, w)
+    run()
+    _land(spark, vsrc, 4, [_visit(1, 4, "q", k, 4, partition=1), _visit(2, 5, "q", gone, 4, partition=1),
+                           _visit(3, 10, "q", k, 4, partition=1), _visit(4, 25, "q", k, 4, partition=1),
+                           _visit(5, 25, "q", gone, 4, partition=1), _visit(6, 28, "q", k, 4, partition=1)])
+    run()
+    got = sorted((r.kafka_partition, r.kafka_offset, r.name)
+                 for r in salerts.read_batches(spark, work + "/out/visits").collect())
+    assert got == [(0, 0, "first"), (0, 1, "second"), (0, 2, "third"), (1, 0, "first"), (1, 1, "first"),
+                   (1, 2, "gone"), (1, 3, "second"), (1, 4, "third"), (1, 6, "third")]
+    stored = salerts.BatchState(spark, work + "/ck/state").latest_before("watchlist", 1000)
+    # both partitions are past all changes but the last: that one and the entry before it are left
+    assert stored.count() == (6 if partitions is None else 2)
+
+
 def test_watermarked_alerts_match_exact_stream_without_late_visits(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "src")

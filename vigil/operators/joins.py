@@ -2,8 +2,9 @@
 
 The watchlist side is small next to the visits, but it is not bounded by
 construction, so it is broadcast only after its row count has been checked
-against a limit; above the limit the join is left to a shuffle join, where
-adaptive execution still splits skewed keys.
+against a limit.  Above the limit, lookups of the current entry are left to a
+shuffle join, where adaptive execution splits skewed keys, and as-of lookups
+become an ordered scan.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.scan import last_value, time_bucket
+from vigil.session import materialize
+
+#: Width of the log-time buckets of as-of lookups in a large table.
+_BUCKET_SECONDS = 60
 #: Default row limit under which a lookup table is broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       row_bound: int | None = None) -> DataFrame:
-    """``broadcast(table)`` when it has at most ``max_rows`` rows, else ``table``.
+def is_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, row_bound: int | None = None) -> bool:
+    """Whether ``table`` has at most ``max_rows`` rows.
 
     ``row_bound`` is a known upper bound on the table's rows (for a snapshot,
     the row count of its changelog); when it is within the limit the table
@@ -25,11 +30,13 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     tables are aggregates of a changelog, so this is cheap next to the fact
     side.
     """
-    if row_bound is not None and row_bound <= max_rows:
-        return F.broadcast(table)
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
+    return (row_bound is not None and row_bound <= max_rows) or table.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       row_bound: int | None = None) -> DataFrame:
+    """``broadcast(table)`` when :func:`is_small` says so, else ``table``."""
+    return F.broadcast(table) if is_small(table, max_rows, row_bound) else table
 
 
 def entry_struct(prefix: str = "") -> F.Column:
@@ -69,13 +76,36 @@ def asof_join(visits: DataFrame, versions: DataFrame, on: str = "location_id",
     ``time_col``; while a key is deleted no interval holds it.  A change at
     the same log time as the visit is already in effect.
 
-    This is an equi-join on the key with a range condition: with the
-    versions broadcast, each visit probes only its key's few versions.
+    With few versions this is an equi-join on the key with a range condition:
+    they are broadcast, and each visit probes only its key's few versions.
+    With many, visits and versions go through one ordered scan per key, in which
+    each visit takes the last version before it.  The scan's buckets spread a key
+    with a large share of all visits over many tasks.
     """
-    table = versions.select(
+    found = versions.select(
         "location_key", "valid_from", "valid_to", entry_struct().alias("location"))
-    table = broadcast_if_small(table, max_broadcast_rows, row_bound)
+    if not is_small(found, max_broadcast_rows, row_bound):
+        return _asof_scan(visits, found, on, time_col)
+    table = F.broadcast(found)
     t = F.col(time_col)
     cond = ((visits[on] == table["location_key"]) & (table["valid_from"] <= t)
             & (table["valid_to"].isNull() | (t < table["valid_to"])))
     return visits.join(table, cond, "inner").drop("valid_from", "valid_to")
+
+
+def _asof_scan(visits: DataFrame, versions: DataFrame, on: str, time_col: str) -> DataFrame:
+    """The as-of join by a scan over visits and versions together.
+
+    The scan reads its rows twice, so the decoded visits are written first.
+    """
+    # a version replaced at its own log time was never current; the others of a key differ in valid_from
+    current = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    changes = current.select(F.col("location_key").alias(on), F.col("valid_from").alias(time_col),
+                             F.lit(0).alias("_turn"), F.struct("valid_to", "location").alias("_version"))
+    written = materialize(visits.sparkSession, visits.where(F.col(on).isNotNull() & F.col(time_col).isNotNull()), "asof_join")
+    both = written.withColumn("_turn", F.lit(1)).unionByName(changes, allowMissingColumns=True)
+    seen = last_value(both, "_version", "_current", [time_col, "_turn"],
+                      time_bucket(F.col(time_col), _BUCKET_SECONDS), [on])
+    until = F.col("_current.valid_to")
+    return (seen.where((F.col("_turn") == 1) & F.col("_current").isNotNull() & (until.isNull() | (F.col(time_col) < until)))
+            .select(*visits.columns, F.col(on).alias("location_key"), F.col("_current.location").alias("location")))

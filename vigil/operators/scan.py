@@ -93,6 +93,28 @@ def running_aggregate(df: DataFrame, value: str, out: str, order_by: Sequence[st
     return scanned.where(F.col(_SIDE) == _INSIDE).drop(_BUCKET, _SIDE, "_scan_value", "_scan_all")
 
 
+def last_value(df: DataFrame, value: str, out: str, order_by: Sequence[str], bucket: Column,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out`` = the last ``value`` that isn't null, up to and including the row.
+
+    Rows with a value must have an order of their own within a key; it is null
+    before the first of them.
+    """
+    keys = [*partition_by, _BUCKET]
+    rows = df.withColumn(_BUCKET, bucket)
+    place = F.when(F.col(value).isNotNull(), F.struct(*order_by))
+    summaries = rows.groupBy(*keys).agg(F.max_by(value, place).alias("_scan_last"))
+    earlier = (Window.partitionBy(*partition_by).orderBy(_BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    borders = (summaries.select(*keys, F.last("_scan_last", ignorenulls=True).over(earlier).alias(value))
+               .where(F.col(value).isNotNull()))
+    so_far = (Window.partitionBy(*keys).orderBy(_SIDE, *order_by)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (_with_borders(rows, borders, _BEFORE)
+            .withColumn(out, F.last(value, ignorenulls=True).over(so_far))
+            .where(F.col(_SIDE) == _INSIDE).drop(_BUCKET, _SIDE))
+
+
 def _adjacent_row(df: DataFrame, fields: Sequence[str], order_by: Sequence[str], bucket: Column,
                   partition_by: Sequence[str], prefix: str, side: int) -> DataFrame:
     """Add the fields of the row before or after, as ``side`` says.

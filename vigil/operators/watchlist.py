@@ -9,6 +9,8 @@ copies already removed).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +39,15 @@ def _as_of(changes: DataFrame, as_of) -> DataFrame:
     return changes.where(F.col("log_time") <= F.lit(as_of))
 
 
-def latest_changes(changes: DataFrame, as_of=None) -> DataFrame:
+def latest_changes(changes: DataFrame, as_of=None, fields: Sequence[str] = _ENTRY_FIELDS) -> DataFrame:
     """The last change per key (deletes included), as of a time.
 
     ``max_by`` is an ordinary aggregate, so it combines map-side before the
     shuffle: one row per key and task crosses the network.
     """
-    last = F.max_by(F.struct(*_ENTRY_FIELDS), _arrival())
+    last = F.max_by(F.struct(*fields), _arrival())
     return (_as_of(changes, as_of).groupBy("location_key").agg(last.alias("e"))
-            .select("location_key", *[F.col("e." + c).alias(c) for c in _ENTRY_FIELDS]))
+            .select("location_key", *[F.col("e." + c).alias(c) for c in fields]))
 
 
 def snapshot(changes: DataFrame, as_of=None) -> DataFrame:
@@ -76,6 +78,16 @@ def versions(changes: DataFrame, include_deletes: bool = False) -> DataFrame:
     return out.where(~F.col("deleted")).select(*VERSION_COLUMNS)
 
 
+def changes_since(changes: DataFrame, since) -> DataFrame:
+    """The changes that an as-of lookup at ``since`` or later can still need.
+
+    These are all changes after ``since`` and, for each key, the entry current then.
+    """
+    current = latest_changes(changes.where(F.col("log_time") <= F.lit(since)), fields=[*_ENTRY_FIELDS, *_ARRIVAL[1:]])
+    return (changes.where(F.col("log_time") > F.lit(since))
+            .unionByName(current.where(~F.col("deleted")).select(*changes.columns)))
+
+
 def merge(stored: DataFrame, batch_changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to a stored snapshot table.
 

@@ -13,14 +13,14 @@ micro-batch; the jobs therefore run each micro-batch with ``foreachBatch``:
 3. windows whose end the new clock has reached are emitted, the rest are
    stored as the new open windows.
 
-State (clock, open windows and, for live lookups, the current watchlist) is
+State (clock, open windows and, for live lookups, the watchlist's versions) is
 small and is kept per micro-batch by :class:`vigil.streaming.state.BatchState`;
 outputs are written per micro-batch, so a replayed batch replaces its
 earlier attempt and nothing is lost or repeated after a restart.
 
 Live lookups expect the landing to deliver a watchlist change no later
 (in micro-batches) than the visits logged after it, as time-aligned landing
-files do.
+files do.  Visits may come later than that: see :func:`live_watchlist_visits`.
 """
 
 from __future__ import annotations
@@ -148,31 +148,35 @@ def _as_records(stream: DataFrame, kind: str) -> DataFrame:
     return stream.withColumn("kind", F.lit(kind))
 
 
-def _live_match(spark: SparkSession, state: BatchState, batch_id: int,
-                batch: DataFrame) -> DataFrame:
-    """As-of matches of one micro-batch's visits; stores the updated watchlist.
+def _slowest_partition(state: BatchState, batch_id: int, visits: DataFrame, partitions: int | None):
+    """The log time that every visit partition has reached; null until all of them were heard of."""
+    heard = visits.select("kafka_partition", "log_time")
+    prev = state.latest_before("heard", batch_id)
+    if prev is not None:
+        heard = prev.unionByName(heard)
+    state.write("heard", batch_id, heard.groupBy("kafka_partition").agg(F.max("log_time").alias("log_time")))
+    reached = state.read("heard", batch_id).agg(F.count(F.lit(1)).alias("n"), F.min("log_time").alias("log_time")).first()
+    return reached["log_time"] if partitions is not None and reached["n"] >= partitions else None
+
 
-    Versions are the stored current entries followed by the batch's changes
-    in arrival order; each visit takes the version current at its log time.
-    The stored state is the latest live entry per key.
+def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: DataFrame,
+                visit_partitions: int | None) -> DataFrame:
+    """As-of matches of one micro-batch's visits; stores the updated watchlist versions.
+
+    Versions are those stored followed by the batch's changes in arrival order;
+    each visit takes the version current at its log time.
     """
-    visits = drop_copies(_valid_visits(batch.where(F.col("kind") == "visit").drop("kind")))
+    records = batch.where(F.col("kind") == "visit").drop("kind")
     changes = drop_copies(
         parse_watchlist(batch.where(F.col("kind") == "watchlist").drop("kind"))
-        .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS))
+        .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS)).select(*_CHANGE_ENTRY)
     prev = state.latest_before("watchlist", batch_id)
-    entries = changes.select(*_CHANGE_ENTRY)
     if prev is not None:
-        entries = prev.select(*_CHANGE_ENTRY).unionByName(entries)
-    fields = [c for c in _CHANGE_ENTRY if c != "location_key"]
-    latest = F.max_by(F.struct(*fields), F.struct("log_time", "kafka_partition", "kafka_offset"))
-    # a deleted key needs no state: with no stored version it matches nothing
-    current = (entries.groupBy("location_key").agg(latest.alias("e"))
-               .select("location_key", *[F.col("e." + c).alias(c) for c in fields])
-               .where(~F.col("deleted")))
-    state.write("watchlist", batch_id, current)
-    versions = watchlist.versions(entries)
-    return joins.asof_join(visits, versions).select(*_MATCHED)
+        changes = prev.select(*_CHANGE_ENTRY).unionByName(changes)
+    slowest = _slowest_partition(state, batch_id, records, visit_partitions)
+    needed = changes if slowest is None else watchlist.changes_since(changes, slowest)
+    state.write("watchlist", batch_id, needed)
+    return joins.asof_join(drop_copies(_valid_visits(records)), watchlist.versions(changes)).select(*_MATCHED)
 
 
 def _live_stream(spark: SparkSession, visit_source: str, watchlist_source: str) -> DataFrame:
@@ -182,23 +186,30 @@ def _live_stream(spark: SparkSession, visit_source: str, watchlist_source: str)
 
 
 def live_watchlist_visits(spark: SparkSession, visit_source: str, watchlist_source: str,
-                          out_dir: str, checkpoint_dir: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                          visit_partitions: int | None = None) -> StreamingQuery:
     """Visits matched against a watchlist whose changes apply while the job runs.
 
     Matched visits are appended per micro-batch under ``out_dir/visits``; a
     later change never alters rows already written.
+
+    A visit takes the entry that was current when it was logged, however many
+    micro-batches its partition lags behind.  Replaced and deleted entries are
+    therefore kept.  Give the visit topic's number of partitions as
+    ``visit_partitions`` to keep them only until every partition is past them.
     """
     state = BatchState(spark, checkpoint_dir + "/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matched = _live_match(spark, state, batch_id, batch)
+        batch = batch.persist()
+        matched = _live_match(spark, state, batch_id, batch, visit_partitions)
         (matched.select("kafka_partition", "kafka_offset", "person_id", "ts_ms", "location_key",
                         F.col("location.location_id").alias("location_id"),
                         F.col("location.name").alias("name"),
                         F.col("location.longitude").alias("longitude"),
                         F.col("location.latitude").alias("latitude"))
          .write.mode("overwrite").parquet(f"{out_dir}/visits/batch={batch_id}"))
+        batch.unpersist()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)
@@ -207,17 +218,19 @@ def live_watchlist_visits(spark: SparkSession, visit_source: str, watchlist_sour
 def location_alerts_live(spark: SparkSession, visit_source: str, watchlist_source: str,
                          out_dir: str, checkpoint_dir: str,
                          window_seconds: int = WINDOW_SECONDS, threshold: int = THRESHOLD,
-                         available_now: bool = True) -> StreamingQuery:
-    """Closed-window alerts over visits matched against a live watchlist."""
+                         available_now: bool = True, visit_partitions: int | None = None) -> StreamingQuery:
+    """Closed-window alerts over visits matched as :func:`live_watchlist_visits` does."""
     state = BatchState(spark, checkpoint_dir + "/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matched = _live_match(spark, state, batch_id, batch).persist()
+        batch = batch.persist()
+        matched = _live_match(spark, state, batch_id, batch, visit_partitions).persist()
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
                                  "person_id")
         _person_alerts(alerts).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/batch={batch_id}")
         matched.unpersist()
+        batch.unpersist()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)

@@ -20,6 +20,10 @@ class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
+
+    def _path(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/batch={batch_id}"
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -27,27 +31,45 @@ class BatchState:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
-    def _completed_batches(self, name: str) -> list[int]:
+    def _is_complete(self, name: str, batch_id: int) -> bool:
+        fs, marker = self._fs(self._path(name, batch_id) + "/_SUCCESS")
+        return fs.exists(marker)
+
+    def _stored_batches(self, name: str) -> list[int]:
         fs, path = self._fs(f"{self.root}/{name}")
         if not fs.exists(path):
             return []
-        jvm = self.spark.sparkContext._jvm
-        done = []
-        for status in fs.listStatus(path):
-            child = status.getPath()
-            label = child.getName()
-            if label.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    child, "_SUCCESS")):
-                done.append(int(label.split("=", 1)[1]))
-        return sorted(done)
+        labels = [status.getPath().getName() for status in fs.listStatus(path)]
+        return sorted((int(x.split("=", 1)[1]) for x in labels if x.startswith("batch=")), reverse=True)
+
+    def read(self, name: str, batch_id: int) -> DataFrame:
+        """State ``name`` as ``batch_id`` left it."""
+        return self.spark.read.parquet(self._path(name, batch_id))
 
     def latest_before(self, name: str, batch_id: int) -> DataFrame | None:
-        """State ``name`` as the latest completed batch before ``batch_id`` left it."""
-        earlier = [b for b in self._completed_batches(name) if b < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}/batch={earlier[-1]}")
+        """State ``name`` as the latest completed batch before ``batch_id`` left it.
+
+        That is nearly always the batch just before; the others are only looked
+        through if it has no state.
+        """
+        if batch_id > 0 and self._is_complete(name, batch_id - 1):
+            return self.read(name, batch_id - 1)
+        for earlier in self._stored_batches(name):
+            if earlier < batch_id and self._is_complete(name, earlier):
+                return self.read(name, earlier)
+        return None
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        """Write state ``name`` of ``batch_id`` (replacing a partial earlier attempt)."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+        """Write state ``name`` of ``batch_id`` (replacing a partial earlier attempt).
+
+        A batch starts only when the one before is committed, so no batch will ever
+        read what came before that one.  Such states are removed if this run wrote them.
+        """
+        df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        written = self._written.setdefault(name, [])
+        for old in [b for b in written if b < batch_id - 1]:
+            fs, path = self._fs(self._path(name, old))
+            fs.delete(path, True)
+            written.remove(old)
+        if batch_id not in written:
+            written.append(batch_id)
