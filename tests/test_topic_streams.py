@@ -15,6 +15,7 @@ from vigil.plans import alerts, inputs, rewards
 from vigil.sources.sinks import read_topic_folder, topic_folder
 from vigil.sources.topics import read_topic
 from vigil.streaming import topics
+from vigil.streaming.audit import StreamAudit
 
 
 def _pieces(records, lagging=None):
@@ -78,6 +79,34 @@ def test_reward_records_equal_the_batch_records(spark, sf_small, tmp_path):
     assert read_topic_folder(spark, out, "rejects").count() == every - found.count()
 
 
+def test_stage_counts_equal_the_batch_jobs(spark, sf_small, tmp_path):
+    """Over stops and copies landed again; the counts of a repeated micro-batch replace its first ones."""
+    audit, out = StreamAudit(spark, str(tmp_path / "audit")), str(tmp_path / "out")
+    table = inputs.current_watchlist(spark, sf_small)
+    pieces = [_pieces(read_topic(spark, sf_small, topic)) for topic in ("visit_log", "order_log")]
+    for k, (visits, orders) in enumerate(zip(*pieces)):
+        _landed(visits, str(tmp_path / "visits"), k)
+        _landed(orders, str(tmp_path / "orders"), k)
+        topics.location_alert_topic_stream(spark, str(tmp_path / "visits"), table, topic_folder(out, "alerts"),
+                                           str(tmp_path / "c1"), audit=audit)
+        topics.reward_topic_stream(spark, str(tmp_path / "orders"), topic_folder(out, "rewards"),
+                                   topic_folder(out, "rejects"), str(tmp_path / "c2"), audit=audit)
+    counts = {(r.job, r.stage): r.row_count for r in audit.read().collect()}
+    batch = {r.stage: r.row_count for r in alerts.alert_stage_counts(spark, sf_small).collect()}
+    money = {r.stage: r.row_count for r in rewards.reward_stage_counts(spark, sf_small).collect()}
+    assert counts == {
+        ("alerts", "records"): batch["records"], ("alerts", "matched"): batch["matched"], ("alerts", "kept"): batch["kept"],
+        ("alerts", "closed"): batch["emitted"], ("alerts", "sent"): batch["alerts"],
+        ("rewards", "records"): money["records"], ("rewards", "rejects"): money["rejects"], ("rewards", "sent"): money["rewards"]}
+    assert counts["alerts", "sent"] == read_topic_folder(spark, out, "alerts").count() > 0
+    assert counts["rewards", "sent"] == read_topic_folder(spark, out, "rewards").count() > 0
+    audit.record("rewards", "sent", 0, {"sent": spark.range(0)})
+    audit.record("rewards", "sent", 0, {"sent": spark.range(5)})
+    audit.record("rewards", "sent", 1000, {"sent": spark.range(7)})
+    first = read_topic_folder(spark, out, "rewards").count() - spark.read.parquet(f"{out}/topic=rewards/batch=0").count()
+    assert {r.stage: r.row_count for r in audit.read().where("job = 'rewards'").collect()}["sent"] == first + 12
+
+
 def test_a_repeated_micro_batch_replaces_its_first_attempt(spark, tmp_path):
     write = topic_folder(str(tmp_path), "t")
     write(spark.createDataFrame([("a", "1"), ("b", "2")], "record_key string, record_value string"), 0)

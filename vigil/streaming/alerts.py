@@ -35,6 +35,7 @@ from vigil.operators import joins, watchlist
 from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, WATCHLIST_COLUMNS
 from vigil.sources.topics import drop_copies
+from vigil.streaming.audit import StreamAudit
 from vigil.streaming.sources import record_stream, topic_stream, without_copies
 from vigil.streaming.state import BatchState
 
@@ -48,10 +49,12 @@ _CHANGE_ENTRY = ["location_key", "deleted", "location_id", "name", "longitude",
 
 
 def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, matched: DataFrame,
-                    window_seconds: int, threshold: int, group_col: str) -> DataFrame:
+                    window_seconds: int, threshold: int, group_col: str,
+                    stages: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run the close rules for one micro-batch of matched visits; return its alerts.
 
-    ``matched`` holds one row per record with ``_MATCHED`` columns.
+    ``matched`` holds one row per record with ``_MATCHED`` columns.  The visits
+    kept and the groups closed are put into ``stages``, if given.
     """
     prev_clock_df = state.latest_before("clock", batch_id)
     prev_clock = prev_clock_df.first()["clock_ms"] if prev_clock_df is not None else None
@@ -75,6 +78,8 @@ def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, match
         still_open = pending.where(F.col("window_end_ms") > F.lit(new_clock))
     state.write("open", batch_id, still_open)
     state.write("clock", batch_id, spark.createDataFrame([(new_clock,)], "clock_ms bigint"))
+    if stages is not None:
+        stages |= {"kept": kept, "closed": closed.select(group_col, "window_start_ms").distinct()}
     return window_lists(closed.drop("window_start_ms", "window_end_ms"), group_col,
                         window_seconds, min_count=threshold + 1)
 
@@ -125,23 +130,35 @@ def location_alerts_stream(spark: SparkSession, visit_source: str, watchlist_tab
 def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_table: DataFrame,
                          write: Callable[[DataFrame, int], None], checkpoint_dir: str,
                          group_col: str = "person_id", window_seconds: int = WINDOW_SECONDS,
-                         threshold: int = THRESHOLD, available_now: bool = True) -> StreamingQuery:
-    """Hand the alerts of each micro-batch to ``write``, with the micro-batch's number."""
+                         threshold: int = THRESHOLD, available_now: bool = True,
+                         audit: StreamAudit | None = None) -> StreamingQuery:
+    """Hand the alerts of each micro-batch to ``write``, with the micro-batch's number.
+
+    ``audit`` gets the counts of records, matched and kept visits, closed groups and
+    alerts sent, as job ``alerts``.
+    """
     state = BatchState(spark, checkpoint_dir + "/state")
     table = joins.broadcast_if_small(watchlist_table.select(
         "location_key", joins.entry_struct().alias("location")))
-    visits = _valid_visits(without_copies(record_stream(spark, visit_source)))
+    parsed = parse_visits(without_copies(record_stream(spark, visit_source))).select(*VISIT_COLUMNS, "reason")
+    if audit:
+        audit.start("alerts", "all", ["records", "matched", "kept", "closed", "sent"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = drop_copies(batch)
-        matched = batch.join(table, batch["location_id"] == table["location_key"], "inner")
+        records = batch.persist() if audit else batch
+        visits = drop_copies(records.where(F.col("reason").isNull()))
+        matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
         matched = matched.select(*_MATCHED).persist()
+        stages = {"records": records, "matched": matched}
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
-                                 group_col)
+                                 group_col, stages).persist()
         write(alerts, batch_id)
-        matched.unpersist()
+        if audit:
+            audit.record("alerts", "all", batch_id, stages | {"sent": alerts})
+        for rows in (alerts, matched, records):
+            rows.unpersist()
 
-    return _run(visits, handle, checkpoint_dir, available_now)
+    return _run(parsed, handle, checkpoint_dir, available_now)
 
 
 def _as_records(stream: DataFrame, kind: str) -> DataFrame:

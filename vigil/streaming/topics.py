@@ -27,6 +27,7 @@ from vigil.plans.rewards import encode_rewards
 from vigil.sources.decode import VISIT_COLUMNS, parse_orders, parse_visits, rejects
 from vigil.sources.topics import ORDER_TOPIC
 from vigil.streaming.alerts import THRESHOLD, WINDOW_SECONDS, closed_alerts_stream
+from vigil.streaming.audit import StreamAudit
 from vigil.streaming.rewards import rewards_of
 from vigil.streaming.sources import record_stream, without_copies
 
@@ -102,19 +103,44 @@ def keyed_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watch
 
 
 def location_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watchlist_table: DataFrame, write: Writer,
-                                checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Each closed window's person alert as one record, keyed by person and window."""
+                                checkpoint_dir: str, available_now: bool = True,
+                                audit: StreamAudit | None = None) -> StreamingQuery:
+    """Each closed window's person alert as one record, keyed by person and window.
+
+    ``audit`` gets the counts of each stage as job ``alerts``.
+    """
     return closed_alerts_stream(spark, visits, watchlist_table, lambda alerts, batch_id: write(encode_alerts(alerts), batch_id),
-                                checkpoint_dir, available_now=available_now)
+                                checkpoint_dir, available_now=available_now, audit=audit)
 
 
 def reward_topic_stream(spark: SparkSession, orders: str | DataFrame, write: Writer, write_rejects: Writer,
-                        checkpoint_dir: str, available_now: bool = True) -> list[StreamingQuery]:
+                        checkpoint_dir: str, available_now: bool = True,
+                        audit: StreamAudit | None = None) -> list[StreamingQuery]:
     """Each valid order's reward and the customer's total so far, keyed as the order was.
 
     Invalid orders go to ``write_rejects`` with the reason.  An order that comes late
-    still counts, from then on.
+    still counts, from then on.  ``audit`` gets the counts of records, rejects and
+    rewards sent as job ``rewards``; records are rejects plus rewards, or some were lost.
     """
     parsed = lambda: parse_orders(without_copies(record_stream(spark, orders)))
-    return [_run(encode_rewards(rewards_of(parsed())), write, checkpoint_dir + "/rewards", available_now),
-            _run(rejects(parsed(), ORDER_TOPIC), write_rejects, checkpoint_dir + "/rejects", available_now)]
+    if audit:
+        audit.start("rewards", "sent", ["sent"])
+        audit.start("rewards", "rejects", ["records", "rejects"])
+
+    def send(records: DataFrame, batch_id: int) -> None:
+        records = records.persist()
+        write(records, batch_id)
+        audit.record("rewards", "sent", batch_id, {"sent": records})
+        records.unpersist()
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rejected = rejects(batch, ORDER_TOPIC)
+        write_rejects(rejected, batch_id)
+        audit.record("rewards", "rejects", batch_id, {"records": batch, "rejects": rejected})
+        batch.unpersist()
+
+    rewards = encode_rewards(rewards_of(parsed()))
+    return [_run(rewards, send if audit else write, checkpoint_dir + "/rewards", available_now),
+            _run(parsed() if audit else rejects(parsed(), ORDER_TOPIC), reject if audit else write_rejects,
+                 checkpoint_dir + "/rejects", available_now)]
