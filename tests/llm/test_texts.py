@@ -1,8 +1,10 @@
 """License texts, text statistics and chat windows against plain Python."""
 
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -40,6 +42,47 @@ def test_statistics_and_outliers(spark):
     assert outliers.outliers(spark, table(spark, [])).count() == 0
 
 
+def least_determinant(x, prior):
+    """The minimum covariance determinant of one group's rows, in plain NumPy."""
+    floor = np.diag(np.square(list(outliers.FEATURES.values())))
+    distance = lambda mean, cov: np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov + floor), x - mean)
+    rank = lambda values, share: np.sort(values, axis=0)[max(0, math.ceil(share * len(values)) - 1)]
+    median, wide = rank(x, 0.5), np.diag(((rank(x, 0.75) - rank(x, 0.25)) / outliers.QUARTILES) ** 2)
+    ends = []
+    for mean, cov in ((median, 0 * wide), (median, wide), (x.mean(axis=0), np.cov(x.T, bias=True).reshape(4, 4))):
+        last = math.inf
+        while True:
+            far = distance(mean, cov)
+            part = x[far <= rank(far, outliers.CENTRAL)]
+            share = prior["n"] / (len(part) + prior["n"])
+            apart = prior["mean"] - part.mean(axis=0)
+            new = (part.mean(axis=0) + share * apart,
+                   np.cov(part.T, bias=True).reshape(4, 4) * (1 - share) + prior["cov"] * share + share * (1 - share) * np.outer(apart, apart))
+            det = np.linalg.slogdet(new[1] + floor)[1]
+            if not det < last - outliers.LEAST_FALL:
+                break
+            (mean, cov), last = new, det
+        ends.append((last, len(ends), mean, cov))
+    _, _, mean, cov = min(ends, key=lambda e: e[:2])
+    far = distance(mean, cov)
+    scale = (len(x) * max(rank(far, 0.5) / outliers.MIDDLE, 1) + prior["n"] * prior["scale"]) / (len(x) + prior["n"])
+    return {"mean": mean, "cov": cov, "scale": scale, "n": 50}, far / scale
+
+
+def test_distances_equal_the_least_determinant(spark):
+    """One large source with a fifth of junk, one small source, and a source of a single text."""
+    pick = random.Random(4)
+    texts = [" ".join(w + "*" * (k % 5 == 0) * pick.randint(0, 3) + "ab" * pick.randint(0, 1 + k % 3) for w in prose(k, 60 + k).split()) for k in range(150)]
+    source = lambda k: "large" if k < 130 else "small" if k < 149 else None
+    rows = [(k, text, "en", source(k), None, None) for k, text in enumerate(texts)]
+    found = {r.doc_id: r.distance for r in outliers.outliers(spark, table(spark, rows)).collect()}
+    x = np.array([[math.log(c / n), math.sqrt(s / c), again / n, d / (d + 5)] for n, c, s, d, again in map(statistics, texts)])
+    language, _ = least_determinant(x, {"mean": np.zeros(4), "cov": np.zeros((4, 4)), "scale": 1, "n": 0})
+    for name in ("large", "small", None):
+        mine = [k for k in range(150) if source(k) == name]
+        assert [found[k] for k in mine] == pytest.approx(list(least_determinant(x[mine], language)[1]), rel=1e-6)
+
+
 @pytest.mark.parametrize("text", [r"\### Assistant: </turn> ok", "\\", "</turn", "\n</turn>\n<turn user>\n", r"\\</turn>\<turn", "", "é"])
 def test_turns_read_back(text):
     turns = [{"role": role, "text": text} for role in ("user", "assistant", r"a>b\c")]

@@ -1,10 +1,16 @@
 """Documents whose statistics are far from what is usual for their language and source.
 
 Fixed limits drop texts that are too short or repeat themselves.  For the rest, each
-group of documents gets a robust centre and covariance of its text statistics, so
-that junk within the group doesn't widen them: the minimum covariance determinant.
-From medians on, each step keeps the most central three quarters of the group and
-estimates anew from these alone.  Documents beyond a Mahalanobis distance go.
+language and source gets a robust centre and covariance of its text statistics, so
+that junk within it doesn't widen them: the minimum covariance determinant, the
+estimate from those three quarters of the documents that spread least.  Documents
+beyond a Mahalanobis distance go.
+
+The search begins from several rough estimates.  Each step takes the three quarters
+nearest to the last estimate and estimates anew from these alone, which can only lower
+the determinant; it ends when the determinant stops falling, and the lowest is kept.
+A source is drawn towards its language as if it had some more documents of the
+language's kind, which matters for small sources only.
 
 All steps are DataFrame aggregations over a narrow table of statistics.
 """
@@ -25,9 +31,16 @@ FEATURES = {
 }
 #: Three quarters of a group, the most central ones, make its estimate.
 CENTRAL = 0.75
-STEPS = 3
+#: A step that lowers the logarithm of the determinant by less is the last.
+LEAST_FALL = 0.001
 #: Median of a chi-square variable with as many degrees of freedom as there are features.
 MIDDLE = 3.357
+#: Distance between the quartiles of a standard normal variable.
+QUARTILES = 1.349
+
+_N = len(FEATURES)
+#: Places of a covariance's lower triangle in the array that holds it.
+_PAIRS = [(i, j) for i in range(_N) for j in range(i + 1)]
 
 REPEATED_WORDS = """
     transform(array(if(size(w) < 3, cast(array() AS array<bigint>),
@@ -65,77 +78,123 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 def _distance(rows: DataFrame) -> Column:
     """Squared Mahalanobis distance of the array ``x`` from ``mean`` under the triangular factor ``factor``."""
     solved: list[Column] = []
-    for i in range(len(FEATURES)):
+    for i in range(_N):
         rest = rows["x"][i] - rows["mean"][i]
         for j, y in enumerate(solved):
-            rest = rest - rows["factor"][i][j] * y
-        solved.append(rest / rows["factor"][i][i])
+            rest = rest - rows["factor"][_PAIRS.index((i, j))] * y
+        solved.append(rest / rows["factor"][_PAIRS.index((i, i))])
     return sum((y * y for y in solved), F.lit(0.0))
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of ``x`` for each group."""
-    n, floor = len(FEATURES), list(FEATURES.values())
-    groups = rows.groupBy("group").agg(
-        F.array(*(F.avg(F.col("x")[i]) for i in range(n))).alias("mean"),
-        *(F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
-    for i in range(n):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") + (floor[i] ** 2 if i == j else 0.0)
-            for k in range(j):
-                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            groups = groups.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return groups.select("group", "mean", F.array(*(
-        F.array(*(F.col(f"l{i}{j}") for j in range(i + 1))) for i in range(n))).alias("factor"))
+def _moments() -> list[Column]:
+    x = [F.col("x")[i] for i in range(_N)]
+    return [F.array(*map(F.avg, x)).alias("mean"), F.array(*(F.covar_pop(x[i], x[j]) for i, j in _PAIRS)).alias("cov")]
+
+
+def _with_factor(models: DataFrame) -> DataFrame:
+    """Add the Cholesky factor of ``cov``, widened by the least spreads, and the logarithm of its determinant."""
+    floor = list(FEATURES.values())
+    out = models
+    for place, (i, j) in enumerate(_PAIRS):
+        rest = F.col("cov")[place] + (floor[i] ** 2 if i == j else 0.0)
+        for k in range(j):
+            rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        out = out.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
+    return out.select(*models.columns, F.array(*(F.col(f"l{i}{j}") for i, j in _PAIRS)).alias("factor"),
+                      sum((2 * F.log(f"l{i}{i}") for i in range(_N)), F.lit(0.0)).alias("log_det"))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three rough estimates a group: medians with the least spreads, or with quartiles, and the plain covariance."""
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_N)]
+    median = F.array(*(F.col(f"q{i}")[1] for i in range(_N)))
+    wide = F.array(*(F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / QUARTILES, F.lit(2.0)) if i == j else F.lit(0.0) for i, j in _PAIRS))
+    none = F.array(*(F.lit(0.0) for _ in _PAIRS))
+    starts = [(median, none), (median, wide), (F.col("mean"), F.col("cov"))]
+    return rows.groupBy("group").agg(*_moments(), *quartiles).select("group", F.explode(F.array(*(
+        F.struct(F.lit(k).alias("start"), mean.alias("mean"), cov.alias("cov")) for k, (mean, cov) in enumerate(starts)))).alias("s")
+    ).select("group", "s.*")
 
 
-def _with_quantile(spark: SparkSession, rows: DataFrame, model: DataFrame, share: float) -> DataFrame:
-    """Add to each group's model the distance within which ``share`` of its rows lie.
+def _drawn(n: Column, more: Column) -> tuple[Column, Column]:
+    """Mean and covariance of ``n`` documents (``mean``, ``cov``) with ``more`` documents (``prior.mean``, ``prior.cov``)."""
+    share = more / (n + more)
+    apart = [F.col("prior.mean")[i] - F.col("mean")[i] for i in range(_N)]
+    return (F.array(*(F.col("mean")[i] + share * apart[i] for i in range(_N))),
+            F.array(*(F.col("cov")[place] * (1 - share) + F.col("prior.cov")[place] * share + share * (1 - share) * apart[i] * apart[j]
+                      for place, (i, j) in enumerate(_PAIRS))))
 
-    It is written, one row a group, so that large groups are never shuffled to meet it.
+
+def minimum_covariance(spark: SparkSession, rows: DataFrame, priors: DataFrame) -> DataFrame:
+    """``group, mean, cov, factor, scale`` of the least determinant found for each group of ``rows``.
+
+    ``priors`` has ``group`` and ``prior``, a struct of ``mean, cov, scale`` and ``n``, the
+    number of documents it counts for.  A distance divided by ``scale`` is as large as in
+    a normal distribution.
+
+    Models have a few rows a group and are written, so that large groups are never
+    shuffled to meet them.
     """
-    model = materialize(spark, model, "outliers")
-    near = rows.join(model, "group")
-    limit = near.select("group", _distance(near).alias("distance")).groupBy("group").agg(
-        F.percentile_approx("distance", share, 1000).alias("limit"))
-    return materialize(spark, model.join(limit, "group"), "outliers")
-
-
-def distances(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``id`` and ``distance``, the squared robust distance of ``x`` within ``group``."""
-    n, floor = len(FEATURES), list(FEATURES.values())
-    middle = rows.groupBy("group").agg(F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n))).alias("mean"))
-    axes = F.array(*(F.array(*(F.lit(floor[i] if i == j else 0.0) for j in range(i + 1))) for i in range(n)))
-    model = middle.withColumn("factor", axes)
-    for _ in range(STEPS):
-        model = _with_quantile(spark, rows, model, CENTRAL)
-        near = rows.join(model, "group")
-        model = _estimate(near.where(_distance(near) <= F.col("limit")))
+    keys = ["group", "start"]
+    more = F.col("prior.n")
+    models = materialize(spark, _with_factor(_starts(rows)).join(priors, "group").withColumns(
+        {"log_det": F.lit(float("inf")), "moving": F.lit(True)}), "outliers")
+    while not models.where("moving").isEmpty():
+        near = rows.join(models.where("moving").select(*keys, "mean", "factor"), "group")
+        limits = near.select(*keys, _distance(near).alias("distance")).groupBy(*keys).agg(
+            F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))
+        limited = materialize(spark, models.where("moving").select(*keys, "mean", "factor").join(limits, keys), "outliers")
+        near = rows.join(limited, "group")
+        central = near.where(_distance(near) <= F.col("limit")).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_moments())
+        mean, cov = _drawn(F.col("n"), more)
+        found = _with_factor(central.join(models.select(*keys, "prior"), keys).select(*keys, mean.alias("mean"), cov.alias("cov")))
+        new = found.select(*keys, F.struct("mean", "cov", "factor", "log_det").alias("new"))
+        falls = F.coalesce(F.col("new.log_det") < F.col("log_det") - LEAST_FALL, F.lit(False))
+        models = materialize(spark, models.join(new, keys, "left").select(
+            *keys, "prior", *(F.when(falls, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ("mean", "cov", "factor", "log_det")),
+            falls.alias("moving")), "outliers")
+    best = materialize(spark, models.groupBy("group").agg(F.min_by(F.struct("mean", "cov", "factor", "prior"), F.struct("log_det", "start")).alias("m"))
+                       .select("group", "m.*"), "outliers")
+    near = rows.join(best, "group")
     # the central part is narrower than the whole; its median distance says by how much
-    far = rows.join(_with_quantile(spark, rows, model, 0.5), "group")
-    return far.select("id", (_distance(far) / F.greatest(F.col("limit") / MIDDLE, F.lit(1.0))).alias("distance"))
+    middle = near.select("group", _distance(near).alias("distance")).groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("distance", 0.5, 1000).alias("middle"))
+    own = F.greatest(F.col("middle") / MIDDLE, F.lit(1.0))
+    return materialize(spark, best.join(middle, "group").select(
+        "group", "mean", "cov", "factor", ((F.col("n") * own + more * F.col("prior.scale")) / (F.col("n") + more)).alias("scale")), "outliers")
 
 
 def outliers(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", limit: float = 23.5,
-             least_group: int = 50) -> DataFrame:
+             language_weight: float = 50.0) -> DataFrame:
     """The id of every document with its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of them
-    repeated; the others are compared within their language and source, where null is a
-    value of its own.  Sources with fewer than ``least_group`` such documents in a
-    language are taken together.  ``kept`` is false for failed documents and beyond ``limit``,
-    which by default one document in 10,000 of a normal distribution exceeds.
+    repeated; they have no distance.  The others are compared within their language and
+    source, where null is a value of its own.  The language as a whole counts for
+    ``language_weight`` documents of each source.  ``kept`` is false for failed documents
+    and beyond ``limit``, which by default one document in 10,000 of a normal
+    distribution exceeds.
     """
-    rows = materialize(spark, with_statistics(documents.select(F.col(id_column).alias("id"), "text", "lang", "source"))
-                       .drop("text").withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")), "outliers")
-    passed = rows.where("NOT base_failed").select("id", "lang", "source", F.array(*map(F.expr, FEATURES)).alias("x"))
     key = lambda *columns: F.to_json(F.array(*(F.col(c).cast("string") for c in columns)))
-    sizes = materialize(spark, passed.groupBy(key("lang", "source").alias("group")).count(), "outliers")
-    grouped = passed.withColumn("group", key("lang", "source")).join(sizes, "group").select(
-        "id", "x", F.when(F.col("count") >= least_group, F.col("group")).otherwise(key("lang")).alias("group"))
-    far = distances(spark, materialize(spark, grouped, "outliers")).groupBy("id").agg(F.max("distance").alias("distance"))
-    return rows.join(far, "id", "left").drop("lang", "source").withColumn(
-        "kept", ~F.col("base_failed") & (F.col("distance") <= limit)).withColumnRenamed("id", id_column)
+    rows = materialize(spark, with_statistics(documents.select(F.col(id_column).alias("id"), "text", "lang", "source"))
+                       .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+                       .withColumns({"x": F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))),
+                                     "language": key("lang"), "group": key("lang", "source")})
+                       .drop("text", "lang", "source"), "outliers")
+    passed = rows.where("NOT base_failed")
+    prior = lambda mean, cov, scale, n: F.struct(mean.alias("mean"), cov.alias("cov"), scale.alias("scale"), F.lit(float(n)).alias("n"))
+    zeros = lambda n: F.array(*(F.lit(0.0) for _ in range(n)))
+    languages = minimum_covariance(
+        spark, passed.select(F.col("language").alias("group"), "x"),
+        passed.select(F.col("language").alias("group")).distinct().withColumn("prior", prior(zeros(_N), zeros(len(_PAIRS)), F.lit(1.0), 0)))
+    priors = passed.select("language", "group").distinct().join(
+        languages.select(F.col("group").alias("language"), prior(F.col("mean"), F.col("cov"), F.col("scale"), language_weight).alias("prior")),
+        "language").drop("language")
+    models = minimum_covariance(spark, passed.select("group", "x"), priors)
+    far = rows.join(models, "group", "left")
+    return (far.withColumn("distance", _distance(far) / F.col("scale"))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(False)))
+            .drop("x", "language", "group", "mean", "cov", "factor", "scale").withColumnRenamed("id", id_column))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
