@@ -23,6 +23,45 @@ def test_licenses(spark):
     assert licenses.licenses(table(spark, [])).count() == 0
 
 
+def every_stretch(words, wanted, least, longest):
+    """Matches by a look at every stretch of ``words``."""
+    begin = 0
+    while True:
+        matching = []
+        for start in range(begin, len(words)):
+            for end in range(start + 1, min(start + longest, len(words)) + 1):
+                count = len(wanted.intersection(words[start:end]))
+                if count >= least and words[start] in wanted and words[start] not in words[start + 1:end]:
+                    matching.append((-count, end - start, start, end))
+        if not matching:
+            return
+        first = min(end for *_, end in matching)
+        count, _, start, end = min(m for m in matching if m[2] < first)
+        yield start, end, -count / len(wanted)
+        begin = end
+
+
+def test_every_place_of_a_notice_is_found(spark):
+    """Notices with words lost, changed and repeated, side by side and among their own words, as made-up text."""
+    notices = {"long": "anyone may copy and sell copies of this work if this notice stays in all copies", "short": "free for all"}
+    pick, texts = random.Random(8), ["", notices["long"] + " " + notices["long"], "free for all for free all all for"]
+    for _ in range(40):
+        words = []
+        while len(words) < 120:
+            part = [w for w in notices[pick.choice(["long", "short"])].split() if pick.random() > 0.08]
+            words += part + pick.choices([*part, "other", "words"], k=pick.randint(0, 12))
+        texts.append(" ".join(words))
+    got = {r.doc_id: r for r in licenses.licenses(table(spark, documents(texts)), notices=notices).collect()}
+    for k, text in enumerate(texts):
+        expected = []
+        for label, notice in notices.items():
+            n, wanted = len(notice.split()), set(notice.split())
+            expected += [(start, end, label, share) for start, end, share in every_stretch(
+                text.split(), wanted, math.ceil(0.8 * len(wanted)), math.ceil(n / 0.8))]
+        assert [(b.start, b.end, b.label, b.share) for b in got[k].blocks] == sorted(expected)
+    assert len(got[1].blocks) == 2 and sum(len(r.blocks) for r in got.values()) > 100
+
+
 def statistics(text):
     w = [x.decode() for x in (text or "").encode().split()]
     count = Counter(tuple(w[k:k + 3]) for k in range(len(w) - 2))
