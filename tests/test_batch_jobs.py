@@ -120,6 +120,13 @@ FROM matched a JOIN matched b
     assert got == expected
 
 
+def test_contact_joins_send_no_side_through_the_driver(spark, sf_small):
+    """Both sides hold people or visits, however small the tables at hand."""
+    for job in (contacts.co_visit_links, contacts.contact_clusters):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_partition_clock_alerts_are_closed_alerts_when_one_partition(spark, sf_small):
     one = contacts.location_alerts_partition_clock(spark, sf_small, partitions=1).drop(
         "clock_partition")

@@ -6,7 +6,8 @@ a group-by and a join, the number of rounds grows with the logarithm of the
 component size, and each node ends up linked to the least node of its
 component.  Minimums are aggregates, so a node of huge degree costs one
 partial aggregate per task rather than one task.  Each round's edges are
-checkpointed to cut the lineage.
+checkpointed to cut the lineage.  Every join has a row per node on both sides,
+so all are merge joins: a broadcast would gather the nodes in the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_directions(edges)
     low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn(
         "m", F.least("m", "u"))
-    return (both.join(low, "u").where(F.col("v") > F.col("u"))
+    return (both.join(low.hint("merge"), "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -35,7 +36,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the least of them."""
     down = (_both_directions(edges).where(F.col("v") <= F.col("u")))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    linked = down.join(low.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = low.select("u", F.col("m").alias("v"))
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
@@ -47,9 +48,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
     ``component`` is the least node (in the column's ordering) of the node's
     component; self-loops and repeated edges are allowed.
     """
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct()
+    edges = edges.select("u", "v").distinct()
     if checkpoint:
-        current = current.checkpoint()
+        edges = edges.checkpoint()
+    current = edges.where(F.col("u") != F.col("v"))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current))
         if checkpoint:
@@ -63,7 +65,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
     else:
         raise RuntimeError("connected components did not converge")
     # after convergence every edge joins a node to its component's least node
-    nodes = _both_directions(edges.select("u", "v")).select(F.col("u").alias("node")).distinct()
+    nodes = _both_directions(edges).select(F.col("u").alias("node")).distinct()
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(labels, "node", "left").select(
+    return nodes.join(labels.hint("merge"), "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))

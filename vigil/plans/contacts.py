@@ -26,15 +26,16 @@ def co_visit_links(spark: SparkSession, base: str,
 
     Everyone present at a watched location within one window is linked to
     the group's least person id, a star that connects the group exactly as
-    all its pairs would, without emitting the pairs.
+    all its pairs would, without emitting the pairs.  Both sides of the join
+    grow with the visits, so neither is broadcast.
     """
-    present = (inputs.matched_visits(spark, base, dedupe=False)
-               .select("location_key", "person_id",
-                       window_start_ms(F.col("ts_ms"), window_seconds).alias("ws"))
-               .distinct())
+    present = materialize(spark, inputs.matched_visits(spark, base, dedupe=False)
+                          .select("location_key", "person_id",
+                                  window_start_ms(F.col("ts_ms"), window_seconds).alias("ws"))
+                          .distinct(), "co_visits")
     leaders = present.groupBy("location_key", "ws").agg(
-        F.min("person_id").alias("leader"), F.countDistinct("person_id").alias("people"))
-    return (present.join(leaders.where(F.col("people") > 1), ["location_key", "ws"])
+        F.min("person_id").alias("leader"), F.count("person_id").alias("people"))
+    return (present.join(leaders.where(F.col("people") > 1).hint("merge"), ["location_key", "ws"])
             .where(F.col("person_id") != F.col("leader"))
             .select(F.col("person_id").alias("u"), F.col("leader").alias("v")))
 
@@ -45,7 +46,7 @@ def contact_clusters(spark: SparkSession, base: str,
     ensure_checkpoint_dir(spark)
     comps = connected_components(co_visit_links(spark, base, window_seconds))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
+    return comps.join(sizes.hint("merge"), "component").select(
         F.col("node").alias("person_id"), F.col("component").alias("cluster_id"),
         "cluster_size")
 
