@@ -58,6 +58,14 @@ def test_order_rewards_stream_survives_restart(spark):
     assert spark.read.parquet(work + "/out/rejects").count() == 1
 
 
+def test_order_totals_need_no_step_per_customer(spark):
+    """The only keyed state is that of copy removal; totals are a scan over each micro-batch."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    _land(spark, work + "/src", 0, [_order(0, 0, 100, "10.2"), _order(1, 1, 101, "10.2")])
+    rewards = srewards.order_rewards_stream(spark, work + "/src", work + "/out", work + "/ck")[0]
+    assert [step["operatorName"] for step in rewards.lastProgress["stateOperators"]] == ["dedupe"]
+
+
 def test_balances_stream_upserts(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "src")

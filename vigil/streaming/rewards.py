@@ -1,77 +1,78 @@
 """Streaming order rewards and reward balances.
 
-``order_rewards_stream`` keeps each customer's running total in Spark's
-state store (``applyInPandasWithState``): every order yields one row when it
-arrives, totals never expire, and a restart from the checkpoint continues
-exactly where the last committed micro-batch ended.
+``order_rewards_stream`` sums each micro-batch with the two-level scan of the
+batch job and keeps the customers' balances for the next one: every order
+yields one row when it arrives, totals never expire, and a restart from the
+checkpoint continues exactly where the last committed micro-batch ended.
 ``reward_balances_stream`` is a streaming aggregation in update mode whose
 changed rows are upserted into a stored balance table.
 """
 
 from __future__ import annotations
 
-import decimal
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vigil.functions.money import TOTAL_TYPE, order_reward
 from vigil.operators.tables import VersionedTable
+from vigil.plans.rewards import REWARD_COLUMNS, merge_balances, running_rewards
 from vigil.sources.decode import parse_orders, rejects
 from vigil.sources.topics import ORDER_TOPIC, drop_copies
-from vigil.streaming.sources import topic_stream, without_copies
+from vigil.streaming.sources import record_stream, without_copies
+from vigil.streaming.state import BatchState
 
-REWARD_SCHEMA = ("kafka_partition int, kafka_offset bigint, record_key string, "
-                 "customer_id bigint, rewards decimal(20,5), total_rewards decimal(30,5)")
-# total as exact decimal text
-_STATE_SCHEMA = "total string"
+_NO_BALANCES = "customer_id bigint, total_rewards decimal(30,5), orders bigint, last_log_time timestamp"
 
 
-def _running_totals(key, frames, state):
-    """Add each order of one customer, in arrival order, to its stored total.
+def _valid_orders(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(
+        "kafka_partition", "kafka_offset", "log_time", "record_key", "order_id", "customer_id", "order_sum")
 
-    An order that comes late, from a partition behind the others, counts when it comes.
+
+def rewards_stream(spark: SparkSession, orders: DataFrame, write: Callable[[DataFrame, int], None],
+                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Hand the rewards of each micro-batch of parsed orders to ``write``, with its number.
+
+    Totals continue from the balances that the micro-batch before left.  An order that
+    comes late, from a partition behind the others, counts when it comes.
     """
-    total = decimal.Decimal(state.get[0]) if state.exists else decimal.Decimal(0)
-    batch = pd.concat(list(frames), ignore_index=True)
-    batch = batch.sort_values(["arrival_us", "kafka_partition", "kafka_offset"])
-    batch["total_rewards"] = [total := total + reward for reward in batch["rewards"]]
-    state.update((str(total),))
-    yield batch.assign(customer_id=key[0])[["kafka_partition", "kafka_offset", "record_key",
-                                            "customer_id", "rewards", "total_rewards"]]
-
-
-def rewards_of(orders: DataFrame) -> DataFrame:
-    """Rewards of a stream of parsed orders, with each customer's running total as state."""
-    # the per-customer function runs in Python workers; send it by value so
-    # they need pandas but not this package on their path
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    valid = orders.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "record_key", "customer_id",
-        F.unix_micros("log_time").alias("arrival_us"),
-        order_reward(F.col("order_sum")).alias("rewards"))
-    return valid.groupBy("customer_id").applyInPandasWithState(
-        _running_totals, REWARD_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def order_rewards_stream(spark: SparkSession, source_dir: str, out_dir: str,
+    state = BatchState(spark, checkpoint_dir + "/balances")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        prior = state.latest_before("customers", batch_id)
+        if prior is None:
+            prior = spark.createDataFrame([], _NO_BALANCES)
+        write(running_rewards(batch, prior=prior).select(*REWARD_COLUMNS), batch_id)
+        state.write("customers", batch_id, merge_balances(prior, batch))
+        batch.unpersist()
+
+    writer = _valid_orders(orders).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def order_rewards_stream(spark: SparkSession, source_dir: str | DataFrame, out_dir: str,
                          checkpoint_dir: str, available_now: bool = True
                          ) -> list[StreamingQuery]:
     """Start the rewards query and its rejects query over a landed order stream.
 
-    Rewards are appended to ``out_dir/rewards`` keyed by the input record
-    key; invalid records go to ``out_dir/rejects``.  With ``available_now``
+    Rewards are written to ``out_dir/rewards``, a folder per micro-batch, keyed
+    by the input record key; invalid records go to ``out_dir/rejects``.  With ``available_now``
     both queries process what is available and are awaited.
     """
-    rewards = rewards_of(parse_orders(without_copies(topic_stream(spark, source_dir))))
+    def write(rewards: DataFrame, batch_id: int) -> None:
+        rewards.write.mode("overwrite").parquet(f"{out_dir}/rewards/batch={batch_id}")
+
     queries = [
-        _start(rewards, f"{out_dir}/rewards", f"{checkpoint_dir}/rewards", available_now),
-        _start(rejects(parse_orders(without_copies(topic_stream(spark, source_dir))), ORDER_TOPIC),
+        rewards_stream(spark, parse_orders(without_copies(record_stream(spark, source_dir))), write,
+                       f"{checkpoint_dir}/rewards", available_now),
+        _start(rejects(parse_orders(without_copies(record_stream(spark, source_dir))), ORDER_TOPIC),
                f"{out_dir}/rejects", f"{checkpoint_dir}/rejects", available_now),
     ]
     if available_now:
@@ -87,7 +88,7 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-def reward_balances_stream(spark: SparkSession, source_dir: str, table_dir: str,
+def reward_balances_stream(spark: SparkSession, source_dir: str | DataFrame, table_dir: str,
                            checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the balance table at ``table_dir`` from a landed order stream.
 
@@ -95,7 +96,7 @@ def reward_balances_stream(spark: SparkSession, source_dir: str, table_dir: str,
     micro-batch's changed rows are upserted into the stored table, and the
     micro-batch id is recorded so a replayed batch is not applied twice.
     """
-    parsed = parse_orders(without_copies(topic_stream(spark, source_dir)))
+    parsed = parse_orders(without_copies(record_stream(spark, source_dir)))
     valid = parsed.where(F.col("reason").isNull()).withColumn(
         "rewards", order_reward(F.col("order_sum")))
     balances = valid.groupBy("customer_id").agg(
@@ -124,30 +125,21 @@ def reward_balances_stream(spark: SparkSession, source_dir: str, table_dir: str,
     return query
 
 
-def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str, out_dir: str,
+def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str | DataFrame, out_dir: str,
                                   table_dir: str, checkpoint_dir: str,
                                   available_now: bool = True) -> StreamingQuery:
-    """Per-order rewards where each micro-batch runs the skew-safe batch scan.
+    """Per-order rewards together with a balance table for readers.
 
-    For very skewed customers: instead of one state-store group per
-    customer, every micro-batch computes its running totals with the
-    two-level scan of the batch job, continuing from the balance table at
-    ``table_dir``, writes them under ``out_dir/rewards/batch=<id>`` and then
+    As :func:`order_rewards_stream`, but every micro-batch continues from the
+    balance table at ``table_dir``, writes them under ``out_dir/rewards/batch=<id>`` and then
     upserts the balances, recording the micro-batch id.  A replayed batch
     whose balances were already recorded is skipped; one that was not is
     recomputed from the same balances and overwrites its own output.  Each
     micro-batch rewrites the balance table, so micro-batches should be large.
     """
-    from vigil.plans.rewards import REWARD_COLUMNS, merge_balances, running_rewards
-
-    orders = (parse_orders(without_copies(topic_stream(spark, source_dir)))
-              .where(F.col("reason").isNull())
-              .select("kafka_partition", "kafka_offset", "log_time", "record_key", "order_id",
-                      "customer_id", "order_sum"))
+    orders = _valid_orders(parse_orders(without_copies(record_stream(spark, source_dir))))
     table = VersionedTable(spark, table_dir)
-    empty = spark.createDataFrame(
-        [], "customer_id bigint, total_rewards decimal(30,5), orders bigint, "
-            "last_log_time timestamp")
+    empty = spark.createDataFrame([], _NO_BALANCES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"micro-batch {batch_id}"

@@ -63,11 +63,12 @@ class BatchState:
         """Write state ``name`` of ``batch_id`` (replacing a partial earlier attempt).
 
         A batch starts only when the one before is committed, so no batch will ever
-        read what came before that one.  Such states are removed if this run wrote them.
+        read what came before the state that this one continues.  Such states are
+        removed if this run wrote them.
         """
         df.write.mode("overwrite").parquet(self._path(name, batch_id))
         written = self._written.setdefault(name, [])
-        for old in [b for b in written if b < batch_id - 1]:
+        for old in sorted(b for b in written if b < batch_id)[:-1]:
             fs, path = self._fs(self._path(name, old))
             fs.delete(path, True)
             written.remove(old)

@@ -28,7 +28,7 @@ from vigil.sources.decode import VISIT_COLUMNS, parse_orders, parse_visits, reje
 from vigil.sources.topics import ORDER_TOPIC
 from vigil.streaming.alerts import THRESHOLD, WINDOW_SECONDS, closed_alerts_stream
 from vigil.streaming.audit import StreamAudit
-from vigil.streaming.rewards import rewards_of
+from vigil.streaming.rewards import rewards_stream
 from vigil.streaming.sources import record_stream, without_copies
 
 #: Writes the records of one micro-batch, given its number.
@@ -140,7 +140,8 @@ def reward_topic_stream(spark: SparkSession, orders: str | DataFrame, write: Wri
         audit.record("rewards", "rejects", batch_id, {"records": batch, "rejects": rejected})
         batch.unpersist()
 
-    rewards = encode_rewards(rewards_of(parsed()))
-    return [_run(rewards, send if audit else write, checkpoint_dir + "/rewards", available_now),
+    sink = send if audit else write
+    return [rewards_stream(spark, parsed(), lambda rewards, batch_id: sink(encode_rewards(rewards), batch_id),
+                           checkpoint_dir + "/rewards", available_now),
             _run(parsed() if audit else rejects(parsed(), ORDER_TOPIC), reject if audit else write_rejects,
                  checkpoint_dir + "/rejects", available_now)]
