@@ -36,7 +36,7 @@ from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, WATCHLIST_COLUMNS
 from vigil.sources.topics import drop_copies
 from vigil.streaming.audit import StreamAudit
-from vigil.streaming.sources import record_stream, topic_stream, without_copies
+from vigil.streaming.sources import record_stream, without_copies
 from vigil.streaming.state import BatchState
 
 WINDOW_SECONDS = 60
@@ -107,7 +107,7 @@ def _valid_visits(stream: DataFrame) -> DataFrame:
     return parse_visits(stream).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
 
 
-def location_alerts_stream(spark: SparkSession, visit_source: str, watchlist_table: DataFrame,
+def location_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_table: DataFrame,
                            out_dir: str, checkpoint_dir: str,
                            window_seconds: int = WINDOW_SECONDS, threshold: int = THRESHOLD,
                            by: str = "person", available_now: bool = True) -> StreamingQuery:
@@ -146,7 +146,7 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = batch.persist() if audit else batch
-        visits = drop_copies(records.where(F.col("reason").isNull()))
+        visits = records.where(F.col("reason").isNull())
         matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
         matched = matched.select(*_MATCHED).persist()
         stages = {"records": records, "matched": matched}
@@ -193,16 +193,16 @@ def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: Da
     slowest = _slowest_partition(state, batch_id, records, visit_partitions)
     needed = changes if slowest is None else watchlist.changes_since(changes, slowest)
     state.write("watchlist", batch_id, needed)
-    return joins.asof_join(drop_copies(_valid_visits(records)), watchlist.versions(changes)).select(*_MATCHED)
+    return joins.asof_join(_valid_visits(records), watchlist.versions(changes)).select(*_MATCHED)
 
 
-def _live_stream(spark: SparkSession, visit_source: str, watchlist_source: str) -> DataFrame:
-    visits = _as_records(without_copies(topic_stream(spark, visit_source)), "visit")
-    changes = _as_records(without_copies(topic_stream(spark, watchlist_source)), "watchlist")
+def _live_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame) -> DataFrame:
+    visits = _as_records(without_copies(record_stream(spark, visit_source)), "visit")
+    changes = _as_records(without_copies(record_stream(spark, watchlist_source)), "watchlist")
     return visits.unionByName(changes)
 
 
-def live_watchlist_visits(spark: SparkSession, visit_source: str, watchlist_source: str,
+def live_watchlist_visits(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame,
                           out_dir: str, checkpoint_dir: str, available_now: bool = True,
                           visit_partitions: int | None = None) -> StreamingQuery:
     """Visits matched against a watchlist whose changes apply while the job runs.
@@ -232,7 +232,7 @@ def live_watchlist_visits(spark: SparkSession, visit_source: str, watchlist_sour
                 available_now)
 
 
-def location_alerts_live(spark: SparkSession, visit_source: str, watchlist_source: str,
+def location_alerts_live(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame,
                          out_dir: str, checkpoint_dir: str,
                          window_seconds: int = WINDOW_SECONDS, threshold: int = THRESHOLD,
                          available_now: bool = True, visit_partitions: int | None = None) -> StreamingQuery:
@@ -259,7 +259,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-def location_alerts_watermarked(spark: SparkSession, visit_source: str,
+def location_alerts_watermarked(spark: SparkSession, visit_source: str | DataFrame,
                                 watchlist_table: DataFrame, out_dir: str, checkpoint_dir: str,
                                 window_seconds: int = WINDOW_SECONDS,
                                 threshold: int = THRESHOLD, grace_seconds: int = 0,
@@ -277,7 +277,7 @@ def location_alerts_watermarked(spark: SparkSession, visit_source: str,
     table = joins.broadcast_if_small(watchlist_table.select(
         "location_key", joins.entry_struct().alias("location")))
     # one watermark per stream: re-landed copies are dropped by the set in each window
-    visits = _valid_visits(topic_stream(spark, visit_source))
+    visits = _valid_visits(record_stream(spark, visit_source))
     matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
     element = F.struct("log_time", "kafka_partition", "kafka_offset", "person_id", "location",
                        "ts_ms")

@@ -10,10 +10,10 @@ from vigil.operators import watchlist
 from vigil.operators.tables import VersionedTable
 from vigil.sources.decode import parse_watchlist, WATCHLIST_COLUMNS
 from vigil.sources.topics import drop_copies
-from vigil.streaming.sources import topic_stream, without_copies
+from vigil.streaming.sources import record_stream, without_copies
 
 
-def watchlist_table_stream(spark: SparkSession, source_dir: str, table_dir: str,
+def watchlist_table_stream(spark: SparkSession, source_dir: str | DataFrame, table_dir: str,
                            checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Apply each micro-batch of watchlist changes to the table at ``table_dir``.
 
@@ -21,7 +21,7 @@ def watchlist_table_stream(spark: SparkSession, source_dir: str, table_dir: str,
     delete removes it); the micro-batch id is recorded with the new table
     version, so a replayed batch is not applied twice.
     """
-    changes = (parse_watchlist(without_copies(topic_stream(spark, source_dir)))
+    changes = (parse_watchlist(without_copies(record_stream(spark, source_dir)))
                .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS))
     table = VersionedTable(spark, table_dir)
     empty = spark.createDataFrame(
