@@ -7,7 +7,7 @@ import tempfile
 
 from vigil.operators.tables import VersionedTable
 from vigil.session import checkpoint_root, materialize, new_work_dir
-from vigil.streaming.state import BatchState
+from vigil.streaming.state import BatchState, new_records
 
 
 def test_versioned_table_records_batches(spark):
@@ -40,3 +40,13 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     df = materialize(spark, spark.range(5), "numbers")
     assert df.count() == 5
     assert df.inputFiles()[0].split(":", 1)[-1].lstrip("/").startswith(root.lstrip("/"))
+
+
+def test_records_are_new_only_once(spark, tmp_path):
+    """Whatever block of offsets they stand in, and however late their partition is."""
+    state = BatchState(spark, str(tmp_path))
+    edges = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, 65_537]
+    batches = [[(0, o) for o in edges[::2]] * 2, [(0, o) for o in edges], [(0, o) for o in edges] + [(1, 8)], [(1, 7), (1, 8)]]
+    found = [sorted(map(tuple, new_records(state, k, spark.createDataFrame(rows, "kafka_partition int, kafka_offset long")).collect()))
+             for k, rows in enumerate(batches)]
+    assert found == [[(0, o) for o in edges[::2]], [(0, o) for o in edges[1::2]], [(1, 8)], [(1, 7)]]

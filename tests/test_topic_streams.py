@@ -79,6 +79,14 @@ def test_reward_records_equal_the_batch_records(spark, sf_small, tmp_path):
     assert read_topic_folder(spark, out, "rejects").count() == every - found.count()
 
 
+def test_orders_are_read_once_without_a_state_row_for_each(spark, sf_small, tmp_path):
+    _landed(read_topic(spark, sf_small, "order_log"), str(tmp_path / "orders"), 0)
+    out = str(tmp_path / "out")
+    query = topics.reward_topic_stream(spark, str(tmp_path / "orders"), topic_folder(out, "rewards"), topic_folder(out, "rejects"),
+                                       str(tmp_path / "checkpoint"))
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_stage_counts_equal_the_batch_jobs(spark, sf_small, tmp_path):
     """Over stops and copies landed again; the counts of a repeated micro-batch replace its first ones."""
     audit, out = StreamAudit(spark, str(tmp_path / "audit")), str(tmp_path / "out")

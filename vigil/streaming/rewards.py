@@ -27,11 +27,21 @@ from vigil.streaming.state import BatchState
 _NO_BALANCES = "customer_id bigint, total_rewards decimal(30,5), orders bigint, last_log_time timestamp"
 
 
-def _valid_orders(parsed: DataFrame) -> DataFrame:
+def valid_orders(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "log_time", "record_key", "order_id", "customer_id", "order_sum")
 
 
+def add_rewards(spark: SparkSession, state: BatchState, batch_id: int, orders: DataFrame,
+                write: Callable[[DataFrame, int], None]) -> None:
+    """Hand the rewards of one micro-batch's valid orders to ``write`` and store the new balances."""
+    prior = state.latest_before("customers", batch_id)
+    if prior is None:
+        prior = spark.createDataFrame([], _NO_BALANCES)
+    write(running_rewards(orders, prior=prior).select(*REWARD_COLUMNS), batch_id)
+    state.write("customers", batch_id, merge_balances(prior, orders))
+
+
 def rewards_stream(spark: SparkSession, orders: DataFrame, write: Callable[[DataFrame, int], None],
                    checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Hand the rewards of each micro-batch of parsed orders to ``write``, with its number.
@@ -43,14 +53,10 @@ def rewards_stream(spark: SparkSession, orders: DataFrame, write: Callable[[Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = state.latest_before("customers", batch_id)
-        if prior is None:
-            prior = spark.createDataFrame([], _NO_BALANCES)
-        write(running_rewards(batch, prior=prior).select(*REWARD_COLUMNS), batch_id)
-        state.write("customers", batch_id, merge_balances(prior, batch))
+        add_rewards(spark, state, batch_id, batch, write)
         batch.unpersist()
 
-    writer = _valid_orders(orders).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = valid_orders(orders).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -137,7 +143,7 @@ def order_rewards_stream_by_batch(spark: SparkSession, source_dir: str | DataFra
     recomputed from the same balances and overwrites its own output.  Each
     micro-batch rewrites the balance table, so micro-batches should be large.
     """
-    orders = _valid_orders(parse_orders(without_copies(record_stream(spark, source_dir))))
+    orders = valid_orders(parse_orders(without_copies(record_stream(spark, source_dir))))
     table = VersionedTable(spark, table_dir)
     empty = spark.createDataFrame([], _NO_BALANCES)
 

@@ -12,6 +12,13 @@ exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigil.operators.joins import broadcast_if_small
+from vigil.sources.topics import drop_copies
+
+#: Most blocks of offsets, of 4 KB each, that are broadcast.
+_BROADCAST_BLOCKS = 10_000
 
 
 class BatchState:
@@ -74,3 +81,27 @@ class BatchState:
             written.remove(old)
         if batch_id not in written:
             written.append(batch_id)
+
+
+def new_records(state: BatchState, batch_id: int, records: DataFrame, name: str = "seen") -> DataFrame:
+    """The records of a micro-batch that came in no earlier one, each once.
+
+    A partition may lag hours behind the others, so a record's age says nothing about
+    whether it is a copy.  State ``name`` therefore marks every offset that has come:
+    one bit each, in blocks of 32,768 offsets of a partition.
+    """
+    block, position = F.bitmap_bucket_number("kafka_offset"), F.bitmap_bit_position("kafka_offset")
+    seen = state.latest_before(name, batch_id)
+    marks = (records.groupBy("kafka_partition", block.alias("block"))
+             .agg(F.bitmap_construct_agg(position).alias("offsets")))
+    if seen is not None:
+        marks = (seen.unionByName(marks).groupBy("kafka_partition", "block")
+                 .agg(F.bitmap_or_agg("offsets").alias("offsets")))
+    state.write(name, batch_id, marks)
+    once = drop_copies(records)
+    if seen is None:
+        return once
+    seen = broadcast_if_small(seen.toDF("_partition", "_block", "_offsets"), _BROADCAST_BLOCKS)
+    byte = F.conv(F.hex(F.substring("_offsets", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    came = F.getbit(byte, (position % 8).cast("int")) == 1
+    return once.join(seen, (F.col("kafka_partition") == F.col("_partition")) & (block == F.col("_block")) & came, "left_anti")

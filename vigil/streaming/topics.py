@@ -28,8 +28,9 @@ from vigil.sources.decode import VISIT_COLUMNS, parse_orders, parse_visits, reje
 from vigil.sources.topics import ORDER_TOPIC
 from vigil.streaming.alerts import THRESHOLD, WINDOW_SECONDS, closed_alerts_stream
 from vigil.streaming.audit import StreamAudit
-from vigil.streaming.rewards import rewards_stream
-from vigil.streaming.sources import record_stream, without_copies
+from vigil.streaming.rewards import add_rewards, valid_orders
+from vigil.streaming.sources import record_stream
+from vigil.streaming.state import BatchState, new_records
 
 #: Writes the records of one micro-batch, given its number.
 Writer = Callable[[DataFrame, int], None]
@@ -115,33 +116,35 @@ def location_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, wa
 
 def reward_topic_stream(spark: SparkSession, orders: str | DataFrame, write: Writer, write_rejects: Writer,
                         checkpoint_dir: str, available_now: bool = True,
-                        audit: StreamAudit | None = None) -> list[StreamingQuery]:
+                        audit: StreamAudit | None = None) -> StreamingQuery:
     """Each valid order's reward and the customer's total so far, keyed as the order was.
 
     Invalid orders go to ``write_rejects`` with the reason.  An order that comes late
     still counts, from then on.  ``audit`` gets the counts of records, rejects and
     rewards sent as job ``rewards``; records are rejects plus rewards, or some were lost.
+    Each order is decoded once for both outputs.
     """
-    parsed = lambda: parse_orders(without_copies(record_stream(spark, orders)))
+    state = BatchState(spark, checkpoint_dir + "/state")
     if audit:
         audit.start("rewards", "sent", ["sent"])
         audit.start("rewards", "rejects", ["records", "rejects"])
 
-    def send(records: DataFrame, batch_id: int) -> None:
+    def send(rewards: DataFrame, batch_id: int) -> None:
+        records = encode_rewards(rewards)
+        if not audit:
+            return write(records, batch_id)
         records = records.persist()
         write(records, batch_id)
         audit.record("rewards", "sent", batch_id, {"sent": records})
         records.unpersist()
 
-    def reject(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rejected = rejects(batch, ORDER_TOPIC)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_orders(new_records(state, batch_id, batch)).persist()
+        rejected = rejects(parsed, ORDER_TOPIC)
         write_rejects(rejected, batch_id)
-        audit.record("rewards", "rejects", batch_id, {"records": batch, "rejects": rejected})
-        batch.unpersist()
-
-    sink = send if audit else write
-    return [rewards_stream(spark, parsed(), lambda rewards, batch_id: sink(encode_rewards(rewards), batch_id),
-                           checkpoint_dir + "/rewards", available_now),
-            _run(parsed() if audit else rejects(parsed(), ORDER_TOPIC), reject if audit else write_rejects,
-                 checkpoint_dir + "/rejects", available_now)]
+        if audit:
+            audit.record("rewards", "rejects", batch_id, {"records": parsed, "rejects": rejected})
+        add_rewards(spark, state, batch_id, valid_orders(parsed), send)
+        parsed.unpersist()
+
+    return _run(record_stream(spark, orders), handle, checkpoint_dir + "/query", available_now)
