@@ -133,6 +133,21 @@ def test_alert_stream_closes_windows_across_batches(spark):
     assert sorted(got) == [[0], [3000, 3500]]
 
 
+def test_alert_stream_needs_no_state_row_for_each_record(spark):
+    """A visit landed again in a later micro-batch is still known as a copy."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    table = spark.createDataFrame(
+        [("1.0:0.0", "1.0:0.0", "a", 1.0, 0.0)],
+        "location_key string, location_id string, name string, longitude double, latitude double")
+    first = _visit(0, 0, "x", "1.0:0.0", 0)
+    _land(spark, work + "/src", 0, [first])
+    _land(spark, work + "/src", 1, [first, _visit(1, 1, "x", "1.0:0.0", 9000)])
+    query = salerts.location_alerts_stream(spark, work + "/src", table, work + "/out", work + "/ck",
+                                           window_seconds=3, threshold=0)
+    assert query.lastProgress["stateOperators"] == []
+    assert [r.visit_count for r in salerts.read_batches(spark, work + "/out/alerts").collect()] == [1]
+
+
 def test_live_lookup_applies_changes_in_order(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     vsrc, wsrc = os.path.join(work, "visits"), os.path.join(work, "watch")

@@ -37,7 +37,7 @@ from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, W
 from vigil.sources.topics import drop_copies
 from vigil.streaming.audit import StreamAudit
 from vigil.streaming.sources import record_stream, without_copies
-from vigil.streaming.state import BatchState
+from vigil.streaming.state import BatchState, new_records
 
 WINDOW_SECONDS = 60
 THRESHOLD = 2
@@ -140,12 +140,13 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
     state = BatchState(spark, checkpoint_dir + "/state")
     table = joins.broadcast_if_small(watchlist_table.select(
         "location_key", joins.entry_struct().alias("location")))
-    parsed = parse_visits(without_copies(record_stream(spark, visit_source))).select(*VISIT_COLUMNS, "reason")
     if audit:
         audit.start("alerts", "all", ["records", "matched", "kept", "closed", "sent"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.persist() if audit else batch
+        records = parse_visits(new_records(state, batch_id, batch)).select(*VISIT_COLUMNS, "reason")
+        if audit:
+            records = records.persist()
         visits = records.where(F.col("reason").isNull())
         matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
         matched = matched.select(*_MATCHED).persist()
@@ -158,7 +159,7 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
         for rows in (alerts, matched, records):
             rows.unpersist()
 
-    return _run(parsed, handle, checkpoint_dir, available_now)
+    return _run(record_stream(spark, visit_source), handle, checkpoint_dir, available_now)
 
 
 def _as_records(stream: DataFrame, kind: str) -> DataFrame:
