@@ -193,6 +193,22 @@ def test_live_lookup_finds_the_entry_of_a_lagging_visit(spark, partitions):
     assert stored.count() == (6 if partitions is None else 2)
 
 
+def test_live_lookup_drops_copies_without_a_state_row_for_each_record(spark):
+    """A visit and a change landed again after a restart; the change was replaced meanwhile."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    vsrc, wsrc = os.path.join(work, "visits"), os.path.join(work, "watch")
+    k = "1.0:0.0"
+    visits = [[_visit(0, 2, "p", k, 0)] * 2, [_visit(0, 2, "p", k, 0), _visit(1, 6, "p", k, 1)]]
+    places = [[_place(0, 1, k, "old")], [_place(0, 1, k, "old"), _place(1, 5, k, "new")]]
+    for index in (0, 1):
+        _land(spark, vsrc, index, visits[index])
+        _land(spark, wsrc, index, places[index])
+        query = salerts.live_watchlist_visits(spark, vsrc, wsrc, work + "/out", work + "/ck")
+        assert query.lastProgress["stateOperators"] == []
+    got = sorted((r.kafka_offset, r.name) for r in salerts.read_batches(spark, work + "/out/visits").collect())
+    assert got == [(0, "old"), (1, "new")]
+
+
 def test_watermarked_alerts_match_exact_stream_without_late_visits(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "src")

@@ -33,10 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators import joins, watchlist
 from vigil.operators.windows import event_clock, window_lists, with_window
-from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS, WATCHLIST_COLUMNS
-from vigil.sources.topics import drop_copies
+from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS
 from vigil.streaming.audit import StreamAudit
-from vigil.streaming.sources import record_stream, without_copies
+from vigil.streaming.sources import record_stream
 from vigil.streaming.state import BatchState, new_records
 
 WINDOW_SECONDS = 60
@@ -182,24 +181,26 @@ def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: Da
     """As-of matches of one micro-batch's visits; stores the updated watchlist versions.
 
     Versions are those stored followed by the batch's changes in arrival order;
-    each visit takes the version current at its log time.
+    each visit takes the version current at its log time.  Offsets marked in the
+    state tell copies of earlier records.
     """
     records = batch.where(F.col("kind") == "visit").drop("kind")
-    changes = drop_copies(
-        parse_watchlist(batch.where(F.col("kind") == "watchlist").drop("kind"))
-        .where(F.col("reason").isNull()).select(*WATCHLIST_COLUMNS)).select(*_CHANGE_ENTRY)
+    visits = _valid_visits(new_records(state, batch_id, records, "seen_visits"))
+    log = batch.where(F.col("kind") == "watchlist").drop("kind")
+    changes = (parse_watchlist(new_records(state, batch_id, log, "seen_changes"))
+               .where(F.col("reason").isNull()).select(*_CHANGE_ENTRY))
     prev = state.latest_before("watchlist", batch_id)
     if prev is not None:
         changes = prev.select(*_CHANGE_ENTRY).unionByName(changes)
     slowest = _slowest_partition(state, batch_id, records, visit_partitions)
     needed = changes if slowest is None else watchlist.changes_since(changes, slowest)
     state.write("watchlist", batch_id, needed)
-    return joins.asof_join(drop_copies(_valid_visits(records)), watchlist.versions(changes)).select(*_MATCHED)
+    return joins.asof_join(visits, watchlist.versions(changes)).select(*_MATCHED)
 
 
 def _live_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame) -> DataFrame:
-    visits = _as_records(without_copies(record_stream(spark, visit_source)), "visit")
-    changes = _as_records(without_copies(record_stream(spark, watchlist_source)), "watchlist")
+    visits = _as_records(record_stream(spark, visit_source), "visit")
+    changes = _as_records(record_stream(spark, watchlist_source), "watchlist")
     return visits.unionByName(changes)
 
 
@@ -219,7 +220,6 @@ def live_watchlist_visits(spark: SparkSession, visit_source: str | DataFrame, wa
     state = BatchState(spark, checkpoint_dir + "/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         matched = _live_match(spark, state, batch_id, batch, visit_partitions)
         (matched.select("kafka_partition", "kafka_offset", "person_id", "ts_ms", "location_key",
                         F.col("location.location_id").alias("location_id"),
@@ -227,7 +227,6 @@ def live_watchlist_visits(spark: SparkSession, visit_source: str | DataFrame, wa
                         F.col("location.longitude").alias("longitude"),
                         F.col("location.latitude").alias("latitude"))
          .write.mode("overwrite").parquet(f"{out_dir}/visits/batch={batch_id}"))
-        batch.unpersist()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)
@@ -241,14 +240,12 @@ def location_alerts_live(spark: SparkSession, visit_source: str | DataFrame, wat
     state = BatchState(spark, checkpoint_dir + "/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         matched = _live_match(spark, state, batch_id, batch, visit_partitions).persist()
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
                                  "person_id")
         _person_alerts(alerts).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/batch={batch_id}")
         matched.unpersist()
-        batch.unpersist()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)
