@@ -57,6 +57,13 @@ def test_keyed_alerts_equal_the_batch_job(spark, sf_medium, tmp_path, lagging):
     assert sorted(map(tuple, found.select(*columns).collect())) == sorted(map(tuple, expected.select(*columns).collect()))
 
 
+def test_keyed_alerts_walk_no_partition_in_one_task(spark, sf_small, tmp_path):
+    _landed(read_topic(spark, sf_small, "visit_log"), str(tmp_path / "visits"), 0)
+    query = topics.keyed_alert_topic_stream(spark, str(tmp_path / "visits"), inputs.current_watchlist(spark, sf_small),
+                                            topic_folder(str(tmp_path / "out"), "alerts"), str(tmp_path / "checkpoint"))
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_person_alerts_equal_the_batch_records(spark, sf_small, tmp_path):
     source, out = str(tmp_path / "visits"), str(tmp_path / "out")
     table = inputs.current_watchlist(spark, sf_small)

@@ -28,7 +28,8 @@ def with_window(matched: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
-                 min_count: int = 1, extra_aggs: dict | None = None) -> DataFrame:
+                 min_count: int = 1, extra_aggs: dict | None = None,
+                 order_by: tuple[str, ...] = ("log_time", "kafka_partition", "kafka_offset")) -> DataFrame:
     """One row per ``(group_col, window)`` with its visits in arrival order.
 
     Output: ``group_col, window_start, window_end, visit_count, visits,
@@ -37,8 +38,8 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
     ``min_count`` visits.
 
     The grouping shuffle also removes re-landed copies: copies are equal in
-    every field, ``collect_set`` keeps one, and the arrival key
-    ``(log_time, kafka_partition, kafka_offset)`` leads each element so that
+    every field, ``collect_set`` keeps one, and the arrival key ``order_by``,
+    unique within a group, leads each element so that
     ``sort_array`` puts the list in arrival order.  Producer re-sends have
     new offsets and all count.  A group is bounded by its window, so even a
     hot person's visits spread over many groups.
@@ -46,9 +47,7 @@ def window_lists(matched: DataFrame, group_col: str, window_seconds: int,
     extra_aggs = extra_aggs or {}
     # a field equal to the group key is not carried through the shuffle
     carried = [c for c in VISIT_FIELDS if c != group_col]
-    element = F.struct(
-        F.col("log_time"), F.col("kafka_partition"), F.col("kafka_offset"),
-        *[F.col(c) for c in carried])
+    element = F.struct(*order_by, *carried)
     lists = (with_window(matched, window_seconds)
              .groupBy(group_col, "window_start_ms")
              .agg(F.sort_array(F.collect_set(element)).alias("_elements"),

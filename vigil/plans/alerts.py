@@ -229,16 +229,17 @@ def _visit_json_struct(v):
         v["ts_ms"].alias("timestamp"))
 
 
-def encode_alerts(alerts: DataFrame, key: str = "person_id") -> DataFrame:
+def encode_alerts(alerts: DataFrame, key: str = "person_id", others: tuple[str, ...] = ()) -> DataFrame:
     """Alerts as output-topic records: binary key of ``key`` and window, and JSON value.
 
     The value is ``{personId, personLocationDataList: [{personId, location:
     {locationId, name, longitude, latitude}, timestamp}]}``, nulls written.
+    Columns ``others`` are passed on.
     """
     value = F.struct(F.col("person_id").alias("personId"),
                      F.transform("visits", _visit_json_struct).alias("personLocationDataList"))
     return alerts.select(
-        key, "window_start",
+        *others, key, "window_start",
         windowed_key(F.col(key), F.unix_millis("window_start")).alias("record_key"),
         F.to_json(value, {"ignoreNullFields": "false"}).alias("record_value"))
 

@@ -7,21 +7,15 @@ columns, such as a broker topic.  The output goes to a micro-batch writer of
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigil.functions.keys import windowed_key
-from vigil.functions.time import ms_to_timestamp
 from vigil.operators import joins
+from vigil.operators.scan import number_bucket
+from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.plans.alerts import encode_alerts
 from vigil.plans.rewards import encode_rewards
 from vigil.sources.decode import VISIT_COLUMNS, parse_orders, parse_visits, rejects
@@ -35,10 +29,9 @@ from vigil.streaming.state import BatchState, new_records
 #: Writes the records of one micro-batch, given its number.
 Writer = Callable[[DataFrame, int], None]
 
-_CLOSED_SCHEMA = "kafka_partition int, group_key string, window_start_ms bigint, record_value string"
-#: Offset of the last visit taken, largest event time so far, and visits of open windows as JSON.
-_PARTITION_STATE = "last_offset bigint, clock_ms bigint, open string"
-_OPEN_COLUMNS = ["kafka_offset", "record_key", "start", "person_id", "visit"]
+#: Width of the offset buckets that a partition's clock is scanned in.
+_OFFSET_BUCKET = 100_000
+_KEYED_VISIT = ["group", "kafka_partition", "kafka_offset", "person_id", "ts_ms", "location"]
 
 
 def _run(records: DataFrame, write: Writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -49,34 +42,31 @@ def _run(records: DataFrame, write: Writer, checkpoint_dir: str, available_now:
     return query
 
 
-def closed_windows(window_ms: int, threshold: int):
-    """The state function that walks one partition's matched visits in offset order.
+def _advance_partitions(state: BatchState, batch_id: int, matched: DataFrame, window_seconds: int, threshold: int) -> DataFrame:
+    """Run the close rules for one micro-batch, with a clock for each topic partition; return its alerts.
 
-    A visit whose window the partition's clock has passed is late and dropped.
-    When the clock passes a window, its groups of more than ``threshold`` visits
-    are sent.  A record lands in offset order, so one that is not beyond the last
-    is a copy.
+    ``matched`` holds one row per record with the columns ``_KEYED_VISIT``.  A visit whose
+    window its partition's clock has passed is late and dropped.  The clock is scanned
+    in buckets of offsets, so a partition's visits spread over many tasks.
     """
-    def walk(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, clock, waiting = state.get if state.exists else (-1, -1, "[]")
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("kafka_offset").drop_duplicates("kafka_offset")
-        batch = batch[batch["kafka_offset"] > last]
-        if batch.empty:
-            return
-        times = batch["ts_ms"].to_numpy()
-        clocks = np.maximum.accumulate(np.concatenate([[clock], times]))
-        batch["start"] = times - times % window_ms
-        kept = batch[batch["start"] + window_ms > clocks[:-1]]
-        held = pd.concat([pd.DataFrame(json.loads(waiting), columns=_OPEN_COLUMNS), kept[_OPEN_COLUMNS]])
-        held["start"] = held["start"].astype("int64")
-        passed = held["start"] + window_ms <= clocks[-1]
-        state.update((int(batch["kafka_offset"].iloc[-1]), int(clocks[-1]), held[~passed].to_json(orient="values")))
-        for (group, start), visits in held[passed].groupby(["record_key", "start"], sort=False):
-            if len(visits) > threshold:
-                person = json.dumps(visits["person_id"].iloc[0])
-                value = f'{{"personId":{person},"personLocationDataList":[{",".join(visits["visit"])}]}}'
-                yield pd.DataFrame([(key[0], group, start, value)], columns=["kafka_partition", "group_key", "window_start_ms", "record_value"])
-    return walk
+    clocked = event_clock(with_window(matched, window_seconds), ("kafka_partition",), order_by=("kafka_offset",),
+                          bucket=number_bucket(F.col("kafka_offset"), _OFFSET_BUCKET))
+    reached = matched.groupBy("kafka_partition").agg(F.max("ts_ms").alias("reached_ms"))
+    before, clock = state.latest_before("clocks", batch_id), F.col("clock_ms")
+    if before is not None:
+        clocked = clocked.join(F.broadcast(before), "kafka_partition", "left")
+        clock = F.greatest("clock_ms", "reached_ms")
+        reached = before.unionByName(reached).groupBy("kafka_partition").agg(F.max("reached_ms").alias("reached_ms"))
+    state.write("clocks", batch_id, reached)
+    pending = clocked.where(clock.isNull() | (F.col("window_end_ms") > clock)).select(*_KEYED_VISIT, "window_end_ms")
+    waiting = state.latest_before("open", batch_id)
+    if waiting is not None:
+        pending = waiting.unionByName(pending)
+    pending = pending.join(F.broadcast(state.read("clocks", batch_id)), "kafka_partition")
+    passed = F.col("window_end_ms") <= F.col("reached_ms")
+    state.write("open", batch_id, pending.where(~passed).drop("reached_ms"))
+    return window_lists(pending.where(passed).select(*_KEYED_VISIT), "group", window_seconds, min_count=threshold + 1,
+                        order_by=("kafka_offset",))
 
 
 def keyed_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watchlist_table: DataFrame, write: Writer,
@@ -85,22 +75,23 @@ def keyed_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watch
     """Alerts of visits that match the watchlist, and are grouped, by their record key.
 
     A key stays in its partition, so every partition has a clock of its own, and one
-    that lags behind the others loses nothing.  The clock and the visits of open
-    windows are Spark's state, one row for a partition.  The watchlist is fixed for the run.
+    that lags behind the others loses nothing.  The clocks and the visits of open
+    windows are kept per micro-batch.  The watchlist is fixed for the run.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    state = BatchState(spark, checkpoint_dir + "/state")
     table = joins.broadcast_if_small(watchlist_table.select("location_key", joins.entry_struct().alias("location")))
-    valid = parse_visits(record_stream(spark, visits)).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
-    place = F.struct(F.col("location.location_id").alias("locationId"), "location.name", "location.longitude", "location.latitude")
-    visit = F.to_json(F.struct(F.col("person_id").alias("personId"), place.alias("location"), F.col("ts_ms").alias("timestamp")),
-                      {"ignoreNullFields": "false"})
-    matched = valid.join(table, F.col("record_key") == F.col("location_key")).select(
-        "kafka_partition", "kafka_offset", "record_key", "person_id", "ts_ms", visit.alias("visit"))
-    closed = matched.groupBy("kafka_partition").applyInPandasWithState(
-        closed_windows(window_seconds * 1000, threshold), _CLOSED_SCHEMA, _PARTITION_STATE, "append", GroupStateTimeout.NoTimeout)
-    records = closed.select("kafka_partition", "group_key", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
-                            windowed_key(F.col("group_key"), F.col("window_start_ms")).alias("record_key"), "record_value")
-    return _run(records, write, checkpoint_dir, available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = parse_visits(new_records(state, batch_id, batch)).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
+        group = F.struct("kafka_partition", F.col("record_key").alias("group_key"))
+        matched = (valid.join(table, F.col("record_key") == F.col("location_key")).withColumn("group", group)
+                   .select(*_KEYED_VISIT).persist())
+        alerts = _advance_partitions(state, batch_id, matched, window_seconds, threshold).select(
+            "group.*", "window_start", F.col("first_person_id").alias("person_id"), "visits")
+        write(encode_alerts(alerts, "group_key", others=("kafka_partition",)), batch_id)
+        matched.unpersist()
+
+    return _run(record_stream(spark, visits), handle, checkpoint_dir + "/query", available_now)
 
 
 def location_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watchlist_table: DataFrame, write: Writer,
