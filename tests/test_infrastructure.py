@@ -50,3 +50,14 @@ def test_records_are_new_only_once(spark, tmp_path):
     found = [sorted(map(tuple, new_records(state, k, spark.createDataFrame(rows, "kafka_partition int, kafka_offset long")).collect()))
              for k, rows in enumerate(batches)]
     assert found == [[(0, o) for o in edges[::2]], [(0, o) for o in edges[1::2]], [(1, 8)], [(1, 7)]]
+
+
+def test_a_micro_batch_is_read_once_to_tell_its_new_records(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    state = BatchState(spark, str(tmp_path))
+    for k, offsets in enumerate([[1, 1, 2], [2, 3]]):
+        rows = spark.sparkContext.parallelize([(0, x) for x in offsets], 1).map(lambda row: (read.add(1), row)[1])
+        records = new_records(state, k, spark.createDataFrame(rows, "kafka_partition int, kafka_offset long"))
+        assert records.count() == [2, 1][k]
+        state.release()
+    assert read.value == 5

@@ -5,6 +5,7 @@ Topics are landed in pieces, with a stop of the stream after each piece.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.plans import alerts, inputs, rewards
 from vigil.sources.sinks import read_topic_folder, topic_folder
-from vigil.sources.topics import read_topic
+from vigil.sources.topics import RECORD_SCHEMA, read_topic
 from vigil.streaming import topics
 from vigil.streaming.audit import StreamAudit
 
@@ -94,6 +95,22 @@ def test_orders_are_read_once_without_a_state_row_for_each(spark, sf_small, tmp_
     assert query.lastProgress["stateOperators"] == []
 
 
+def test_odd_orders_are_rejected_once_with_their_text(spark, tmp_path):
+    """Null keys and values and broken text, made up for the test and landed again after a stop."""
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    orders = [(0, 0, day, None, '{"customerId":1,"orderSum":10}'), (0, 1, day, "a", None), (0, 2, day, None, "{oops"),
+              (0, 3, day, "b", '{"customerId":1,"orderSum":"x"}')]
+    out = str(tmp_path / "out")
+    for k in (0, 1):
+        _landed(spark.createDataFrame(orders * 2, RECORD_SCHEMA), str(tmp_path / "orders"), k)
+        topics.reward_topic_stream(spark, str(tmp_path / "orders"), topic_folder(out, "rewards"), topic_folder(out, "rejects"),
+                                   str(tmp_path / "checkpoint"))
+    rejected = read_topic_folder(spark, out, "rejects").select("kafka_offset", "record_key", "record_value", "reason")
+    assert sorted(map(tuple, rejected.collect())) == [
+        (1, "a", None, "null_value"), (2, None, "{oops", "not_object"), (3, "b", '{"customerId":1,"orderSum":"x"}', "bad_amount")]
+    assert read_topic_folder(spark, out, "rewards").count() == 1
+
+
 def test_stage_counts_equal_the_batch_jobs(spark, sf_small, tmp_path):
     """Over stops and copies landed again; the counts of a repeated micro-batch replace its first ones."""
     audit, out = StreamAudit(spark, str(tmp_path / "audit")), str(tmp_path / "out")

live_job_audit: read and decode each micro-batch once

Symptom: Every micro-batch was read twice, once to mark its offsets and once to decode it, raw record texts went through the shuffle that removes copies, and the audit ran the event-time clock again for its counts.
Evidence: Over 1,659,077 visits and 423,262 orders the event log shows two reads of each micro-batch; the clock ran four times in each one with visits.
Fix: Records are decoded first, freed of copies and persisted while their offsets are stored; visits kept by the clock are persisted for the counts. The other jobs that use the same removal of copies follow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1637 -> 1294 s, shuffle 5.79 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 25.98 -> 18.09 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5928 -> 4731 s, shuffle 33.11 -> 24.13 GB, spill 0.00 -> 0.00 GB, read 148.55 -> 97.12 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 369 -> 269 MB; with hot keys, at 1 GB of input CPU 1605 -> 1332 s, shuffle 5.79 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 18.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -43,6 +43,8 @@ THRESHOLD = 2
 
 _MATCHED = ["kafka_partition", "kafka_offset", "log_time", "person_id", "ts_ms", "location_key",
             "location"]
+#: What the alerts need of a decoded visit record.
+_VISIT = ["kafka_partition", "kafka_offset", "log_time", "person_id", "location_id", "ts_ms", "reason"]
 _CHANGE_ENTRY = ["location_key", "deleted", "location_id", "name", "longitude", "latitude",
                  "log_time", "kafka_partition", "kafka_offset"]
 
@@ -53,7 +55,8 @@ def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, match
     """Run the close rules for one micro-batch of matched visits; return its alerts.
 
     ``matched`` holds one row per record with ``_MATCHED`` columns.  The visits
-    kept and the groups closed are put into ``stages``, if given.
+    kept and the groups closed are put into ``stages``, if given; the visits kept are
+    then persisted in ``state``, so that counting them does not run the clock again.
     """
     prev_clock_df = state.latest_before("clock", batch_id)
     prev_clock = prev_clock_df.first()["clock_ms"] if prev_clock_df is not None else None
@@ -65,7 +68,10 @@ def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, match
                          | (F.col("window_end_ms") > F.col("clock_ms")))
     batch_max = matched.agg(F.max("ts_ms")).first()[0]
     new_clock = max([c for c in (prev_clock, batch_max) if c is not None], default=None)
-    pending = kept.select(*_MATCHED, "window_start_ms", "window_end_ms")
+    kept = kept.select(*_MATCHED, "window_start_ms", "window_end_ms")
+    if stages is not None:
+        kept = state.persist(kept)
+    pending = kept
     prev_open = state.latest_before("open", batch_id)
     if prev_open is not None:
         pending = prev_open.unionByName(pending)
@@ -143,20 +149,17 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
         audit.start("alerts", "all", ["records", "matched", "kept", "closed", "sent"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = parse_visits(new_records(state, batch_id, batch)).select(*VISIT_COLUMNS, "reason")
-        if audit:
-            records = records.persist()
+        records = new_records(state, batch_id, parse_visits(batch).select(*_VISIT))
         visits = records.where(F.col("reason").isNull())
         matched = visits.join(table, visits["location_id"] == table["location_key"], "inner")
-        matched = matched.select(*_MATCHED).persist()
-        stages = {"records": records, "matched": matched}
-        alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
-                                 group_col, stages).persist()
+        matched = state.persist(matched.select(*_MATCHED))
+        stages = {"records": records, "matched": matched} if audit else None
+        alerts = state.persist(advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
+                                               group_col, stages))
         write(alerts, batch_id)
         if audit:
             audit.record("alerts", "all", batch_id, stages | {"sent": alerts})
-        for rows in (alerts, matched, records):
-            rows.unpersist()
+        state.release()
 
     return _run(record_stream(spark, visit_source), handle, checkpoint_dir, available_now)
 
@@ -184,8 +187,8 @@ def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: Da
     each visit takes the version current at its log time.  Offsets marked in the
     state tell copies of earlier records.
     """
-    records = batch.where(F.col("kind") == "visit").drop("kind")
-    visits = _valid_visits(new_records(state, batch_id, records, "seen_visits"))
+    records = new_records(state, batch_id, parse_visits(batch.where(F.col("kind") == "visit")).select(*_VISIT), "seen_visits")
+    visits = records.where(F.col("reason").isNull())
     log = batch.where(F.col("kind") == "watchlist").drop("kind")
     changes = (parse_watchlist(new_records(state, batch_id, log, "seen_changes"))
                .where(F.col("reason").isNull()).select(*_CHANGE_ENTRY))
@@ -227,6 +230,7 @@ def live_watchlist_visits(spark: SparkSession, visit_source: str | DataFrame, wa
                         F.col("location.longitude").alias("longitude"),
                         F.col("location.latitude").alias("latitude"))
          .write.mode("overwrite").parquet(f"{out_dir}/visits/batch={batch_id}"))
+        state.release()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)
@@ -240,12 +244,12 @@ def location_alerts_live(spark: SparkSession, visit_source: str | DataFrame, wat
     state = BatchState(spark, checkpoint_dir + "/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matched = _live_match(spark, state, batch_id, batch, visit_partitions).persist()
+        matched = state.persist(_live_match(spark, state, batch_id, batch, visit_partitions))
         alerts = advance_windows(spark, state, batch_id, matched, window_seconds, threshold,
                                  "person_id")
         _person_alerts(alerts).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/batch={batch_id}")
-        matched.unpersist()
+        state.release()
 
     return _run(_live_stream(spark, visit_source, watchlist_source), handle, checkpoint_dir,
                 available_now)

@@ -28,6 +28,17 @@ class BatchState:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: dict[str, list[int]] = {}
+        self._persisted: list[DataFrame] = []
+
+    def persist(self, rows: DataFrame) -> DataFrame:
+        """Persist ``rows``, which a micro-batch needs several times, until :meth:`release`."""
+        self._persisted.append(rows.persist())
+        return self._persisted[-1]
+
+    def release(self) -> None:
+        """Let go of what the micro-batch has persisted, at its end."""
+        while self._persisted:
+            self._persisted.pop().unpersist()
 
     def _path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id}"
@@ -86,22 +97,27 @@ class BatchState:
 def new_records(state: BatchState, batch_id: int, records: DataFrame, name: str = "seen") -> DataFrame:
     """The records of a micro-batch that came in no earlier one, each once.
 
+    They are persisted in ``state`` while their offsets are stored, so ``records`` are
+    read only once.  Decode them first: then each is decoded once, and neither the removal
+    of copies nor the persisted rows carry the records' texts.
+
     A partition may lag hours behind the others, so a record's age says nothing about
     whether it is a copy.  State ``name`` therefore marks every offset that has come:
     one bit each, in blocks of 32,768 offsets of a partition.
     """
     block, position = F.bitmap_bucket_number("kafka_offset"), F.bitmap_bit_position("kafka_offset")
     seen = state.latest_before(name, batch_id)
-    marks = (records.groupBy("kafka_partition", block.alias("block"))
+    once = drop_copies(records)
+    if seen is not None:
+        known = broadcast_if_small(seen.toDF("_partition", "_block", "_offsets"), _BROADCAST_BLOCKS)
+        byte = F.conv(F.hex(F.substring("_offsets", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        came = F.getbit(byte, (position % 8).cast("int")) == 1
+        once = once.join(known, (F.col("kafka_partition") == F.col("_partition")) & (block == F.col("_block")) & came, "left_anti")
+    once = state.persist(once)
+    marks = (once.groupBy("kafka_partition", block.alias("block"))
              .agg(F.bitmap_construct_agg(position).alias("offsets")))
     if seen is not None:
         marks = (seen.unionByName(marks).groupBy("kafka_partition", "block")
                  .agg(F.bitmap_or_agg("offsets").alias("offsets")))
     state.write(name, batch_id, marks)
-    once = drop_copies(records)
-    if seen is None:
-        return once
-    seen = broadcast_if_small(seen.toDF("_partition", "_block", "_offsets"), _BROADCAST_BLOCKS)
-    byte = F.conv(F.hex(F.substring("_offsets", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    came = F.getbit(byte, (position % 8).cast("int")) == 1
-    return once.join(seen, (F.col("kafka_partition") == F.col("_partition")) & (block == F.col("_block")) & came, "left_anti")
+    return once

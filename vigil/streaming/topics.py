@@ -82,14 +82,15 @@ def keyed_alert_topic_stream(spark: SparkSession, visits: str | DataFrame, watch
     table = joins.broadcast_if_small(watchlist_table.select("location_key", joins.entry_struct().alias("location")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = parse_visits(new_records(state, batch_id, batch)).where(F.col("reason").isNull()).select(*VISIT_COLUMNS)
+        records = new_records(state, batch_id, parse_visits(batch).select(*VISIT_COLUMNS, "reason"))
+        valid = records.where(F.col("reason").isNull())
         group = F.struct("kafka_partition", F.col("record_key").alias("group_key"))
-        matched = (valid.join(table, F.col("record_key") == F.col("location_key")).withColumn("group", group)
-                   .select(*_KEYED_VISIT).persist())
+        matched = state.persist(valid.join(table, F.col("record_key") == F.col("location_key")).withColumn("group", group)
+                                .select(*_KEYED_VISIT))
         alerts = _advance_partitions(state, batch_id, matched, window_seconds, threshold).select(
             "group.*", "window_start", F.col("first_person_id").alias("person_id"), "visits")
         write(encode_alerts(alerts, "group_key", others=("kafka_partition",)), batch_id)
-        matched.unpersist()
+        state.release()
 
     return _run(record_stream(spark, visits), handle, checkpoint_dir + "/query", available_now)
 
@@ -130,12 +131,14 @@ def reward_topic_stream(spark: SparkSession, orders: str | DataFrame, write: Wri
         records.unpersist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_orders(new_records(state, batch_id, batch)).persist()
+        # only a reject's text is sent on
+        text = F.when(F.col("reason").isNotNull(), F.col("record_value"))
+        parsed = new_records(state, batch_id, parse_orders(batch).withColumn("record_value", text))
         rejected = rejects(parsed, ORDER_TOPIC)
         write_rejects(rejected, batch_id)
         if audit:
             audit.record("rewards", "rejects", batch_id, {"records": parsed, "rejects": rejected})
         add_rewards(spark, state, batch_id, valid_orders(parsed), send)
-        parsed.unpersist()
+        state.release()
 
     return _run(record_stream(spark, orders), handle, checkpoint_dir + "/query", available_now)
