@@ -148,6 +148,21 @@ def test_alert_stream_needs_no_state_row_for_each_record(spark):
     assert [r.visit_count for r in salerts.read_batches(spark, work + "/out/alerts").collect()] == [1]
 
 
+def test_alert_stream_works_out_the_watchlist_once(spark):
+    """Over two micro-batches, the second of which closes a window that the first left open."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    read = spark.sparkContext.accumulator(0)
+    entries = spark.sparkContext.parallelize([("1.0:0.0", "1.0:0.0", "a", 1.0, 0.0)], 1).map(lambda row: (read.add(1), row)[1])
+    table = spark.createDataFrame(
+        entries, "location_key string, location_id string, name string, longitude double, latitude double")
+    _land(spark, work + "/src", 0, [_visit(0, 0, "x", "1.0:0.0", 3000), _visit(1, 1, "x", "1.0:0.0", 100)])
+    _land(spark, work + "/src", 1, [_visit(2, 2, "x", "1.0:0.0", 3500), _visit(3, 3, "x", "1.0:0.0", 9000)])
+    salerts.location_alerts_stream(spark, work + "/src", table, work + "/out", work + "/ck", window_seconds=3, threshold=0)
+    got = salerts.read_batches(spark, work + "/out/alerts").collect()
+    assert [[v.ts_ms for v in r.visits] for r in got] == [[3000, 3500]]
+    assert read.value == 1
+
+
 def test_live_lookup_applies_changes_in_order(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     vsrc, wsrc = os.path.join(work, "visits"), os.path.join(work, "watch")

@@ -60,7 +60,8 @@ def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, match
     """
     prev_clock_df = state.latest_before("clock", batch_id)
     prev_clock = prev_clock_df.first()["clock_ms"] if prev_clock_df is not None else None
-    clocked = event_clock(with_window(matched.select(*_MATCHED), window_seconds))
+    visits = with_window(matched.select(*_MATCHED), window_seconds)
+    clocked = event_clock(visits)
     clock = (F.greatest(F.col("clock_ms"), F.lit(prev_clock)) if prev_clock is not None
              else F.col("clock_ms"))
     clocked = clocked.withColumn("clock_ms", clock.cast("long"))
@@ -68,19 +69,20 @@ def advance_windows(spark: SparkSession, state: BatchState, batch_id: int, match
                          | (F.col("window_end_ms") > F.col("clock_ms")))
     batch_max = matched.agg(F.max("ts_ms")).first()[0]
     new_clock = max([c for c in (prev_clock, batch_max) if c is not None], default=None)
-    kept = kept.select(*_MATCHED, "window_start_ms", "window_end_ms")
+    kept = kept.select(*visits.columns)
     if stages is not None:
         kept = state.persist(kept)
-    pending = kept
+    # a window that outlasts the batch's clock was open for each of its visits: none of them is late
+    pending, waiting = kept, visits
     prev_open = state.latest_before("open", batch_id)
     if prev_open is not None:
-        pending = prev_open.unionByName(pending)
+        pending, waiting = prev_open.unionByName(kept), prev_open.unionByName(visits)
     if new_clock is None:
         closed = pending.limit(0)
-        still_open = pending
+        still_open = waiting
     else:
         closed = pending.where(F.col("window_end_ms") <= F.lit(new_clock))
-        still_open = pending.where(F.col("window_end_ms") > F.lit(new_clock))
+        still_open = waiting.where(F.col("window_end_ms") > F.lit(new_clock))
     state.write("open", batch_id, still_open)
     state.write("clock", batch_id, spark.createDataFrame([(new_clock,)], "clock_ms bigint"))
     if stages is not None:
@@ -140,11 +142,11 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
     """Hand the alerts of each micro-batch to ``write``, with the micro-batch's number.
 
     ``audit`` gets the counts of records, matched and kept visits, closed groups and
-    alerts sent, as job ``alerts``.
+    alerts sent, as job ``alerts``.  The watchlist is worked out once for all micro-batches.
     """
     state = BatchState(spark, checkpoint_dir + "/state")
-    table = joins.broadcast_if_small(watchlist_table.select(
-        "location_key", joins.entry_struct().alias("location")))
+    entries = watchlist_table.select("location_key", joins.entry_struct().alias("location")).persist()
+    table = joins.broadcast_if_small(entries)
     if audit:
         audit.start("alerts", "all", ["records", "matched", "kept", "closed", "sent"])
 
@@ -161,7 +163,11 @@ def closed_alerts_stream(spark: SparkSession, visit_source: str | DataFrame, wat
             audit.record("alerts", "all", batch_id, stages | {"sent": alerts})
         state.release()
 
-    return _run(record_stream(spark, visit_source), handle, checkpoint_dir, available_now)
+    try:
+        return _run(record_stream(spark, visit_source), handle, checkpoint_dir, available_now)
+    finally:
+        if available_now:
+            entries.unpersist()
 
 
 def _as_records(stream: DataFrame, kind: str) -> DataFrame:
