@@ -224,6 +224,22 @@ def test_live_lookup_drops_copies_without_a_state_row_for_each_record(spark):
     assert got == [(0, "old"), (1, "new")]
 
 
+def test_live_lookup_reads_each_record_once(spark):
+    """Odd records, made up for the test, count as read but match nothing."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    k = "1.0:0.0"
+    _land(spark, work + "/visits", 0, [_visit(0, 2, "p", k, 0), (0, 1, T0, None, None), (0, 2, T0, "p", "{oops")])
+    _land(spark, work + "/watch", 0, [_place(0, 1, k, "old"), (0, 1, T0, None, None), (0, 2, T0, k, "{oops")])
+    query = salerts.location_alerts_live(spark, work + "/visits", work + "/watch", work + "/out", work + "/ck",
+                                         window_seconds=3, threshold=0)
+    assert sum(step["numInputRows"] for step in query.recentProgress) == 6
+    assert salerts.read_batches(spark, work + "/out/alerts").count() == 0
+    _land(spark, work + "/visits", 1, [_visit(3, 3, "p", k, 9000)])
+    _land(spark, work + "/watch", 1, [_place(3, 4, k, "new")])
+    salerts.location_alerts_live(spark, work + "/visits", work + "/watch", work + "/out", work + "/ck", window_seconds=3, threshold=0)
+    assert [r.visits[0].location.name for r in salerts.read_batches(spark, work + "/out/alerts").collect()] == ["old"]
+
+
 def test_watermarked_alerts_match_exact_stream_without_late_visits(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "src")

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigil.operators import joins, watchlist
 from vigil.operators.windows import event_clock, window_lists, with_window
 from vigil.sources.decode import parse_visits, parse_watchlist, VISIT_COLUMNS
+from vigil.sources.topics import RECORD_COLUMNS
 from vigil.streaming.audit import StreamAudit
 from vigil.streaming.sources import record_stream
 from vigil.streaming.state import BatchState, new_records
@@ -181,8 +182,10 @@ def _slowest_partition(state: BatchState, batch_id: int, visits: DataFrame, part
     if prev is not None:
         heard = prev.unionByName(heard)
     state.write("heard", batch_id, heard.groupBy("kafka_partition").agg(F.max("log_time").alias("log_time")))
+    if partitions is None:
+        return None
     reached = state.read("heard", batch_id).agg(F.count(F.lit(1)).alias("n"), F.min("log_time").alias("log_time")).first()
-    return reached["log_time"] if partitions is not None and reached["n"] >= partitions else None
+    return reached["log_time"] if reached["n"] >= partitions else None
 
 
 def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: DataFrame,
@@ -191,26 +194,30 @@ def _live_match(spark: SparkSession, state: BatchState, batch_id: int, batch: Da
 
     Versions are those stored followed by the batch's changes in arrival order;
     each visit takes the version current at its log time.  Offsets marked in the
-    state tell copies of earlier records.
+    state tell copies of earlier records.  ``batch`` holds both topics, as
+    :func:`_live_stream` gives them, and is read once.
     """
-    records = new_records(state, batch_id, parse_visits(batch.where(F.col("kind") == "visit")).select(*_VISIT), "seen_visits")
+    batch = batch.persist()
+    records = new_records(state, batch_id, batch.where(F.col("kind") == "visit").select(*_VISIT), "seen_visits")
+    log = new_records(state, batch_id, batch.where(F.col("kind") == "watchlist").select(*RECORD_COLUMNS), "seen_changes")
+    batch.unpersist()
     visits = records.where(F.col("reason").isNull())
-    log = batch.where(F.col("kind") == "watchlist").drop("kind")
-    changes = (parse_watchlist(new_records(state, batch_id, log, "seen_changes"))
-               .where(F.col("reason").isNull()).select(*_CHANGE_ENTRY))
+    changes = parse_watchlist(log).where(F.col("reason").isNull()).select(*_CHANGE_ENTRY)
     prev = state.latest_before("watchlist", batch_id)
     if prev is not None:
         changes = prev.select(*_CHANGE_ENTRY).unionByName(changes)
+    changes = state.persist(changes)
     slowest = _slowest_partition(state, batch_id, records, visit_partitions)
     needed = changes if slowest is None else watchlist.changes_since(changes, slowest)
     state.write("watchlist", batch_id, needed)
-    return joins.asof_join(visits, watchlist.versions(changes)).select(*_MATCHED)
+    return joins.asof_join(visits, watchlist.versions(changes), row_bound=changes.count()).select(*_MATCHED)
 
 
 def _live_stream(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame) -> DataFrame:
-    visits = _as_records(record_stream(spark, visit_source), "visit")
+    """Decoded visits and the watchlist's records in one stream; ``kind`` tells them apart."""
+    visits = _as_records(parse_visits(record_stream(spark, visit_source)).select(*_VISIT), "visit")
     changes = _as_records(record_stream(spark, watchlist_source), "watchlist")
-    return visits.unionByName(changes)
+    return visits.unionByName(changes, allowMissingColumns=True)
 
 
 def live_watchlist_visits(spark: SparkSession, visit_source: str | DataFrame, watchlist_source: str | DataFrame,
